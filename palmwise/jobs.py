@@ -9,11 +9,16 @@ tables; jobs that store tables write under the session's storage root
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from palmwise.operators import quality
 from palmwise.params import DEFAULT
-from palmwise.plans import clean
-from palmwise.sources import normalize
+from palmwise.plans import clean, marts, reports, runs
+from palmwise.session import new_run_dir
+from palmwise.sources import normalize, scans
 from palmwise.sources.scans import read_source
+from palmwise.sources.store import TableStore
+from palmwise.streaming import upserts as streaming
 
 
 def _src(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -109,3 +114,353 @@ def clean_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 def transform_all_spreads(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_tables(spark, base_dir)["all_spreads"]
+
+
+# ---------------------------------------------------------------- staging views and marts
+
+
+def _marts(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    return marts.marts(clean_tables(spark, base_dir))
+
+
+def stg_commodity_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return marts.stg_commodity_prices(transform_commodity_prices(spark, base_dir))
+
+
+def stg_currency_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return marts.stg_currency_rates(transform_currency_rates(spark, base_dir))
+
+
+def stg_indonesia_supply(spark: SparkSession, base_dir: str) -> DataFrame:
+    return marts.stg_indonesia_supply(transform_indonesia_supply(spark, base_dir))
+
+
+def mart_policy_tracker(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _marts(spark, base_dir)["mart_policy_tracker"]
+
+
+def mart_demand_signal(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _marts(spark, base_dir)["mart_demand_signal"]
+
+
+def mart_substitution_spreads(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _marts(spark, base_dir)["mart_substitution_spreads"]
+
+
+def mart_competitiveness(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _marts(spark, base_dir)["mart_competitiveness"]
+
+
+def validate_spreads(spark: SparkSession, base_dir: str) -> DataFrame:
+    return runs.validate_spreads(transform_all_spreads(spark, base_dir))
+
+
+def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    tables = clean_tables(spark, base_dir)
+    built = marts.marts(tables)
+    checked = {
+        "commodity_prices": tables["commodity_prices"],
+        "currency_rates": tables["currency_rates"],
+        "indonesia_supply": tables["indonesia_supply"],
+        "all_spreads": tables["all_spreads"],
+        **{k: v for k, v in built.items() if k.startswith("mart_")},
+    }
+    return quality.run_checks(checked, quality_checks())
+
+
+def quality_checks() -> list[quality.Check]:
+    """The declared tests of the clean tables and marts."""
+    from palmwise.params import OVERALL_SIGNALS, POGO_ZONES, PRICE_CYCLE_LABELS, SUBSTITUTION_RISKS
+
+    from palmwise.params import PRE_MANDATE_LABEL
+
+    mandates = (PRE_MANDATE_LABEL, *[m for m, _ in DEFAULT.mandates])
+    labels = {
+        "pogo_zone": POGO_ZONES,
+        "price_cycle_position": PRICE_CYCLE_LABELS,
+        "substitution_risk": SUBSTITUTION_RISKS,
+        "active_mandate": mandates,
+        "overall_signal": OVERALL_SIGNALS,
+    }
+    tables = [
+        "commodity_prices",
+        "currency_rates",
+        "indonesia_supply",
+        "all_spreads",
+        "mart_policy_tracker",
+        "mart_demand_signal",
+        "mart_substitution_spreads",
+        "mart_competitiveness",
+    ]
+    checks = []
+    for t in tables:
+        checks += [quality.Check(t, "unique", "month_date"), quality.Check(t, "not_null", "month_date")]
+    required = {
+        "commodity_prices": ["cpo_price"],
+        "currency_rates": ["usd_myr"],
+        "mart_policy_tracker": ["pogo_zone", "active_mandate"],
+        "mart_demand_signal": ["cpo_price", "price_cycle_position", "pogo_zone"],
+        "mart_substitution_spreads": ["cpo_price", "substitution_risk"],
+        "mart_competitiveness": ["cpo_price", "overall_signal", "pogo_zone", "substitution_risk", "price_cycle_position"],
+    }
+    for t, cols in required.items():
+        checks += [quality.Check(t, "not_null", c) for c in cols]
+    for t, cols in required.items():
+        checks += [quality.Check(t, "accepted_values", c, tuple(labels[c])) for c in cols if c in labels]
+    return checks
+
+
+# ---------------------------------------------------------------- analyses of the master table
+
+
+def dual_support_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.dual_support_months(transform_all_spreads(spark, base_dir))
+
+
+def currency_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.currency_gap_table(transform_currency_rates(spark, base_dir))
+
+
+def supply_at_milestones(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.supply_at_milestones(transform_indonesia_supply(spark, base_dir))
+
+
+def label_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.label_distribution(transform_all_spreads(spark, base_dir))
+
+
+def index_price_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.index_price_overlap(transform_price_index(spark, base_dir), transform_commodity_prices(spark, base_dir))
+
+
+def index_price_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.index_price_correlation(index_price_overlap(spark, base_dir))
+
+
+def describe_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.describe_prices(ingest_price_sheets(spark, base_dir))
+
+
+def missing_months_clean_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.missing_months_clean(clean_tables(spark, base_dir))
+
+
+def coverage_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = _raw(spark, base_dir)
+    return reports.raw_coverage(
+        {"raw_prices": raw["prices"], "raw_daily": raw["daily"], "raw_supply": raw["supply"], "raw_price_index": raw["index"]}
+    )
+
+
+# ---------------------------------------------------------------- quotes per ticker
+
+
+def monthly_quote_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.monthly_quote_means(replay_quote_fetches(spark, base_dir))
+
+
+def monthly_quote_last(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.monthly_quote_last(replay_quote_fetches(spark, base_dir))
+
+
+def monthly_quotes_mixed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.monthly_quotes_mixed(replay_quote_fetches(spark, base_dir))
+
+
+def rebase_quote_indices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.rebase_quote_indices(monthly_quotes_mixed(spark, base_dir))
+
+
+def price_cycle_by_ticker(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.price_cycle_by_ticker(monthly_quote_last(spark, base_dir))
+
+
+def latest_months_per_ticker(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.latest_months_per_ticker(monthly_quote_last(spark, base_dir))
+
+
+def missing_months_by_ticker(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.missing_months_by_ticker(replay_quote_fetches(spark, base_dir))
+
+
+def quote_coverage_by_ticker(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.quote_coverage_by_ticker(replay_quote_fetches(spark, base_dir))
+
+
+def describe_quotes_by_ticker(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.describe_quotes_by_ticker(replay_quote_fetches(spark, base_dir))
+
+
+def approx_quote_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.approx_quote_quartiles(replay_quote_fetches(spark, base_dir))
+
+
+# ---------------------------------------------------------------- supply bulk rows
+
+
+def search_commodity_codes(spark: SparkSession, base_dir: str, pattern: str = "palm") -> DataFrame:
+    return reports.search_commodity_codes(_src(spark, base_dir, "psd_rows"), pattern)
+
+
+def search_partner_codes(spark: SparkSession, base_dir: str, pattern: str = "sor") -> DataFrame:
+    return reports.search_partner_codes(scans.code_list_entries(_src(spark, base_dir, "code_lists")), pattern)
+
+
+def supply_attribute_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.supply_attribute_catalog(_src(spark, base_dir, "psd_rows"))
+
+
+def supply_balance_wide(spark: SparkSession, base_dir: str) -> DataFrame:
+    return normalize.supply_balance(_src(spark, base_dir, "psd_rows"))
+
+
+def supply_revision_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.supply_revision_summary(_src(spark, base_dir, "psd_rows"))
+
+
+def approx_distinct_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.approx_distinct_cells(_src(spark, base_dir, "psd_rows"))
+
+
+def upsample_supply_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.upsample_supply_monthly(ingest_supply_balance(spark, base_dir))
+
+
+def recover_annual_supply(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.recover_annual_supply(upsample_supply_monthly(spark, base_dir))
+
+
+# ---------------------------------------------------------------- price sheets and trade
+
+
+def sheet_grid_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return scans.sheet_grid_to_table(_src(spark, base_dir, "sheet_cells"))
+
+
+def price_revision_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.price_revision_summary(normalize.price_sheet_rows(_src(spark, base_dir, "sheet_cells")))
+
+
+def spreads_by_vintage(spark: SparkSession, base_dir: str) -> DataFrame:
+    cells = _src(spark, base_dir, "sheet_cells")
+    rows = normalize.price_sheet_rows(cells)
+    accepted = normalize.price_sheet_headers(cells).groupBy("file").agg(F.countDistinct("name").alias("n"))
+    accepted = accepted.where(F.col("n") == len(DEFAULT.price_columns))
+    return reports.spreads_by_vintage(rows, accepted)
+
+
+def mask_unreliable_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.mask_unreliable_flows(ingest_trade_flows(spark, base_dir))
+
+
+# ---------------------------------------------------------------- stored runs
+
+
+def _store(spark: SparkSession, label: str) -> TableStore:
+    return TableStore(spark, new_run_dir(spark, label))
+
+
+def raw_batches(spark: SparkSession, base_dir: str) -> dict:
+    """Builders of the four raw batches; each runs (and may fail) on its own."""
+    return {
+        "raw_prices": lambda: ingest_price_sheets(spark, base_dir),
+        "raw_daily": lambda: ingest_daily_quotes(spark, base_dir),
+        "raw_supply": lambda: ingest_supply_balance(spark, base_dir),
+        "raw_price_index": lambda: ingest_price_index(spark, base_dir),
+    }
+
+
+def _quarantine(spark: SparkSession, base_dir: str):
+    return lambda: normalize.price_sheet_rejections(_src(spark, base_dir, "sheet_cells"))
+
+
+def load_raw_tables(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    store = store or _store(spark, "load_raw_tables")
+    return runs.load_raw_tables(store, raw_batches(spark, base_dir), _quarantine(spark, base_dir))
+
+
+def run_transforms(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Load raw tables into a fresh store (unless given one), then rebuild the clean tables."""
+    if store is None:
+        store = _store(spark, "run_transforms")
+        runs.load_raw_tables(store, raw_batches(spark, base_dir), _quarantine(spark, base_dir))
+    return runs.run_transforms(store)
+
+
+def monthly_full_run(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    store = store or _store(spark, "monthly_full_run")
+    return runs.monthly_full_run(store, raw_batches(spark, base_dir), _quarantine(spark, base_dir))
+
+
+def build_marts(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    if store is None:
+        store = _store(spark, "build_marts")
+        runs.monthly_full_run(store, raw_batches(spark, base_dir), _quarantine(spark, base_dir))
+    return runs.build_marts(store)
+
+
+def csv_snapshots(spark: SparkSession, base_dir: str) -> dict:
+    """The four cleaned snapshots and their column lists."""
+    mixed = monthly_quotes_mixed(spark, base_dir)
+    core = {"INRUSD=X": "usd_inr", "CNYUSD=X": "usd_cny", "IDRUSD=X": "usd_idr", "MYRUSD=X": "usd_myr", "ZS=F": "soybean_futures_usd", "BZ=F": "brent_crude_usd"}
+    fx = mixed.where(F.col("ticker").isin(list(core))).groupBy("month_date").agg(
+        *[F.max(F.when(F.col("ticker") == t, F.col("value"))).alias(c) for t, c in core.items()]
+    )
+    return {
+        "prices": (ingest_price_sheets(spark, base_dir), ["month_date", *clean.PRICE_COLUMNS]),
+        "fx_monthly": (fx, ["month_date", *core.values()]),
+        "supply_monthly": (
+            upsample_supply_monthly(spark, base_dir),
+            ["month_date", "ending_stocks_1000mt", "exports_1000mt", "industrial_consumption_1000mt", "production_1000mt", "biodiesel_share_pct"],
+        ),
+        "index": (ingest_price_index(spark, base_dir), ["month_date", "fao_veg_oil_index"]),
+    }
+
+
+def export_csv_snapshots(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or new_run_dir(spark, "csv_snapshots")
+    return runs.export_csv_snapshots(spark, out_dir, csv_snapshots(spark, base_dir))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_dir(spark: SparkSession, label: str) -> tuple[TableStore, str]:
+    store = _store(spark, label)
+    return store, f"{store.root}/_checkpoints/{label}"
+
+
+def _source_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    from palmwise.schemas import SOURCES
+
+    return streaming.file_stream(spark, f"{base_dir.rstrip('/')}/{name}.parquet", SOURCES[name])
+
+
+def stream_quote_upserts(spark: SparkSession, base_dir: str) -> DataFrame:
+    store, ckpt = _stream_dir(spark, "stream_quote_upserts")
+    streaming.quote_upserts(store, _source_stream(spark, base_dir, "quotes_daily"), ckpt)
+    return store.read("quotes")
+
+
+def stream_monthly_quote_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    store, ckpt = _stream_dir(spark, "stream_monthly_quote_means")
+    streaming.monthly_quote_means_stream(store, _source_stream(spark, base_dir, "quotes_daily"), ckpt)
+    return streaming.dense_monthly_means(store.read("quote_month_means"))
+
+
+def stream_supply_releases(spark: SparkSession, base_dir: str) -> DataFrame:
+    store, ckpt = _stream_dir(spark, "stream_supply_releases")
+    streaming.supply_release_stream(store, _source_stream(spark, base_dir, "psd_rows"), ckpt)
+    return store.read("supply_cells")
+
+
+def stream_trade_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    store, ckpt = _stream_dir(spark, "stream_trade_flows")
+    streaming.trade_flow_stream(store, _source_stream(spark, base_dir, "trade_responses"), ckpt)
+    return streaming.flows_from_best(store.read("trade_best"))
+
+
+def stream_price_sheet_editions(spark: SparkSession, base_dir: str) -> DataFrame:
+    store, ckpt = _stream_dir(spark, "stream_price_sheet_editions")
+    streaming.price_sheet_stream(store, _source_stream(spark, base_dir, "sheet_cells"), ckpt)
+    return store.read("raw_prices")

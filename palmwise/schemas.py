@@ -130,3 +130,24 @@ CODE_LIST_BODY = T.StructType(
         T.StructField("results", T.ArrayType(CODE_LIST_ENTRY)),
     ]
 )
+
+# Raw-layer tables written by the source normalizers, as DDL.
+RAW_TABLES: dict[str, str] = {
+    "raw_prices": "month_date date, cpo_price double, soyoil_price double, sunflower_price double, rapeseed_price double",
+    "raw_daily": (
+        "date date, usd_myr double, usd_idr double, usd_inr double, usd_cny double, "
+        "brent_crude_usd double, soybean_futures_usd double"
+    ),
+    "raw_supply": (
+        "market_year int, production_1000mt double, industrial_consumption_1000mt double, "
+        "exports_1000mt double, ending_stocks_1000mt double, biodiesel_share_pct double"
+    ),
+    "raw_price_index": "month_date date, fao_veg_oil_index double",
+}
+
+RAW_KEYS: dict[str, list[str]] = {
+    "raw_prices": ["month_date"],
+    "raw_daily": ["date"],
+    "raw_supply": ["market_year"],
+    "raw_price_index": ["month_date"],
+}
