@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from palmwise.operators import quality
 from palmwise.params import DEFAULT
-from palmwise.plans import clean, marts, reports, runs
+from palmwise.plans import clean, markets, marts, reports, runs
 from palmwise.session import new_run_dir
 from palmwise.sources import normalize, scans
 from palmwise.sources.scans import read_source
@@ -69,15 +70,24 @@ def flatten_trade_records(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- clean layer
 
 
-def _raw(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+def raw_from_sources(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The four raw tables from source DataFrames keyed by source table name."""
     return {
-        "prices": ingest_price_sheets(spark, base_dir),
-        "daily": ingest_daily_quotes(spark, base_dir),
-        "supply": normalize.supply_table(_src(spark, base_dir, "psd_rows")),
-        "index": ingest_price_index(spark, base_dir),
+        "prices": normalize.price_sheet_table(sources["sheet_cells"]),
+        "daily": normalize.daily_quote_table(sources["quotes_daily"]),
+        "supply": normalize.supply_table(sources["psd_rows"]),
+        "index": normalize.price_index_table(sources["index_lines"]),
     }
 
 
+def _sources(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    return {n: _src(spark, base_dir, n) for n in ("sheet_cells", "quotes_daily", "psd_rows", "index_lines")}
+
+
+def _raw(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    return raw_from_sources(_sources(spark, base_dir))
+
+
 def transform_commodity_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = _raw(spark, base_dir)
     return clean.commodity_prices(raw["prices"], raw["daily"])
@@ -98,7 +108,11 @@ def transform_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clean_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """The five clean tables computed from the landed sources."""
-    raw = _raw(spark, base_dir)
+    return clean_from_raw(_raw(spark, base_dir))
+
+
+def clean_from_raw(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The five clean tables from the four raw tables."""
     prices = clean.commodity_prices(raw["prices"], raw["daily"])
     fx = clean.currency_rates(raw["daily"])
     supply = clean.indonesia_supply(raw["supply"], raw["prices"])
@@ -353,6 +367,18 @@ def mask_unreliable_flows(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.mask_unreliable_flows(ingest_trade_flows(spark, base_dir))
 
 
+def all_spreads_by_market(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The master spreads table for several markets at once."""
+    supply_wide = supply_balance_wide(spark, base_dir)
+    return markets.all_spreads_by_market(
+        ingest_price_sheets(spark, base_dir),
+        replay_quote_fetches(spark, base_dir),
+        supply_wide,
+        ingest_price_index(spark, base_dir),
+        markets.market_table(spark, supply_wide),
+    )
+
+
 # ---------------------------------------------------------------- stored runs
 
 
@@ -433,7 +459,7 @@ def _stream_dir(spark: SparkSession, label: str) -> tuple[TableStore, str]:
 def _source_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     from palmwise.schemas import SOURCES
 
-    return streaming.file_stream(spark, f"{base_dir.rstrip('/')}/{name}.parquet", SOURCES[name])
+    return streaming.file_stream(spark, base_dir, SOURCES[name], file_glob=f"{name}.parquet")
 
 
 def stream_quote_upserts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -464,3 +490,19 @@ def stream_price_sheet_editions(spark: SparkSession, base_dir: str) -> DataFrame
     store, ckpt = _stream_dir(spark, "stream_price_sheet_editions")
     streaming.price_sheet_stream(store, _source_stream(spark, base_dir, "sheet_cells"), ckpt)
     return store.read("raw_prices")
+
+
+# ---------------------------------------------------------------- landed files
+
+
+def land_supply_archives(spark: SparkSession, archive_dir: str, store: TableStore, member: str = "psd_oilseeds.csv") -> DataFrame:
+    """Parse every supply archive in ``archive_dir`` once into the stored table
+    ``supply_rows_landed``; archives without a usable member go to
+    ``unusable_archives``. Returns the landed rows."""
+    from palmwise.schemas import PSD_ROWS
+
+    body = T.StructType([f for f in PSD_ROWS.fields if f.name != "row_no"])
+    store.replace("supply_rows_landed", scans.zipped_csv_scan(spark, archive_dir, member, body))
+    listing = scans.archive_members(spark, archive_dir, member)
+    store.replace("unusable_archives", listing.where(F.col("used_member").isNull()))
+    return store.read("supply_rows_landed")

@@ -3,6 +3,7 @@ zip archives, price-sheet cell grids and JSON API bodies."""
 
 from __future__ import annotations
 
+import csv as _csv
 import io
 import zipfile
 from typing import Iterator, Sequence
@@ -23,26 +24,76 @@ def read_source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 # ---------------------------------------------------------------- header CSV
 
 
-def csv_scan(spark: SparkSession, path: str | Sequence[str], schema: T.StructType) -> DataFrame:
+def _list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isFile() and name.endswith(suffix) and not name.startswith(("_", ".")):
+            found.append(status.getPath().toString())
+    return sorted(found)
+
+
+def _first_line(spark: SparkSession, file: str) -> str:
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(file)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
+def csv_scan(spark: SparkSession, folder: str, schema: T.StructType, suffix: str = ".csv") -> DataFrame:
     """Header CSV files read with a declared schema, columns matched by header name.
 
-    Each file's header may list the columns in any order; the declared types
-    are imposed, never inferred. A header lacking a declared column, or a
-    field that does not parse as its type, fails the scan naming the file.
-    White space inside fields is kept; empty fields are NULL.
+    Each file's header may list the columns in any order. Only the header
+    lines are read up front (as a schema check would); files sharing a column
+    order are then read together as text columns and cast to the declared
+    types, never inferred. A header lacking a declared column fails at once;
+    a field that does not parse as its type fails the scan naming the file.
+    White space inside fields is kept, quoted commas stay in the text, and
+    empty fields are NULL.
     """
-    reader = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", True)
-        .option("escape", '"')
-    )
-    df = reader.csv(path if isinstance(path, str) else list(path))
-    return df.select(*[F.col(f.name) for f in schema.fields])
+    names = [f.name for f in schema.fields]
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file in _list_files(spark, folder, suffix):
+        header = next(_csv.reader([_first_line(spark, file)]), [])
+        missing = [n for n in names if n not in header]
+        if missing:
+            raise ValueError(f"{file}: header lacks declared columns {missing}")
+        groups.setdefault(tuple(header), []).append(file)
+    if not groups:
+        return spark.createDataFrame([], schema)
+    parts = []
+    for header, files in groups.items():
+        text_schema = T.StructType([T.StructField(h, T.StringType()) for h in header])
+        raw = (
+            spark.read.schema(text_schema)
+            .option("header", True)
+            .option("enforceSchema", False)
+            .option("multiLine", True)
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(files)
+            .withColumn("_file", F.input_file_name())
+        )
+        cols = []
+        for f in schema.fields:
+            text = F.col(f.name)
+            typed = text if isinstance(f.dataType, T.StringType) else text.try_cast(f.dataType)
+            bad = text.isNotNull() & typed.isNull()
+            message = F.concat(F.lit(f"cannot read {f.name} as {f.dataType.simpleString()} in "), F.col("_file"))
+            cols.append(F.when(bad, F.raise_error(message).cast(f.dataType)).otherwise(typed).alias(f.name))
+        parts.append(raw.select(*cols))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 # ---------------------------------------------------------------- preamble CSV

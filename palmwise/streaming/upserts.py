@@ -28,12 +28,20 @@ from palmwise.sources import normalize
 from palmwise.sources.store import TableStore
 
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of rows from Parquet files landing under ``path`` (a folder or a glob)."""
+def file_stream(
+    spark: SparkSession,
+    folder: str,
+    schema: T.StructType,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream of rows from Parquet files landing in ``folder`` (optionally only names matching ``file_glob``)."""
     reader = spark.readStream.schema(schema)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def run_stream(
