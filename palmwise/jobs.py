@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from palmwise.operators import quality
 from palmwise.params import DEFAULT
 from palmwise.plans import clean, markets, marts, reports, runs
-from palmwise.session import new_run_dir
+from palmwise.session import materialize, materialize_all, new_run_dir
 from palmwise.sources import normalize, scans
 from palmwise.sources.scans import read_source
 from palmwise.sources.store import TableStore
@@ -106,9 +106,20 @@ def transform_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean.price_index_monthly(ingest_price_index(spark, base_dir))
 
 
-def clean_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """The five clean tables computed from the landed sources."""
-    return clean_from_raw(_raw(spark, base_dir))
+def clean_tables(spark: SparkSession, base_dir: str, materialize_clean: bool = False) -> dict[str, DataFrame]:
+    """The five clean tables computed from the landed sources.
+
+    The four raw tables are each read by more than one clean table, so they
+    are reduced once and checkpointed; with ``materialize_clean`` the clean
+    tables are too, for plans that fan out further (marts, quality checks).
+    """
+    raw = materialize_all(_raw(spark, base_dir))
+    tables = clean_from_raw(raw)
+    if materialize_clean:
+        first = materialize_all({k: v for k, v in tables.items() if k != "all_spreads"})
+        first["all_spreads"] = materialize(clean.all_spreads(first["commodity_prices"], first["currency_rates"], first["indonesia_supply"], first["price_index"]))
+        tables = {k: first[k] for k in tables}
+    return tables
 
 
 def clean_from_raw(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -170,7 +181,7 @@ def validate_spreads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    tables = clean_tables(spark, base_dir)
+    tables = clean_tables(spark, base_dir, materialize_clean=True)
     built = marts.marts(tables)
     checked = {
         "commodity_prices": tables["commodity_prices"],
@@ -302,7 +313,8 @@ def quote_coverage_by_ticker(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def describe_quotes_by_ticker(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.describe_quotes_by_ticker(replay_quote_fetches(spark, base_dir))
+    # The exact quantiles read the keyed quotes in several passes: reduce them once.
+    return reports.describe_quotes_by_ticker(materialize(replay_quote_fetches(spark, base_dir)))
 
 
 def approx_quote_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -358,8 +370,7 @@ def price_revision_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def spreads_by_vintage(spark: SparkSession, base_dir: str) -> DataFrame:
     cells = _src(spark, base_dir, "sheet_cells")
     rows = normalize.price_sheet_rows(cells)
-    accepted = normalize.price_sheet_headers(cells).groupBy("file").agg(F.countDistinct("name").alias("n"))
-    accepted = accepted.where(F.col("n") == len(DEFAULT.price_columns))
+    accepted = normalize.price_sheet_layout(cells).select("file")
     return reports.spreads_by_vintage(rows, accepted)
 
 

@@ -36,6 +36,13 @@ def exact_quantiles(
     Quantile p is taken at position (n - 1) x p of the ascending non-NULL
     values. Returns one row per series with ``n`` and one column per
     probability (named by ``names``, default ``q0``, ``q1``, ...).
+
+    Plan: (1) one aggregate gives each series' count and ``buckets - 1``
+    approximate quantile edges (a mergeable sketch); (2) a second aggregate
+    counts values per (series, bucket); (3) from the cumulative bucket counts,
+    the buckets holding the wanted ranks are found; (4) only rows in those
+    buckets - about ``2 x len(probs) / buckets`` of the data - are
+    shuffled, collapsed to (value, count) and ranked.
     """
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     data, keys_ = _with_keys(df, keys)
@@ -46,37 +53,36 @@ def exact_quantiles(
         F.percentile_approx("_v", edge_probs, accuracy).alias("_edges"),
     )
     bucket = F.size(F.filter(F.col("_edges"), lambda e: e < F.col("_v")))
-    counted = (
-        vals.join(sketch.select(*keys_, "_edges"), keys_, "inner")
-        .select(*keys_, bucket.alias("_b"), "_v")
-        .groupBy(*keys_, "_b", "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    per_bucket = counted.groupBy(*keys_, "_b").agg(F.sum("_c").alias("_bc"))
+    # One row per series: the edge list is bounded by ``buckets``.
+    tagged = vals.join(sketch.select(*keys_, "_edges"), keys_, "inner").select(*keys_, bucket.alias("_b"), "_v")
+    per_bucket = tagged.groupBy(*keys_, "_b").agg(F.count(F.lit(1)).alias("_bc"))
     wb = Window.partitionBy(*keys_).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     per_bucket = per_bucket.withColumn("_end", F.sum("_bc").over(wb)).withColumn("_start", F.col("_end") - F.col("_bc"))
     layout = per_bucket.groupBy(*keys_).agg(F.collect_list(F.struct("_b", "_start", "_end")).alias("_layout"))
-    # Wanted ranks: the two neighbours of each position.
     wanted = []
     for i, p in enumerate(probs):
         pos = (F.col("_n") - 1) * F.lit(float(p))
         for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
             wanted.append(F.struct(F.lit(i).alias("i"), F.lit(side).alias("side"), rank.cast("long").alias("r"), (pos - F.floor(pos)).alias("frac")))
     targets = sketch.select(*keys_, F.explode(F.array(*wanted)).alias("t")).select(*keys_, "t.*")
-    located = targets.join(layout, keys_, "inner").select(
-        *keys_,
-        "i",
-        "side",
-        "frac",
-        "r",
-        F.filter(F.col("_layout"), lambda x: (x["_start"] <= F.col("r")) & (F.col("r") < x["_end"]))[0].alias("_slot"),
-    ).select(*keys_, "i", "side", "frac", F.col("_slot._b").alias("_b"), (F.col("r") - F.col("_slot._start")).alias("_local"))
-    needed = counted.join(located.select(*keys_, "_b").distinct(), [*keys_, "_b"], "left_semi")
+    located = (
+        targets.join(layout, keys_, "inner")
+        .select(
+            *keys_,
+            "i",
+            "side",
+            "frac",
+            "r",
+            F.filter(F.col("_layout"), lambda x: (x["_start"] <= F.col("r")) & (F.col("r") < x["_end"]))[0].alias("_slot"),
+        )
+        .select(*keys_, "i", "side", "frac", F.col("_slot._b").alias("_b"), (F.col("r") - F.col("_slot._start")).alias("_local"))
+    )
+    # At most 2 x len(probs) buckets per series: small, so the filter is map-side.
+    chosen = located.select(*keys_, "_b").distinct()
+    needed = tagged.join(chosen, [*keys_, "_b"], "left_semi").groupBy(*keys_, "_b", "_v").agg(F.count(F.lit(1)).alias("_c"))
     wv = Window.partitionBy(*keys_, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = needed.withColumn("_vend", F.sum("_c").over(wv)).withColumn("_vstart", F.col("_vend") - F.col("_c"))
-    picked = located.join(ranked, [*keys_, "_b"], "inner").where(
-        (F.col("_vstart") <= F.col("_local")) & (F.col("_local") < F.col("_vend"))
-    )
+    picked = located.join(ranked, [*keys_, "_b"], "inner").where((F.col("_vstart") <= F.col("_local")) & (F.col("_local") < F.col("_vend")))
     per_prob = picked.groupBy(*keys_, "i").agg(
         F.max(F.when(F.col("side") == "lo", F.col("_v"))).alias("_lo"),
         F.max(F.when(F.col("side") == "hi", F.col("_v"))).alias("_hi"),

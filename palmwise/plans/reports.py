@@ -201,7 +201,8 @@ def supply_revision_summary(psd: DataFrame) -> DataFrame:
     v = psd.where(F.col("Value").isNotNull())
     agg = v.groupBy(*CELL_KEYS).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("Calendar_Year", "Month").alias("releases"),
+        # A release is a (year, month) pair, packed into one integer for a cheap distinct count.
+        F.count_distinct(F.col("Calendar_Year") * 100 + F.col("Month")).alias("releases"),
         F.min_by("Value", "row_no").alias("first_value"),
         F.max_by("Value", "row_no").alias("last_value"),
         F.min("Value").alias("min_value"),

@@ -57,3 +57,26 @@ def storage_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the storage root for one run's stored tables."""
     return f"{storage_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute a DataFrame once and cut its lineage with a reliable checkpoint.
+
+    Used where one reduced table feeds several branches of a plan: the
+    branches then read the checkpoint instead of recomputing (or re-shuffling)
+    the reduction. The checkpoint lives under ``spark.checkpoint.dir``, so it
+    survives the loss of executors.
+    """
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def materialize_all(frames: dict, workers: int = 8) -> dict:
+    """``materialize`` several independent DataFrames as concurrent Spark jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(frames) <= 1:
+        return {k: materialize(v) for k, v in frames.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(frames))) as pool:
+        futures = {k: pool.submit(materialize, v) for k, v in frames.items()}
+        return {k: f.result() for k, f in futures.items()}

@@ -93,7 +93,7 @@ def price_sheet_headers(cells: DataFrame, params: Params = DEFAULT) -> DataFrame
         & F.col("value").isin(list(wanted))
     )
     name = map_codes("value", wanted)
-    return header.select("file", "col_no", name.alias("name")).dropDuplicates(["file", "col_no", "name"])
+    return header.select("file", "col_no", name.alias("name"))
 
 
 def price_sheet_rejections(cells: DataFrame, params: Params = DEFAULT) -> DataFrame:
@@ -111,33 +111,43 @@ def price_sheet_rejections(cells: DataFrame, params: Params = DEFAULT) -> DataFr
     )
 
 
-def price_sheet_rows(cells: DataFrame, params: Params = DEFAULT) -> DataFrame:
+def price_sheet_layout(cells: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """One row per accepted workbook: its file name and, per required price
+    column, the sheet column holding it (``_col_<name>``). A workbook lacking a
+    required header has no row. Copies of header cells change nothing."""
+    outs = list(params.price_columns.values())
+    headers = price_sheet_headers(cells, params)
+    per_file = headers.groupBy("file").agg(
+        *[F.min(F.when(F.col("name") == F.lit(o), F.col("col_no"))).alias(f"_col_{o}") for o in outs]
+    )
+    return per_file.dropna(how="any", subset=[f"_col_{o}" for o in outs])
+
+
+def price_sheet_rows(cells: DataFrame, params: Params = DEFAULT, max_broadcast_files: int = 200_000) -> DataFrame:
     """Each accepted workbook's own monthly rows: (file, row_no, month_date, four prices).
 
     The header row names the columns; data rows are those whose first cell is
     a period like 2015M01. Prices are plain decimal numbers, anything else is
     NULL. Months before the start date and months whose four prices are all
     NULL are dropped. Workbooks lacking a required header are left out.
+
+    The workbook layout table is joined to the cells map-side when its row
+    count (one per workbook) is within ``max_broadcast_files``; beyond that
+    the join shuffles and adaptive execution splits skewed workbooks.
     """
     outs = list(params.price_columns.values())
-    sheet = cells.where(F.col("sheet") == F.lit(params.price_sheet)).select("file", "row_no", "col_no", "value")
-    headers = price_sheet_headers(cells, params)
-    accepted = headers.groupBy("file").agg(F.countDistinct("name").alias("n")).where(F.col("n") == len(outs)).select("file")
-    body = sheet.where(F.col("row_no") > F.lit(params.units_row))
-    periods = body.where(F.col("col_no") == 0).select(
-        "file", "row_no", F.col("value").alias("period"), F.lit(None).cast("string").alias("name"), F.lit(None).cast("double").alias("price")
-    )
-    priced = body.join(headers, ["file", "col_no"], "inner").select(
-        "file", "row_no", F.lit(None).cast("string").alias("period"), "name", coerce_numeric("value").alias("price")
-    )
-    rows = (
-        periods.unionByName(priced)
-        .join(accepted, "file", "left_semi")
-        .groupBy("file", "row_no")
-        .agg(
-            F.max("period").alias("period"),
-            *[F.max(F.when(F.col("name") == F.lit(o), F.col("price"))).alias(o) for o in outs],
-        )
+    layout = price_sheet_layout(cells, params)
+    n_files = layout.count()
+    small = F.broadcast(layout) if n_files <= max_broadcast_files else layout
+    body = cells.where((F.col("sheet") == F.lit(params.price_sheet)) & (F.col("row_no") > F.lit(params.units_row)))
+    tagged = body.select("file", "row_no", "col_no", "value").join(small, "file", "inner")
+    name = F.when(F.col("col_no") == 0, F.lit("period"))
+    for out in outs:
+        name = name.when(F.col("col_no") == F.col(f"_col_{out}"), F.lit(out))
+    labelled = tagged.select("file", "row_no", "value", name.alias("name")).where(F.col("name").isNotNull())
+    rows = labelled.groupBy("file", "row_no").agg(
+        F.max(F.when(F.col("name") == "period", F.col("value"))).alias("period"),
+        *[F.max(F.when(F.col("name") == F.lit(o), coerce_numeric("value"))).alias(o) for o in outs],
     )
     dated = rows.select("file", "row_no", parse_period("period", SHEET_PERIOD).alias("month_date"), *outs)
     return dated.where(F.col("month_date") >= F.lit(params.start_date)).dropna(how="all", subset=outs)
