@@ -476,25 +476,25 @@ def _source_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def stream_quote_upserts(spark: SparkSession, base_dir: str) -> DataFrame:
     store, ckpt = _stream_dir(spark, "stream_quote_upserts")
     streaming.quote_upserts(store, _source_stream(spark, base_dir, "quotes_daily"), ckpt)
-    return store.read("quotes")
+    return streaming.stored_quotes(store)
 
 
 def stream_monthly_quote_means(spark: SparkSession, base_dir: str) -> DataFrame:
     store, ckpt = _stream_dir(spark, "stream_monthly_quote_means")
     streaming.monthly_quote_means_stream(store, _source_stream(spark, base_dir, "quotes_daily"), ckpt)
-    return streaming.dense_monthly_means(store.read("quote_month_means"))
+    return streaming.dense_monthly_means(store.read_partitioned("quote_month_means").drop("month"))
 
 
 def stream_supply_releases(spark: SparkSession, base_dir: str) -> DataFrame:
     store, ckpt = _stream_dir(spark, "stream_supply_releases")
     streaming.supply_release_stream(store, _source_stream(spark, base_dir, "psd_rows"), ckpt)
-    return store.read("supply_cells")
+    return store.read_partitioned("supply_cells").drop("year_part")
 
 
 def stream_trade_flows(spark: SparkSession, base_dir: str) -> DataFrame:
     store, ckpt = _stream_dir(spark, "stream_trade_flows")
     streaming.trade_flow_stream(store, _source_stream(spark, base_dir, "trade_responses"), ckpt)
-    return streaming.flows_from_best(store.read("trade_best"))
+    return streaming.flows_from_best(store.read_partitioned("trade_best").drop("year_part"))
 
 
 def stream_price_sheet_editions(spark: SparkSession, base_dir: str) -> DataFrame:

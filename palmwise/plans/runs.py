@@ -101,8 +101,8 @@ def run_transforms(store: TableStore, params: Params = DEFAULT, fail_on_empty: b
             ),
         ),
     ]
-    rows = []
-    for name, make in steps:
+    def run(step: tuple[str, Callable[[], DataFrame]]) -> tuple[str, int, str]:
+        name, make = step
         df = make()
         if name == "all_spreads":
             for check in validate_spreads(df, params).where(F.col("status") != "pass").collect():
@@ -111,7 +111,15 @@ def run_transforms(store: TableStore, params: Params = DEFAULT, fail_on_empty: b
             nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in clean.SUPPLY_COLUMNS]).first()
             log.info("supply NULL counts: %s", nulls.asDict())
         result = store.upsert(name, df, ["month_date"])
-        rows.append((name, int(result.rows), "ok" if result.rows else "empty"))
+        return (name, int(result.rows), "ok" if result.rows else "empty")
+
+    # The first four read only raw tables and run concurrently; the master
+    # table then reads the clean tables just written.
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(run, steps[:4]))
+    rows.append(run(steps[4]))
     report = _report(spark, rows, "table_name string, rows bigint, status string")
     empty = [r[0] for r in rows if r[2] == "empty"]
     if empty and fail_on_empty:

@@ -14,10 +14,11 @@ import uuid
 from dataclasses import dataclass
 from typing import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 COMMIT_MARKER = "_COMMITTED"
+REJECT_TAG = "[rejected batch] "
 
 
 class RejectedBatch(ValueError):
@@ -29,6 +30,7 @@ class WriteResult:
     table: str
     rows: int
     version: str
+    total: int | None = None
 
 
 class TableStore:
@@ -38,6 +40,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database or f"store_{uuid.uuid4().hex[:10]}"
+        self._counts: dict[str, tuple[str, int]] = {}
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -110,12 +113,14 @@ class TableStore:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
         try:
+            writer.parquet(path)
             if validate is not None:
                 validate(path)
         except Exception:
-            self._fs.delete(self._Path(path), True)
+            # Only the version folder this call created is removed.
+            if self._fs.exists(self._Path(path)):
+                self._fs.delete(self._Path(path), True)
             raise
         self._fs.create(self._Path(f"{path}/{COMMIT_MARKER}")).close()
         self._register(name, path)
@@ -125,7 +130,9 @@ class TableStore:
         """Replace a table whole, atomically: readers see the old or the new version."""
         obs = Observation(f"replace_{uuid.uuid4().hex[:8]}")
         path = self._write_version(name, df.observe(obs, F.count(F.lit(1)).alias("rows")), partition_by=partition_by)
-        return WriteResult(name, int(obs.get["rows"]), path)
+        rows = int(obs.get["rows"])
+        self._counts[name] = (path, rows)
+        return WriteResult(name, rows, path, rows)
 
     def upsert(self, name: str, batch: DataFrame, key: Sequence[str]) -> WriteResult:
         """Insert new keys and overwrite the batch's columns on existing keys, NULLs included.
@@ -163,23 +170,32 @@ class TableStore:
         null_key = F.lit(False)
         for k in key:
             null_key = null_key | F.col(k).isNull()
+        # Key checks run inside the write job: the window shares the join's
+        # partitioning on the key, and a bad key fails the job before commit.
+        repeats = F.count(F.lit(1)).over(Window.partitionBy(*key))
+        bad = F.when(null_key, F.lit("NULL key")).when(repeats > 1, F.lit("repeated key"))
+        checked = merged.withColumn("_bad", bad)
+        guard = F.when(
+            F.col("_bad").isNotNull(),
+            F.raise_error(F.concat(F.lit(f"{REJECT_TAG}{name}: batch has a "), F.col("_bad"))),
+        )
+        first = key[0]
+        checked = checked.withColumn(first, F.coalesce(guard.cast(checked.schema[first].dataType), F.col(first)))
         obs = Observation(f"upsert_{uuid.uuid4().hex[:8]}")
-        observed = merged.observe(
+        observed = checked.observe(
             obs,
             F.count_if(F.col("_in_batch")).alias("written"),
-            F.count_if(null_key).alias("null_keys"),
+            F.count(F.lit(1)).alias("total"),
         )
-
-        def check(path: str) -> None:
-            metrics = obs.get
-            if metrics["null_keys"]:
-                raise RejectedBatch(f"{name}: batch has {metrics['null_keys']} NULL keys")
-            repeated = self.spark.read.parquet(path).groupBy(*key).count().where(F.col("count") > 1)
-            if repeated.take(1):
-                raise RejectedBatch(f"{name}: batch repeats keys {key}")
-
-        path = self._write_version(name, observed.select(*columns), validate=check)
-        return WriteResult(name, int(obs.get["written"]), path)
+        try:
+            path = self._write_version(name, observed.select(*columns))
+        except Exception as exc:
+            if REJECT_TAG in str(exc):
+                raise RejectedBatch(f"{name}: batch violates key {key}") from None
+            raise
+        total = int(obs.get["total"])
+        self._counts[name] = (path, total)
+        return WriteResult(name, int(obs.get["written"]), path, total)
 
     def upsert_reduce(
         self,
@@ -198,9 +214,81 @@ class TableStore:
         union = batch if current is None else current.unionByName(batch.select(*current.columns))
         return self.replace(name, reduce(union))
 
+    # ------------------------------------------------------------ partitioned tables
+
+    def _partitioned_path(self, name: str) -> str:
+        return f"{self.root}/{name}/partitioned"
+
+    def read_partitioned(self, name: str, schema=None) -> DataFrame | None:
+        """A table written by ``merge_partitions``, or None if it was never written."""
+        path = self._partitioned_path(name)
+        root = self._Path(path)
+        if not self._fs.exists(root) or not any("=" in st.getPath().getName() for st in self._fs.listStatus(root)):
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)
+
+    def merge_partitions(
+        self,
+        name: str,
+        batch: DataFrame,
+        partition: str,
+        partition_of: Callable[[DataFrame], F.Column],
+        reduce: Callable[[DataFrame], DataFrame] | None = None,
+        key: Sequence[str] | None = None,
+        replace_touched: bool = False,
+    ) -> int:
+        """Merge a batch into a table partitioned by a function of its key,
+        rewriting only the partitions the batch touches.
+
+        ``partition_of`` derives the partition value from the key columns, so
+        a key always lives in one partition. Stored and new rows of the
+        touched partitions are combined by ``reduce`` (an idempotent,
+        order-free winner rule), or, given ``key``, the batch's row wins per
+        key; with ``replace_touched`` the batch replaces its partitions whole.
+        The result is checkpointed, so the rewrite never reads the files it
+        replaces, and written with dynamic partition overwrite. Replaying a
+        batch leaves the table unchanged. Returns the partitions rewritten.
+        """
+        tagged = batch.withColumn(partition, partition_of(batch))
+        touched = [r[0] for r in tagged.select(partition).distinct().collect()]
+        if not touched:
+            return 0
+        new_rows = tagged.drop(partition)
+        current = None if replace_touched else self.read_partitioned(name, schema=tagged.schema)
+        if current is None:
+            combined = new_rows if reduce is None else reduce(new_rows)
+        else:
+            stored = current.where(F.col(partition).isin(touched)).drop(partition)
+            if reduce is not None:
+                combined = reduce(stored.unionByName(new_rows))
+            else:
+                keys = list(key or [])
+                rest = [c for c in new_rows.columns if c not in keys]
+                both = stored.withColumn("_new", F.lit(0)).unionByName(new_rows.withColumn("_new", F.lit(1)))
+                combined = both.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col("_new")).alias("_r")).select(
+                    *keys, *[F.col(f"_r.{c}").alias(c) for c in rest]
+                )
+        merged = combined.withColumn(partition, partition_of(combined)).checkpoint(eager=True)
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition)
+            .parquet(self._partitioned_path(name))
+        )
+        return len(touched)
+
     def rows(self, name: str) -> int:
-        df = self.read(name)
-        return 0 if df is None else df.count()
+        """Row count of the current version (known from its write when this store wrote it)."""
+        path = self.current_path(name)
+        if path is None:
+            return 0
+        known = self._counts.get(name)
+        if known and known[0] == path:
+            return known[1]
+        n = self.spark.read.parquet(path).count()
+        self._counts[name] = (path, n)
+        return n
 
 
 def load_tables(store: TableStore, batches: Iterable[tuple[str, Callable[[], DataFrame], Sequence[str]]]) -> list[tuple[str, int, str]]:
@@ -210,11 +298,16 @@ def load_tables(store: TableStore, batches: Iterable[tuple[str, Callable[[], Dat
     DataFrame lazily so a source that fails while planning is isolated too.
     Returns ``(table, rows, error)`` per table, error empty on success.
     """
-    report = []
-    for name, make, key in batches:
+    from concurrent.futures import ThreadPoolExecutor
+
+    def load(item):
+        name, make, key = item
         try:
-            result = store.upsert(name, make(), key)
-            report.append((name, result.rows, ""))
+            return (name, store.upsert(name, make(), key).rows, "")
         except Exception as exc:
-            report.append((name, 0, f"{type(exc).__name__}: {exc}"[:500]))
-    return report
+            return (name, 0, f"{type(exc).__name__}: {exc}"[:500])
+
+    # Tables are independent: their jobs run concurrently on the cluster.
+    items = list(batches)
+    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+        return list(pool.map(load, items))

@@ -63,13 +63,25 @@ def run_stream(
 # ---------------------------------------------------------------- quotes
 
 
+def quote_month(df: DataFrame) -> F.Column:
+    """Partition of a quote: the first day of its quote month."""
+    return month_start("quote_date")
+
+
 def _latest_merge(store: TableStore, table: str, batch: DataFrame) -> DataFrame:
-    """Merge a batch of fetches into the keyed quote table; returns the batch's winners."""
+    """Merge a batch of fetches into the keyed quote table, rewriting only the
+    quote months it touches; returns the batch's winners."""
     winners = normalize.latest_quotes(batch)
-    store.upsert_reduce(table, winners, ["quote_date", "ticker"], normalize.latest_quotes)
+    store.merge_partitions(table, winners, "quote_month", quote_month, reduce=normalize.latest_quotes)
     return winners
 
 
+def stored_quotes(store: TableStore, table: str = "quotes") -> DataFrame | None:
+    """The keyed quote table maintained by the quote streams."""
+    df = store.read_partitioned(table)
+    return None if df is None else df.drop("quote_month")
+
+
 def quote_upserts(store: TableStore, source: DataFrame, checkpoint: str, table: str = "quotes") -> StreamingQuery:
     """Keep the keyed daily quote table: the latest fetch per (quote_date, ticker)."""
 
@@ -95,14 +107,16 @@ def monthly_quote_means_stream(
     def apply(batch: DataFrame, epoch: int) -> None:
         touched = batch.select("ticker", month_start("quote_date").alias("month_date")).distinct()
         _latest_merge(store, quotes, batch)
-        current = store.read(quotes)
+        months_touched = [r[0] for r in touched.select("month_date").distinct().collect()]
+        current = store.read_partitioned(quotes).where(F.col("quote_month").isin(months_touched))
         fresh = (
-            current.withColumn("month_date", month_start("quote_date"))
+            current.withColumn("month_date", F.col("quote_month"))
             .join(touched, ["ticker", "month_date"], "left_semi")
             .groupBy("ticker", "month_date")
             .agg(F.avg("close").alias("mean_close"), F.count("close").alias("days"))
         )
-        store.upsert(months, fresh, ["ticker", "month_date"])
+        # Recomputed cells replace the stored ones of their months.
+        store.merge_partitions(months, fresh, "month", lambda df: F.col("month_date"), key=["ticker", "month_date"])
 
     return run_stream(source, apply, checkpoint, f"quote_means_{store.database}")
 
@@ -141,10 +155,13 @@ def psd_cells(psd: DataFrame) -> DataFrame:
 
 
 def supply_release_stream(store: TableStore, source: DataFrame, checkpoint: str, table: str = "supply_cells") -> StreamingQuery:
-    """Keep the latest file value of every supply cell; an older line arriving later never wins."""
+    """Keep the latest file value of every supply cell; an older line arriving later never wins.
+
+    The cell table is partitioned by marketing year; a batch rewrites only its years.
+    """
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        store.upsert_reduce(table, latest_cells(psd_cells(batch)), CELL_KEY, latest_cells)
+        store.merge_partitions(table, latest_cells(psd_cells(batch)), "year_part", lambda df: F.col("market_year"), reduce=latest_cells)
 
     return run_stream(source, apply, checkpoint, f"supply_cells_{store.database}")
 
@@ -188,12 +205,10 @@ def trade_flow_stream(
         recs = recs.where(F.col("cmd_code") == F.lit(params.trade_cmd_code)).select(
             "reporter_code", "partner_code", F.col("period").try_cast("int").alias("year"), "qty", "fobvalue"
         )
-        store.upsert_reduce(table, best_records(recs), FLOW_KEY, best_records)
-        store.upsert_reduce(
-            statuses,
-            batch.select("response_id", "status"),
-            ["response_id"],
-            lambda df: df.groupBy("response_id").agg(F.max("status").alias("status")),
+        store.merge_partitions(table, best_records(recs), "year_part", lambda df: F.col("year"), reduce=best_records)
+        # Response outcomes, keyed by response, for counting failed and rate-limited calls.
+        store.merge_partitions(
+            statuses, batch.select("response_id", "status"), "id_part", lambda df: F.col("response_id") % 64, key=["response_id"]
         )
 
     return run_stream(source, apply, checkpoint, f"trade_flows_{store.database}")
@@ -224,18 +239,17 @@ def price_sheet_stream(
     """
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        touched = batch.select("file").distinct()
-        store.upsert_reduce(cells, batch, CELL_GRID_KEY, lambda df: df.dropDuplicates(CELL_GRID_KEY))
-        all_cells = store.read(cells)
-        mine = all_cells.join(touched, "file", "left_semi")
+        files = [r[0] for r in batch.select("file").distinct().collect()]
+        def by_file(df: DataFrame) -> F.Column:
+            return F.col("file")
+        store.merge_partitions(cells, batch, "file_part", by_file, reduce=lambda df: df.dropDuplicates(CELL_GRID_KEY))
+        mine = store.read_partitioned(cells).where(F.col("file_part").isin(files)).drop("file_part")
         fresh = normalize.price_sheet_rows(mine, params)
-        old = store.read(rows)
-        kept = fresh if old is None else old.join(touched, "file", "left_anti").unionByName(fresh)
-        store.replace(rows, kept)
-        store.replace(prices, normalize.combine_editions(store.read(rows), "month_date", ["file", "row_no"], PRICE_COLUMNS))
+        store.merge_partitions(rows, fresh, "file_part", by_file, replace_touched=True)
         rejected = normalize.price_sheet_rejections(mine, params)
-        old_q = store.read(quarantine)
-        kept_q = rejected if old_q is None else old_q.join(touched, "file", "left_anti").unionByName(rejected)
-        store.replace(quarantine, kept_q)
+        store.merge_partitions(quarantine, rejected, "file_part", by_file, replace_touched=True)
+        # The monthly table is small: rebuilt from all workbook rows, newest edition winning.
+        all_rows = store.read_partitioned(rows).drop("file_part")
+        store.replace(prices, normalize.combine_editions(all_rows, "month_date", ["file", "row_no"], PRICE_COLUMNS))
 
     return run_stream(source, apply, checkpoint, f"price_sheets_{store.database}")

@@ -49,13 +49,15 @@ def test_quote_stream_restarts_and_matches_batch(spark, sf001, scratch, order_co
     # Restart from the checkpoint with the rest of the files.
     move_in(spark, landed, inbox, 4)
     streaming.monthly_quote_means_stream(store, streaming.file_stream(spark, inbox, SOURCES["quotes_daily"], max_files_per_trigger=1), ckpt)
-    assert same(store.read("quotes"), jobs.replay_quote_fetches(spark, sf001))
-    assert same(streaming.dense_monthly_means(store.read("quote_month_means")), jobs.monthly_quote_means(spark, sf001))
+    assert same(streaming.stored_quotes(store), jobs.replay_quote_fetches(spark, sf001))
+    means = store.read_partitioned("quote_month_means").drop("month")
+    assert same(streaming.dense_monthly_means(means), jobs.monthly_quote_means(spark, sf001))
     # A batch replayed after a lost commit changes nothing.
     batch = spark.read.parquet(landed[0])
-    before = store.read("quotes").count()
+    before = streaming.stored_quotes(store).count()
     streaming._latest_merge(store, "quotes", batch)
-    assert store.read("quotes").count() == before and same(store.read("quotes"), jobs.replay_quote_fetches(spark, sf001))
+    after = streaming.stored_quotes(store)
+    assert after.count() == before and same(after, jobs.replay_quote_fetches(spark, sf001))
 
 
 def test_supply_trade_and_sheet_streams_match_batch(spark, sf001, scratch):
@@ -65,7 +67,7 @@ def test_supply_trade_and_sheet_streams_match_batch(spark, sf001, scratch):
     move_in(spark, landed, f"{scratch}/psd_in", 3)
     streaming.supply_release_stream(store, streaming.file_stream(spark, f"{scratch}/psd_in", SOURCES["psd_rows"], max_files_per_trigger=1), f"{scratch}/c1")
     expected = streaming.latest_cells(streaming.psd_cells(psd))
-    assert same(store.read("supply_cells"), expected)
+    assert same(store.read_partitioned("supply_cells").drop("year_part"), expected)
 
     flows = jobs.stream_trade_flows(spark, sf001)
     assert same(flows, jobs.ingest_trade_flows(spark, sf001))
