@@ -482,7 +482,7 @@ def stream_quote_upserts(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_monthly_quote_means(spark: SparkSession, base_dir: str) -> DataFrame:
     store, ckpt = _stream_dir(spark, "stream_monthly_quote_means")
     streaming.monthly_quote_means_stream(store, _source_stream(spark, base_dir, "quotes_daily"), ckpt)
-    return streaming.dense_monthly_means(store.read_partitioned("quote_month_means").drop("month"))
+    return streaming.dense_monthly_means(store.read_partitioned("quote_month_means").drop("year"))
 
 
 def stream_supply_releases(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -506,6 +506,11 @@ def stream_price_sheet_editions(spark: SparkSession, base_dir: str) -> DataFrame
 # ---------------------------------------------------------------- landed files
 
 
+def ingest_price_index_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw index table from landed price-index CSV files (same rules as the line table)."""
+    return normalize.price_index_table(scans.text_lines(spark, folder))
+
+
 def land_supply_archives(spark: SparkSession, archive_dir: str, store: TableStore, member: str = "psd_oilseeds.csv") -> DataFrame:
     """Parse every supply archive in ``archive_dir`` once into the stored table
     ``supply_rows_landed``; archives without a usable member go to

@@ -21,6 +21,7 @@ from palmwise.functions.scalar import (
     parse_period,
     share_pct,
 )
+from palmwise.operators.relational import drop_missing, filter_codes, filter_period
 from palmwise.params import DEFAULT, Params
 from palmwise.schemas import TRADE_BODY
 
@@ -78,7 +79,7 @@ def daily_quote_table(quotes: DataFrame, params: Params = DEFAULT) -> DataFrame:
         values[out] = close / F.lit(100.0) if t == "ZS=F" else close
     cols = list(tickers.values())
     result = wide.select("date", *[values[c].alias(c) for c in cols])
-    return result.dropna(how="all", subset=cols)
+    return drop_missing(result, cols, how="all")
 
 
 # ---------------------------------------------------------------- price sheets
@@ -150,7 +151,7 @@ def price_sheet_rows(cells: DataFrame, params: Params = DEFAULT, max_broadcast_f
         *[F.max(F.when(F.col("name") == F.lit(o), coerce_numeric("value"))).alias(o) for o in outs],
     )
     dated = rows.select("file", "row_no", parse_period("period", SHEET_PERIOD).alias("month_date"), *outs)
-    return dated.where(F.col("month_date") >= F.lit(params.start_date)).dropna(how="all", subset=outs)
+    return drop_missing(filter_period(dated, "month_date", params.start_date), outs, how="all")
 
 
 def combine_editions(rows: DataFrame, key: str, order: list[str], columns: list[str]) -> DataFrame:
@@ -182,9 +183,7 @@ def price_index_lines(lines: DataFrame, params: Params = DEFAULT) -> DataFrame:
         parse_period(F.get(fields, 0), INDEX_PERIOD).alias("month_date"),
         coerce_numeric(F.get(fields, 5)).alias("fao_veg_oil_index"),
     )
-    return parsed.where(F.col("month_date").isNotNull() & F.col("fao_veg_oil_index").isNotNull()).where(
-        F.col("month_date") >= F.lit(params.start_date)
-    )
+    return filter_period(drop_missing(parsed, ["month_date", "fao_veg_oil_index"]), "month_date", params.start_date)
 
 
 def price_index_table(lines: DataFrame, params: Params = DEFAULT) -> DataFrame:
@@ -211,14 +210,14 @@ def supply_balance(
     commodity, country and first year are pushed to the scan.
     """
     attrs = params.supply_attributes
-    cond = F.col("Attribute_ID").isin(list(attrs)) & F.col("Value").isNotNull()
+    codes: dict[str, object] = {"Attribute_ID": list(attrs)}
     if commodity is not None:
-        cond = cond & (F.col("Commodity_Code") == F.lit(commodity))
+        codes["Commodity_Code"] = commodity
     if country is not None:
-        cond = cond & (F.col("Country_Code") == F.lit(country))
+        codes["Country_Code"] = country
+    kept = drop_missing(filter_codes(psd, codes), ["Value"])
     if first_year is not None:
-        cond = cond & (F.col("Market_Year") >= F.lit(first_year))
-    kept = psd.where(cond)
+        kept = filter_period(kept, "Market_Year", first_year)
     aggs = [
         F.max_by(F.col("Value"), F.when(F.col("Attribute_ID") == F.lit(a), F.col("row_no"))).alias(out)
         for a, out in attrs.items()

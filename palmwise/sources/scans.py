@@ -99,20 +99,31 @@ def csv_scan(spark: SparkSession, folder: str, schema: T.StructType, suffix: str
 # ---------------------------------------------------------------- preamble CSV
 
 
-def csv_preamble_scan(spark: SparkSession, path: str, names: Sequence[str], skip: int = 4) -> DataFrame:
-    """Text files whose first ``skip`` lines are a preamble and header; the first
-    ``len(names)`` comma-separated fields of every later line, as strings.
+def text_lines(spark: SparkSession, folder: str, file_glob: str = "*.csv") -> DataFrame:
+    """Landed text files as (file, line_no, line), line numbers from 0 within each file.
 
-    Lines keep their file and line number so later steps can apply them in order.
+    Each file is read whole (one row per file, so one task per file) and split
+    into numbered lines; this is the shape of the index-line table, so the
+    index normalizer runs on landed CSV files unchanged.
     """
-    text = spark.read.text(path).select(F.input_file_name().alias("file"), F.col("value").alias("line"))
-    numbered = text.withColumn("line_no", F.monotonically_increasing_id())
-    fields = F.split(F.col("line"), ",", -1)
-    return numbered.select(
-        "file",
-        "line_no",
-        *[F.get(fields, i).alias(n) for i, n in enumerate(names)],
+    whole = spark.read.option("pathGlobFilter", file_glob).text(folder, wholetext=True)
+    named = whole.select(
+        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file"),
+        F.split(F.regexp_replace("value", "\r\n", "\n"), "\n", -1).alias("_lines"),
     )
+    lines = named.select("file", F.size("_lines").alias("_n"), F.posexplode("_lines").alias("line_no", "line"))
+    # A trailing newline ends the last line; it does not start another.
+    trailing = (F.col("line_no") == F.col("_n") - 1) & (F.col("line") == "")
+    return lines.where(~trailing).select("file", F.col("line_no").cast("int"), "line")
+
+
+def csv_preamble_scan(spark: SparkSession, folder: str, names: Sequence[str], skip: int = 4, file_glob: str = "*.csv") -> DataFrame:
+    """Text files whose first ``skip`` lines are a preamble and header; the first
+    ``len(names)`` comma-separated fields of every later line, as strings,
+    with the file and line number kept for ordered application."""
+    fields = F.split(F.col("line"), ",", -1)
+    lines = text_lines(spark, folder, file_glob).where(F.col("line_no") >= skip)
+    return lines.select("file", "line_no", *[F.get(fields, i).alias(n) for i, n in enumerate(names)])
 
 
 # ---------------------------------------------------------------- zip archives

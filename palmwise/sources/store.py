@@ -197,23 +197,6 @@ class TableStore:
         self._counts[name] = (path, total)
         return WriteResult(name, int(obs.get["written"]), path, total)
 
-    def upsert_reduce(
-        self,
-        name: str,
-        batch: DataFrame,
-        key: Sequence[str],
-        reduce: Callable[[DataFrame], DataFrame],
-    ) -> WriteResult:
-        """Merge a batch whose rows compete with stored rows for a key.
-
-        ``reduce`` picks the winner per key from the union of stored and new
-        rows; because it is an idempotent, order-free reduction (a struct
-        max), replaying a batch leaves the table unchanged.
-        """
-        current = self.read(name)
-        union = batch if current is None else current.unionByName(batch.select(*current.columns))
-        return self.replace(name, reduce(union))
-
     # ------------------------------------------------------------ partitioned tables
 
     def _partitioned_path(self, name: str) -> str:
@@ -269,7 +252,8 @@ class TableStore:
                 combined = both.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col("_new")).alias("_r")).select(
                     *keys, *[F.col(f"_r.{c}").alias(c) for c in rest]
                 )
-        merged = combined.withColumn(partition, partition_of(combined)).checkpoint(eager=True)
+        # One writer per partition keeps files few; the checkpoint cuts the read of the old files.
+        merged = combined.withColumn(partition, partition_of(combined)).repartition(partition).checkpoint(eager=True)
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -63,23 +63,23 @@ def run_stream(
 # ---------------------------------------------------------------- quotes
 
 
-def quote_month(df: DataFrame) -> F.Column:
-    """Partition of a quote: the first day of its quote month."""
-    return month_start("quote_date")
+def quote_year(df: DataFrame) -> F.Column:
+    """Partition of a quote: its quote year (a late fetch rewrites one year)."""
+    return F.year("quote_date")
 
 
 def _latest_merge(store: TableStore, table: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of fetches into the keyed quote table, rewriting only the
     quote months it touches; returns the batch's winners."""
     winners = normalize.latest_quotes(batch)
-    store.merge_partitions(table, winners, "quote_month", quote_month, reduce=normalize.latest_quotes)
+    store.merge_partitions(table, winners, "quote_year", quote_year, reduce=normalize.latest_quotes)
     return winners
 
 
 def stored_quotes(store: TableStore, table: str = "quotes") -> DataFrame | None:
     """The keyed quote table maintained by the quote streams."""
     df = store.read_partitioned(table)
-    return None if df is None else df.drop("quote_month")
+    return None if df is None else df.drop("quote_year")
 
 
 def quote_upserts(store: TableStore, source: DataFrame, checkpoint: str, table: str = "quotes") -> StreamingQuery:
@@ -107,16 +107,16 @@ def monthly_quote_means_stream(
     def apply(batch: DataFrame, epoch: int) -> None:
         touched = batch.select("ticker", month_start("quote_date").alias("month_date")).distinct()
         _latest_merge(store, quotes, batch)
-        months_touched = [r[0] for r in touched.select("month_date").distinct().collect()]
-        current = store.read_partitioned(quotes).where(F.col("quote_month").isin(months_touched))
+        years = [r[0] for r in touched.select(F.year("month_date")).distinct().collect()]
+        current = store.read_partitioned(quotes).where(F.col("quote_year").isin(years))
         fresh = (
-            current.withColumn("month_date", F.col("quote_month"))
+            current.withColumn("month_date", month_start("quote_date"))
             .join(touched, ["ticker", "month_date"], "left_semi")
             .groupBy("ticker", "month_date")
             .agg(F.avg("close").alias("mean_close"), F.count("close").alias("days"))
         )
         # Recomputed cells replace the stored ones of their months.
-        store.merge_partitions(months, fresh, "month", lambda df: F.col("month_date"), key=["ticker", "month_date"])
+        store.merge_partitions(months, fresh, "year", lambda df: F.year("month_date"), key=["ticker", "month_date"])
 
     return run_stream(source, apply, checkpoint, f"quote_means_{store.database}")
 
@@ -208,7 +208,7 @@ def trade_flow_stream(
         store.merge_partitions(table, best_records(recs), "year_part", lambda df: F.col("year"), reduce=best_records)
         # Response outcomes, keyed by response, for counting failed and rate-limited calls.
         store.merge_partitions(
-            statuses, batch.select("response_id", "status"), "id_part", lambda df: F.col("response_id") % 64, key=["response_id"]
+            statuses, batch.select("response_id", "status"), "id_part", lambda df: F.col("response_id") % 16, key=["response_id"]
         )
 
     return run_stream(source, apply, checkpoint, f"trade_flows_{store.database}")

@@ -121,3 +121,19 @@ def test_search_partner_codes_ignores_case_of_pattern(spark, sf001):
     lower = {tuple(r) for r in jobs.search_partner_codes(spark, sf001, "sor").collect()}
     upper = {tuple(r) for r in jobs.search_partner_codes(spark, sf001, "SOR").collect()}
     assert lower == upper and lower and all("sor" in d.lower() for _, _, d in lower)
+
+
+def test_index_files_read_like_the_line_table(spark, sf001, scratch):
+    from palmwise.sources.scans import read_source
+
+    lines = read_source(spark, sf001, "index_lines").dropDuplicates(["file", "line_no"]).orderBy("file", "line_no").collect()
+    by_file = {}
+    for r in lines:
+        by_file.setdefault(r["file"], []).append(r["line"])
+    for name, body in by_file.items():
+        write(f"{scratch}/{name}", "\n".join(body) + "\n")
+    from_files = jobs.ingest_price_index_files(spark, scratch)
+    from_table = jobs.ingest_price_index(spark, sf001)
+    assert from_files.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_files).count() == 0
+    numbered = scans.text_lines(spark, scratch).groupBy("file").agg(F.max("line_no").alias("m")).collect()
+    assert all(r["m"] == len(by_file[r["file"]]) - 1 for r in numbered)

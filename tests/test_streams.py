@@ -50,7 +50,7 @@ def test_quote_stream_restarts_and_matches_batch(spark, sf001, scratch, order_co
     move_in(spark, landed, inbox, 4)
     streaming.monthly_quote_means_stream(store, streaming.file_stream(spark, inbox, SOURCES["quotes_daily"], max_files_per_trigger=1), ckpt)
     assert same(streaming.stored_quotes(store), jobs.replay_quote_fetches(spark, sf001))
-    means = store.read_partitioned("quote_month_means").drop("month")
+    means = store.read_partitioned("quote_month_means").drop("year")
     assert same(streaming.dense_monthly_means(means), jobs.monthly_quote_means(spark, sf001))
     # A batch replayed after a lost commit changes nothing.
     batch = spark.read.parquet(landed[0])
