@@ -374,6 +374,16 @@ def spreads_by_vintage(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.spreads_by_vintage(rows, accepted)
 
 
+def trade_flow_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each partner's share of a reporter's yearly palm-oil export volume."""
+    return reports.trade_flow_shares(ingest_trade_flows(spark, base_dir))
+
+
+def supply_balance_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Year-over-year change of the supply balance per commodity and country."""
+    return reports.supply_balance_changes(supply_balance_wide(spark, base_dir))
+
+
 def mask_unreliable_flows(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.mask_unreliable_flows(ingest_trade_flows(spark, base_dir))
 

@@ -63,6 +63,8 @@ QUERY_BLOCKS: dict[str, str] = {
     "recover_annual_supply": "recover_annual_supply",
     "price_revision_summary": "price_revision_summary",
     "mask_unreliable_flows": "mask_unreliable_flows",
+    "trade_flow_shares": "trade_flow_shares",
+    "supply_balance_changes": "supply_balance_changes",
 }
 
 

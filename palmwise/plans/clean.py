@@ -8,7 +8,6 @@ joins between them are cheap; the heavy work is the daily reduction.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from palmwise.functions.scalar import invert_rate, month_start
 from palmwise.functions.signals import (

@@ -302,6 +302,54 @@ def mask_unreliable_flows(flows: DataFrame, params: Params = DEFAULT) -> DataFra
     return masked.select("reporter_code", "partner_code", "year", "export_qty_tonnes", "export_value_usd", "is_reliable")
 
 
+def trade_flow_shares(flows: DataFrame, world_code: int = 0) -> DataFrame:
+    """Each partner's share of a reporter's yearly export volume.
+
+    The world aggregate partner is left out, so shares of a reporter and
+    year add up to 100 over its named partners. Totals are one small
+    aggregate joined back on (reporter, year).
+    """
+    named = flows.where(F.col("partner_code") != F.lit(world_code))
+    totals = named.groupBy("reporter_code", "year").agg(F.sum("export_qty_tonnes").alias("reporter_total_tonnes"))
+    share = F.try_divide(F.col("export_qty_tonnes") * F.lit(100.0), F.col("reporter_total_tonnes"))
+    return named.join(totals, ["reporter_code", "year"], "inner").select(
+        "reporter_code",
+        "year",
+        "partner_code",
+        "export_qty_tonnes",
+        "reporter_total_tonnes",
+        share.alias("share_pct"),
+    )
+
+
+SUPPLY_CHANGE_COLUMNS = {
+    "production_1000mt": "production_change",
+    "industrial_consumption_1000mt": "industrial_consumption_change",
+    "exports_1000mt": "exports_change",
+    "ending_stocks_1000mt": "ending_stocks_change",
+}
+
+
+def supply_balance_changes(wide: DataFrame) -> DataFrame:
+    """Year-over-year change of each attribute per commodity and country.
+
+    The previous year is matched by value (market_year - 1), not by row, so a
+    gap year gives NULL changes instead of comparing with an older year.
+    """
+    keys = ["commodity_code", "country_code"]
+    prev = wide.select(
+        *keys,
+        (F.col("market_year") + 1).alias("market_year"),
+        *[F.col(c).alias(f"_prev_{c}") for c in SUPPLY_CHANGE_COLUMNS],
+    )
+    joined = wide.join(prev, [*keys, "market_year"], "left")
+    return joined.select(
+        *keys,
+        "market_year",
+        *[(F.col(c) - F.col(f"_prev_{c}")).alias(out) for c, out in SUPPLY_CHANGE_COLUMNS.items()],
+    )
+
+
 # ---------------------------------------------------------------- coverage
 
 

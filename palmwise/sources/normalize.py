@@ -7,8 +7,6 @@ wins" rule is a struct ``max``/``max_by`` aggregate, combined map-side.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -308,7 +306,3 @@ def trade_response_status(responses: DataFrame) -> DataFrame:
         F.when(F.col("status") == 200, F.lit("ok")).when(F.col("status") == 429, F.lit("rate_limited")).otherwise(F.lit("failed"))
     )
     return responses.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("responses"))
-
-
-def start_filter(df: DataFrame, time: str, start: dt.date) -> DataFrame:
-    return df.where(F.col(time) >= F.lit(start))
