@@ -263,7 +263,8 @@ def index_price_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def describe_prices(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.describe_prices(ingest_price_sheets(spark, base_dir))
+    # The quantile plan reads its input in several passes: reduce the sheets once.
+    return reports.describe_prices(materialize(ingest_price_sheets(spark, base_dir)))
 
 
 def missing_months_clean_tables(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from palmwise.session import materialize
+
 _ALL = "_all"
 
 
@@ -30,12 +32,15 @@ def exact_quantiles(
     names: Sequence[str] | None = None,
     buckets: int = 64,
     accuracy: int = 10_000,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Exact quantiles per series, interpolating linearly between neighbours.
 
     Quantile p is taken at position (n - 1) x p of the ascending non-NULL
     values. Returns one row per series with ``n`` and one column per
-    probability (named by ``names``, default ``q0``, ``q1``, ...).
+    probability (named by ``names``, default ``q0``, ``q1``, ...). ``extra``
+    aggregates over the series' non-NULL values (column ``_v``) are computed
+    in the same first pass and returned too.
 
     Plan: (1) one aggregate gives each series' count and ``buckets - 1``
     approximate quantile edges (a mergeable sketch); (2) a second aggregate
@@ -51,7 +56,11 @@ def exact_quantiles(
     sketch = vals.groupBy(*keys_).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", edge_probs, accuracy).alias("_edges"),
+        *extra,
     )
+    # One row per series (count, bounded edge list, extras); read by three branches below.
+    sketch = materialize(sketch)
+    extra_names = [c for c in sketch.columns if c not in (*keys_, "_n", "_edges")]
     bucket = F.size(F.filter(F.col("_edges"), lambda e: e < F.col("_v")))
     # One row per series: the edge list is bounded by ``buckets``.
     tagged = vals.join(sketch.select(*keys_, "_edges"), keys_, "inner").select(*keys_, bucket.alias("_b"), "_v")
@@ -77,6 +86,8 @@ def exact_quantiles(
         )
         .select(*keys_, "i", "side", "frac", F.col("_slot._b").alias("_b"), (F.col("r") - F.col("_slot._start")).alias("_local"))
     )
+    # At most 2 x len(probs) rows per series; read twice below.
+    located = materialize(located)
     # At most 2 x len(probs) buckets per series: small, so the filter is map-side.
     chosen = located.select(*keys_, "_b").distinct()
     needed = tagged.join(chosen, [*keys_, "_b"], "left_semi").groupBy(*keys_, "_b", "_v").agg(F.count(F.lit(1)).alias("_c"))
@@ -90,7 +101,7 @@ def exact_quantiles(
     )
     interp = F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac")
     wide = per_prob.groupBy(*keys_).agg(*[F.max(F.when(F.col("i") == i, interp)).alias(n) for i, n in enumerate(names)])
-    out = sketch.select(*keys_, "_n").join(wide, keys_, "left").withColumnRenamed("_n", "n")
+    out = sketch.select(*keys_, "_n", *extra_names).join(wide, keys_, "left").withColumnRenamed("_n", "n")
     return out.drop(_ALL) if not keys else out
 
 
@@ -100,15 +111,14 @@ def describe_series(df: DataFrame, value: str, keys: Sequence[str]) -> DataFrame
     NULL values are ignored; the deviation is NULL below two values.
     """
     keys = list(keys)
-    stats = df.groupBy(*keys).agg(
-        F.count(F.col(value)).alias("n"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("std"),
-        F.min(value).alias("min"),
-        F.max(value).alias("max"),
-    )
-    quart = exact_quantiles(df, value, [0.25, 0.5, 0.75], keys, names=["q25", "median", "q75"]).drop("n")
-    return stats.join(quart, keys, "left").select(*keys, "n", "mean", "std", "min", "q25", "median", "q75", "max")
+    stats = [
+        F.avg("_v").alias("mean"),
+        F.stddev_samp("_v").alias("std"),
+        F.min("_v").alias("min"),
+        F.max("_v").alias("max"),
+    ]
+    out = exact_quantiles(df, value, [0.25, 0.5, 0.75], keys, names=["q25", "median", "q75"], extra=stats)
+    return out.select(*keys, "n", "mean", "std", "min", "q25", "median", "q75", "max")
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str], name: str = "column_name") -> DataFrame:

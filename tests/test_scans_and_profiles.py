@@ -137,3 +137,26 @@ def test_index_files_read_like_the_line_table(spark, sf001, scratch):
     assert from_files.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_files).count() == 0
     numbered = scans.text_lines(spark, scratch).groupBy("file").agg(F.max("line_no").alias("m")).collect()
     assert all(r["m"] == len(by_file[r["file"]]) - 1 for r in numbered)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_search_partner_codes_matches_plain_json_parsing(spark, data_root, scale):
+    import json
+    import re
+
+    base = f"{data_root}/{scale}"
+    expected = set()
+    for row in scans.read_source(spark, base, "code_lists").collect():
+        try:
+            body = json.loads(row["body"])
+        except (TypeError, ValueError):
+            continue
+        for entry in (body.get("results") or []) if isinstance(body, dict) else []:
+            for code_key, desc_key in (("reporterCode", "reporterDesc"), ("PartnerCode", "PartnerDesc")):
+                if code_key in entry or desc_key in entry:
+                    desc = entry.get(desc_key)
+                    if isinstance(desc, str) and re.search("sor", desc, re.IGNORECASE):
+                        code = entry.get(code_key)
+                        expected.add((row["list_name"], int(code) if code is not None else None, desc))
+    got = {tuple(r) for r in jobs.search_partner_codes(spark, base, "sor").collect()}
+    assert got == expected
