@@ -19,6 +19,7 @@ from palmwise.session import materialize, materialize_all, new_run_dir
 from palmwise.sources import normalize, scans
 from palmwise.sources.scans import read_source
 from palmwise.sources.store import TableStore
+from palmwise.schemas import SOURCES as SOURCES_FOR_STREAMS
 from palmwise.streaming import upserts as streaming
 
 
@@ -479,9 +480,7 @@ def _stream_dir(spark: SparkSession, label: str) -> tuple[TableStore, str]:
 
 
 def _source_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    from palmwise.schemas import SOURCES
-
-    return streaming.file_stream(spark, base_dir, SOURCES[name], file_glob=f"{name}.parquet")
+    return streaming.file_stream(spark, base_dir, SOURCES_FOR_STREAMS[name], file_glob=f"{name}.parquet")
 
 
 def stream_quote_upserts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from palmwise.operators.relational import (
     flag_reliable,
     keep_first_per_value,
     search_codes,
+    union_labelled,
     values_at_milestones,
 )
 from palmwise.operators.timeseries import (
@@ -379,8 +380,5 @@ def raw_coverage(raw: dict[str, DataFrame], params: Params = DEFAULT) -> DataFra
 
 def missing_months_clean(tables: dict[str, DataFrame]) -> DataFrame:
     """Calendar months absent from each clean monthly table between its first and last month."""
-    parts = [missing_months(df.select("month_date"), "month_date").select(F.lit(name).alias("table_name"), "month_date") for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    gaps = {name: missing_months(df.select("month_date"), "month_date") for name, df in tables.items()}
+    return union_labelled(gaps, "table_name").select("table_name", "month_date")

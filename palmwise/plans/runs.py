@@ -149,6 +149,36 @@ def monthly_full_run(
     return _report(store.spark, rows, "layer string, table_name string, rows bigint")
 
 
+# ---------------------------------------------------------------- tests of the published tables
+
+
+class QualityFailed(RuntimeError):
+    """An error-severity data test failed."""
+
+
+def enforce_quality(report: DataFrame) -> DataFrame:
+    """Fail when an error-severity test failed; warnings are logged and pass."""
+    bad = report.where(F.col("status") != "pass").collect()
+    for r in bad:
+        log.warning("data test %s.%s(%s): %s failures (%s)", r["table_name"], r["test"], r["column_name"], r["failures"], r["status"])
+    errors = [r for r in bad if r["status"] == "error"]
+    if errors:
+        raise QualityFailed(f"{len(errors)} error tests failed: " + ", ".join(f"{r['table_name']}.{r['test']}({r['column_name']})" for r in errors))
+    return report
+
+
+def test_published_tables(store: TableStore, checks) -> DataFrame:
+    """Run the declared data tests over the stored clean tables and marts; errors fail the run."""
+    from palmwise.operators.quality import run_checks
+
+    names = sorted({c.table for c in checks})
+    tables = {n: store.read(n) for n in names}
+    missing = [n for n, df in tables.items() if df is None]
+    if missing:
+        raise QualityFailed(f"tables missing: {missing}")
+    return enforce_quality(run_checks(tables, checks))
+
+
 # ---------------------------------------------------------------- publish
 
 

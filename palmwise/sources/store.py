@@ -91,6 +91,13 @@ class TableStore:
             self._register(name, path)
         return self.spark.read.parquet(path)
 
+    def scan(self, name: str, columns: Sequence[str] | None = None) -> DataFrame | None:
+        """Chosen columns of a stored table's current version (all when not given)."""
+        df = self.read(name)
+        if df is None or columns is None:
+            return df
+        return df.select(*columns)
+
     def tables(self) -> list[str]:
         root = self._Path(self.root)
         if not self._fs.exists(root):

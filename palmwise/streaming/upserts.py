@@ -214,6 +214,11 @@ def trade_flow_stream(
     return run_stream(source, apply, checkpoint, f"trade_flows_{store.database}")
 
 
+def trade_outcome_counts(store: TableStore, statuses: str = "trade_response_status") -> DataFrame:
+    """Responses seen by the trade stream per outcome: ok, rate_limited or failed."""
+    return normalize.trade_response_status(store.read_partitioned(statuses).drop("id_part"))
+
+
 # ---------------------------------------------------------------- price sheets
 
 CELL_GRID_KEY = ["file", "sheet", "row_no", "col_no"]

@@ -109,3 +109,49 @@ def test_incremental_refresh_rewrites_only_changed_rows(spark, sf001, scratch):
     assert table.select(*fresh.columns).exceptAll(fresh).count() == 0 and fresh.exceptAll(table.select(*fresh.columns)).count() == 0
     _, again = runs.refresh_changed(store, "all_spreads", fresh, ["month_date"])
     assert again == 0
+
+
+def test_published_tables_are_tested_and_errors_stop_the_run(spark, sf001, scratch):
+    from palmwise.operators.quality import run_checks
+
+    store = TableStore(spark, scratch)
+    jobs.monthly_full_run(spark, sf001, store)
+    jobs.build_marts(spark, sf001, store)
+    checks = jobs.quality_checks()
+    report = run_checks({c.table: store.read(c.table) for c in checks}, checks)
+    assert report.count() == 39
+    errors = report.where(F.col("status") == "error").count()
+    if errors:
+        with pytest.raises(runs.QualityFailed):
+            runs.test_published_tables(store, checks)
+    else:
+        assert runs.test_published_tables(store, checks).count() == 39
+    # The stored-table report equals the one computed from the sources.
+    from_sources = jobs.quality_report(spark, sf001)
+    assert report.exceptAll(from_sources).count() == 0
+
+
+def test_error_tests_fail_the_run(spark):
+    report = spark.createDataFrame(
+        [("t", "unique", "month_date", "error", 2, "error"), ("t", "accepted_values", "x", "warn", 1, "warn")],
+        "table_name string, test string, column_name string, severity string, failures bigint, status string",
+    )
+    with pytest.raises(runs.QualityFailed):
+        runs.enforce_quality(report)
+    assert runs.enforce_quality(report.where("severity = 'warn'")).count() == 1
+
+
+def test_trade_stream_counts_outcomes(spark, sf001):
+    from palmwise.sources.scans import read_source
+    from palmwise.streaming import upserts as streaming
+
+    store = TableStore(spark, jobs.new_run_dir(spark, "trade_outcomes"))
+    source = streaming.file_stream(spark, sf001, jobs.SOURCES_FOR_STREAMS["trade_responses"], file_glob="trade_responses.parquet")
+    streaming.trade_flow_stream(store, source, f"{store.root}/_ckpt")
+    got = {r["outcome"]: r["responses"] for r in streaming.trade_outcome_counts(store).collect()}
+    raw = read_source(spark, sf001, "trade_responses").groupBy("status").count().collect()
+    expected = {}
+    for r in raw:
+        key = "ok" if r["status"] == 200 else "rate_limited" if r["status"] == 429 else "failed"
+        expected[key] = expected.get(key, 0) + r["count"]
+    assert got == expected
