@@ -419,6 +419,28 @@ def raw_batches(spark: SparkSession, base_dir: str) -> dict:
     }
 
 
+def load_trade_flows(spark: SparkSession, base_dir: str, store: TableStore) -> DataFrame:
+    """Write the trade-flow table and the count of responses per outcome
+    (failed and rate-limited ones are skipped, and counted); returns the counts."""
+    responses = _src(spark, base_dir, "trade_responses")
+    store.replace("trade_flows", normalize.trade_flows(responses))
+    store.replace("trade_response_outcomes", normalize.trade_response_status(responses))
+    return store.read("trade_response_outcomes")
+
+
+def load_quote_table(spark: SparkSession, base_dir: str, store: TableStore) -> DataFrame:
+    """Apply all quote fetches to the keyed quote table (partitioned by quote year);
+    reapplying the same fetches leaves it unchanged."""
+    store.merge_partitions(
+        "quotes",
+        normalize.latest_quotes(_src(spark, base_dir, "quotes_daily")),
+        "quote_year",
+        streaming.quote_year,
+        reduce=normalize.latest_quotes,
+    )
+    return streaming.stored_quotes(store)
+
+
 def _quarantine(spark: SparkSession, base_dir: str):
     return lambda: normalize.price_sheet_rejections(_src(spark, base_dir, "sheet_cells"))
 

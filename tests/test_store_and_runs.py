@@ -155,3 +155,16 @@ def test_trade_stream_counts_outcomes(spark, sf001):
         key = "ok" if r["status"] == 200 else "rate_limited" if r["status"] == 429 else "failed"
         expected[key] = expected.get(key, 0) + r["count"]
     assert got == expected
+
+
+def test_trade_and_quote_tables_are_written_idempotently(spark, sf001, scratch):
+    store = TableStore(spark, scratch)
+    counts = {r["outcome"]: r["responses"] for r in jobs.load_trade_flows(spark, sf001, store).collect()}
+    assert sum(counts.values()) == jobs._src(spark, sf001, "trade_responses").count()
+    flows = store.read("trade_flows")
+    assert flows.exceptAll(jobs.ingest_trade_flows(spark, sf001)).count() == 0
+    first = jobs.load_quote_table(spark, sf001, store)
+    expected = jobs.replay_quote_fetches(spark, sf001)
+    assert first.exceptAll(expected).count() == 0 and expected.exceptAll(first).count() == 0
+    again = jobs.load_quote_table(spark, sf001, store)
+    assert again.count() == expected.count()
