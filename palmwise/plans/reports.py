@@ -8,7 +8,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from palmwise.functions.scalar import invert_rate, marketing_year_start
+from palmwise.functions.scalar import invert_rate, marketing_year_start, nan_to_null
 from palmwise.functions.signals import currency_gap, dual_support_flag, price_cycle
 from palmwise.operators import profile
 from palmwise.operators.relational import (
@@ -199,7 +199,7 @@ CELL_KEYS = ["Commodity_Code", "Country_Code", "Market_Year", "Attribute_ID"]
 
 def supply_revision_summary(psd: DataFrame) -> DataFrame:
     """Per supply cell: lines, releases, first and last file value and value range."""
-    v = psd.where(F.col("Value").isNotNull())
+    v = psd.withColumn("Value", nan_to_null("Value")).where(F.col("Value").isNotNull())
     agg = v.groupBy(*CELL_KEYS).agg(
         F.count(F.lit(1)).alias("lines"),
         # A release is a (year, month) pair, packed into one integer for a cheap distinct count.

@@ -213,7 +213,7 @@ def supply_balance(
         codes["Commodity_Code"] = commodity
     if country is not None:
         codes["Country_Code"] = country
-    kept = drop_missing(filter_codes(psd, codes), ["Value"])
+    kept = drop_missing(filter_codes(psd, codes).withColumn("Value", nan_to_null("Value")), ["Value"])
     if first_year is not None:
         kept = filter_period(kept, "Market_Year", first_year)
     aggs = [
@@ -263,9 +263,9 @@ def trade_records(responses: DataFrame) -> DataFrame:
         F.col("r.partnerDesc").alias("partner_desc"),
         F.col("r.cmdCode").alias("cmd_code"),
         F.col("r.flowCode").alias("flow_code"),
-        F.col("r.qty").alias("qty"),
-        F.col("r.altQty").alias("alt_qty"),
-        F.col("r.fobvalue").alias("fobvalue"),
+        nan_to_null("r.qty").alias("qty"),
+        nan_to_null("r.altQty").alias("alt_qty"),
+        nan_to_null("r.fobvalue").alias("fobvalue"),
         F.col("r.isReported").alias("is_reported"),
         F.col("r.isAggregate").alias("is_aggregate"),
         F.col("r.classificationCode").alias("classification_code"),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from palmwise.functions.scalar import month_start
+from palmwise.functions.scalar import month_start, nan_to_null
 from palmwise.operators.timeseries import month_calendar
 from palmwise.params import DEFAULT, Params
 from palmwise.plans.clean import PRICE_COLUMNS
@@ -149,7 +149,7 @@ def psd_cells(psd: DataFrame) -> DataFrame:
         F.col("Country_Code").alias("country_code"),
         F.col("Market_Year").alias("market_year"),
         F.col("Attribute_ID").alias("attribute_id"),
-        F.col("Value").alias("value"),
+        nan_to_null("Value").alias("value"),
         "row_no",
     )
 

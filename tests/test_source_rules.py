@@ -78,3 +78,9 @@ def test_trade_flows_keep_the_total_record(spark):
     assert flows[2021]["export_value_usd"] == 6.0 and flows[2021]["is_reliable"] is False
     records = normalize.trade_records(spark.createDataFrame(rows, TRADE_RESPONSES)).count()
     assert records == 8
+
+
+def test_nan_is_missing_in_supply_values(spark):
+    rows = [psd(1, 2015, 28, 100.0), psd(2, 2015, 28, float("nan")), psd(3, 2015, 140, float("nan"))]
+    out = normalize.supply_table(spark.createDataFrame(rows, PSD_ROWS)).collect()
+    assert out[0]["production_1000mt"] == 100.0 and out[0]["industrial_consumption_1000mt"] is None
