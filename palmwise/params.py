@@ -88,7 +88,7 @@ class Params:
     trade_cmd_code: str = "151110"
     spot_check_date: dt.date = dt.date(2026, 5, 1)
     spot_check_tolerance: float = 1.0
-    # Reference values of the master table for the spot-check month.
+    # Expected values of the master table in the spot-check month.
     spot_checks: tuple[tuple[str, float], ...] = (
         ("cpo_price", 1139.94),
         ("pogo_spread", 467.97),

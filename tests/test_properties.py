@@ -36,7 +36,7 @@ def test_spine_join_keeps_row_count(spark, sf001):
     assert tables["all_spreads"].count() == tables["commodity_prices"].count()
 
 
-def test_market_table_matches_master_table_for_the_reference_market(spark, sf001):
+def test_market_table_matches_master_table_for_the_single_market_case(spark, sf001):
     by_market = jobs.all_spreads_by_market(spark, sf001).where(F.col("market") == "palm_oil_idr")
     master = jobs.transform_all_spreads(spark, sf001)
     left = by_market.select(
