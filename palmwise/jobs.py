@@ -346,6 +346,11 @@ def supply_revision_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.supply_revision_summary(_src(spark, base_dir, "psd_rows"))
 
 
+def supply_revision_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each supply cell's figure moved from one release to the next."""
+    return reports.supply_revision_drift(_src(spark, base_dir, "psd_rows"))
+
+
 def approx_distinct_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.approx_distinct_cells(_src(spark, base_dir, "psd_rows"))
 

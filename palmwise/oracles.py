@@ -65,6 +65,7 @@ QUERY_BLOCKS: dict[str, str] = {
     "mask_unreliable_flows": "mask_unreliable_flows",
     "trade_flow_shares": "trade_flow_shares",
     "supply_balance_changes": "supply_balance_changes",
+    "supply_revision_drift": "supply_revision_drift",
 }
 
 

@@ -223,6 +223,30 @@ def supply_revision_summary(psd: DataFrame) -> DataFrame:
     )
 
 
+def supply_revision_drift(psd: DataFrame) -> DataFrame:
+    """Per supply cell and release month, the figure and its change since the cell's previous release.
+
+    A release's figure is its last non-NULL line in file order. Releases are
+    ordered by (Calendar_Year, Month); the window holds one cell's releases,
+    a few dozen rows at most.
+    """
+    v = psd.withColumn("Value", nan_to_null("Value")).where(F.col("Value").isNotNull())
+    per_release = v.groupBy(*CELL_KEYS, "Calendar_Year", "Month").agg(F.max_by("Value", "row_no").alias("value"))
+    release = F.when(F.col("Month").between(1, 12), F.make_date(F.col("Calendar_Year"), F.col("Month"), F.lit(1)))
+    w = Window.partitionBy(*CELL_KEYS).orderBy("release")
+    drift = per_release.withColumn("release", release).withColumn("previous_value", F.lag("value").over(w))
+    return drift.select(
+        F.col("Commodity_Code").alias("commodity_code"),
+        F.col("Country_Code").alias("country_code"),
+        F.col("Market_Year").alias("market_year"),
+        F.col("Attribute_ID").alias("attribute_id"),
+        "release",
+        "value",
+        "previous_value",
+        (F.col("value") - F.col("previous_value")).alias("change"),
+    )
+
+
 def approx_distinct_cells(psd: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per country: exact line count and an estimate of distinct supply cells (HyperLogLog)."""
     cell = F.xxhash64("Commodity_Code", "Market_Year", "Attribute_ID")
