@@ -407,6 +407,11 @@ def all_spreads_by_market(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def market_signal_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months per spread zone and price-cycle label for every market, whole spine and latest three years."""
+    return markets.market_signal_summary(all_spreads_by_market(spark, base_dir))
+
+
 # ---------------------------------------------------------------- stored runs
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from palmwise.functions.scalar import invert_rate
@@ -131,3 +131,38 @@ def all_spreads_by_market(
     )
     return labelled.select(*MARKET_COLUMNS)
 
+
+
+SIGNAL_COLUMNS = ["pogo_zone", "price_cycle_position"]
+
+
+def market_signal_summary(by_market: DataFrame, trailing_months: int = DEFAULT.zscore_window) -> DataFrame:
+    """Per market, months in each spread zone and price-cycle label, over the whole spine and
+    over the market's latest ``trailing_months`` calendar months, with the share of each.
+
+    A NULL label (no spread, or a z-score still warming up) is kept as its own row, so each
+    column's months add up to the market's spine. A market's rows are its monthly spine, which
+    the calendar bounds, so the latest month per market comes from a window keyed by market;
+    the counts are a map-side combined aggregate.
+    """
+    latest = F.max("month_date").over(Window.partitionBy("market"))
+    tagged = by_market.select(
+        "market",
+        (F.col("month_date") > F.add_months(latest, -trailing_months)).alias("_recent"),
+        *[F.col(c).cast("string").alias(c) for c in SIGNAL_COLUMNS],
+    )
+    long = tagged.unpivot(["market", "_recent"], SIGNAL_COLUMNS, "column_name", "label")
+    counts = long.groupBy("market", "column_name", "label").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.count_if(F.col("_recent")).alias("trailing_months"),
+    )
+    per_column = Window.partitionBy("market", "column_name")
+    return counts.select(
+        "market",
+        "column_name",
+        "label",
+        F.col("months").cast("bigint").alias("months"),
+        (F.lit(100.0) * F.col("months") / F.sum("months").over(per_column)).alias("share_pct"),
+        F.col("trailing_months").cast("bigint").alias("trailing_months"),
+        (F.lit(100.0) * F.col("trailing_months") / F.sum("trailing_months").over(per_column)).alias("trailing_share_pct"),
+    )

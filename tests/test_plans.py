@@ -46,6 +46,7 @@ def window_partitions(text: str) -> list[str]:
         "describe_quotes_by_ticker",
         "supply_revision_summary",
         "search_partner_codes",
+        "market_signal_summary",
     ],
 )
 def test_no_python_evaluation(spark, sf001, name):
@@ -55,7 +56,14 @@ def test_no_python_evaluation(spark, sf001, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["price_cycle_by_ticker", "rebase_quote_indices", "latest_months_per_ticker", "all_spreads_by_market", "describe_quotes_by_ticker"],
+    [
+        "price_cycle_by_ticker",
+        "rebase_quote_indices",
+        "latest_months_per_ticker",
+        "all_spreads_by_market",
+        "market_signal_summary",
+        "describe_quotes_by_ticker",
+    ],
 )
 def test_keyed_windows_are_partitioned(spark, sf001, name):
     parts = window_partitions(plan_text(getattr(jobs, name)(spark, sf001)))

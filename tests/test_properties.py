@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from palmwise import jobs
@@ -83,3 +84,35 @@ def test_milestones_and_recovery(spark, sf001):
 def test_market_resolution_fills_missing_countries(spark, sf001):
     table = markets.market_table(spark, jobs.supply_balance_wide(spark, sf001)).collect()
     assert all(r["supply_country"] for r in table)
+
+
+def _signal_counts_by_hand(pdf, trailing):
+    """Label counts per market and column, written out with pandas."""
+    out = {}
+    for market, g in pdf.groupby("market"):
+        cut = (pd.Timestamp(g["month_date"].max()) - pd.DateOffset(months=trailing)).date()
+        recent = g["month_date"] > cut
+        for col in markets.SIGNAL_COLUMNS:
+            labels = g[col].fillna("<none>")
+            for label in labels.unique():
+                hit = labels == label
+                out[(market, col, None if label == "<none>" else label)] = (
+                    int(hit.sum()),
+                    100.0 * hit.sum() / len(g),
+                    int((hit & recent).sum()),
+                    100.0 * (hit & recent).sum() / recent.sum(),
+                )
+    return out
+
+
+def test_market_signal_summary_matches_counts_by_hand(spark, data_root):
+    for base in (f"{data_root}/sf0.01", f"{data_root}/odd"):
+        by_market = jobs.all_spreads_by_market(spark, base)
+        pdf = by_market.select("market", "month_date", *markets.SIGNAL_COLUMNS).toPandas()
+        got = markets.market_signal_summary(by_market, trailing_months=36).collect()
+        want = _signal_counts_by_hand(pdf, 36)
+        assert len(got) == len(want)
+        for r in got:
+            months, share, recent, recent_share = want[(r["market"], r["column_name"], r["label"])]
+            assert (r["months"], r["trailing_months"]) == (months, recent)
+            assert abs(r["share_pct"] - share) < 1e-9 and abs(r["trailing_share_pct"] - recent_share) < 1e-9
