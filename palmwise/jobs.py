@@ -386,6 +386,11 @@ def trade_flow_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.trade_flow_shares(ingest_trade_flows(spark, base_dir))
 
 
+def trade_partner_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Year-over-year change of each partner's export volume and share, to see destinations gained or lost."""
+    return reports.trade_partner_changes(trade_flow_shares(spark, base_dir))
+
+
 def supply_balance_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Year-over-year change of the supply balance per commodity and country."""
     return reports.supply_balance_changes(supply_balance_wide(spark, base_dir))

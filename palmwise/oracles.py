@@ -64,6 +64,7 @@ QUERY_BLOCKS: dict[str, str] = {
     "price_revision_summary": "price_revision_summary",
     "mask_unreliable_flows": "mask_unreliable_flows",
     "trade_flow_shares": "trade_flow_shares",
+    "trade_partner_changes": "trade_partner_changes",
     "supply_balance_changes": "supply_balance_changes",
     "supply_revision_drift": "supply_revision_drift",
 }

@@ -347,6 +347,34 @@ def trade_flow_shares(flows: DataFrame, world_code: int = 0) -> DataFrame:
     )
 
 
+def trade_partner_changes(shares: DataFrame) -> DataFrame:
+    """Year-over-year change of each named partner's export volume and share per reporter.
+
+    Takes the partner shares (one row per reporter, year and partner). The
+    previous year is matched by value (year - 1), so a destination new that
+    year, or one after a gap year, gets NULL changes rather than a comparison
+    with an older year. The join keys are unique, so no key can grow hot.
+    """
+    keys = ["reporter_code", "partner_code"]
+    prev = shares.select(
+        *keys,
+        (F.col("year") + 1).alias("year"),
+        F.col("export_qty_tonnes").alias("prev_export_qty_tonnes"),
+        F.col("share_pct").alias("prev_share_pct"),
+    )
+    return shares.join(prev, [*keys, "year"], "left").select(
+        "reporter_code",
+        "year",
+        "partner_code",
+        "export_qty_tonnes",
+        "prev_export_qty_tonnes",
+        (F.col("export_qty_tonnes") - F.col("prev_export_qty_tonnes")).alias("export_change_tonnes"),
+        "share_pct",
+        "prev_share_pct",
+        (F.col("share_pct") - F.col("prev_share_pct")).alias("share_change_pct"),
+    )
+
+
 SUPPLY_CHANGE_COLUMNS = {
     "production_1000mt": "production_change",
     "industrial_consumption_1000mt": "industrial_consumption_change",
