@@ -402,13 +402,20 @@ def mask_unreliable_flows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def all_spreads_by_market(spark: SparkSession, base_dir: str) -> DataFrame:
     """The master spreads table for several markets at once."""
-    supply_wide = supply_balance_wide(spark, base_dir)
+    # Prices, quotes and supply each feed two branches of the plan: reduce each source once.
+    reduced = materialize_all(
+        {
+            "prices": ingest_price_sheets(spark, base_dir),
+            "quotes": replay_quote_fetches(spark, base_dir),
+            "supply": supply_balance_wide(spark, base_dir),
+        }
+    )
     return markets.all_spreads_by_market(
-        ingest_price_sheets(spark, base_dir),
-        replay_quote_fetches(spark, base_dir),
-        supply_wide,
+        reduced["prices"],
+        reduced["quotes"],
+        reduced["supply"],
         ingest_price_index(spark, base_dir),
-        markets.market_table(spark, supply_wide),
+        markets.market_table(spark, reduced["supply"]),
     )
 
 
