@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from palmwise.functions import scalar, signals
 from palmwise.operators import relational, timeseries
 from palmwise.params import MANDATES
-from palmwise.plans import clean
+from palmwise.plans import clean, reports
 
 D = dt.date
 
@@ -172,3 +172,31 @@ def test_keep_max_per_key_never_sums(spark):
     df = spark.createDataFrame([("A", 8500.0, 1.0), ("A", 1722560000.0, 2.0), ("A", 1722568000.0, 3.0), ("A", None, 9.0)], "k string, q double, v double")
     out = relational.keep_max_per_key(df, ["k"], ["q", "v"]).collect()
     assert out == [("A", 1722568000.0, 3.0)] or out[0]["q"] == 1722568000.0
+
+
+def test_partner_changes_match_the_previous_year_by_value(spark):
+    flows = spark.createDataFrame(
+        [
+            (360, 2015, 0, 300.0),
+            (360, 2015, 356, 100.0),
+            (360, 2015, 699, 300.0),
+            (360, 2016, 356, 150.0),
+            (360, 2016, 699, 150.0),
+            (360, 2016, 50, 100.0),
+            (360, 2018, 356, 80.0),
+            (458, 2016, 356, 40.0),
+        ],
+        "reporter_code int, year int, partner_code int, export_qty_tonnes double",
+    )
+    out = reports.trade_partner_changes(reports.trade_flow_shares(flows))
+    got = {(r["reporter_code"], r["year"], r["partner_code"]): r for r in out.collect()}
+    assert len(got) == 7 and (360, 2015, 0) not in got
+    india = got[(360, 2016, 356)]
+    assert india["prev_export_qty_tonnes"] == 100.0 and india["export_change_tonnes"] == 50.0
+    assert india["prev_share_pct"] == pytest.approx(25.0) and india["share_change_pct"] == pytest.approx(37.5 - 25.0)
+    new_partner = got[(360, 2016, 50)]
+    assert new_partner["prev_export_qty_tonnes"] is None and new_partner["share_change_pct"] is None
+    after_gap = got[(360, 2018, 356)]
+    assert after_gap["share_pct"] == pytest.approx(100.0) and after_gap["export_change_tonnes"] is None
+    other_reporter = got[(458, 2016, 356)]
+    assert other_reporter["prev_share_pct"] is None and other_reporter["share_pct"] == pytest.approx(100.0)
