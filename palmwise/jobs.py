@@ -391,6 +391,11 @@ def trade_partner_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.trade_partner_changes(trade_flow_shares(spark, base_dir))
 
 
+def stocks_to_use_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ending stocks over industrial use plus exports, a tightness measure of each supply balance."""
+    return reports.stocks_to_use_ratio(supply_balance_wide(spark, base_dir))
+
+
 def supply_balance_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Year-over-year change of the supply balance per commodity and country."""
     return reports.supply_balance_changes(supply_balance_wide(spark, base_dir))

@@ -66,6 +66,7 @@ QUERY_BLOCKS: dict[str, str] = {
     "trade_flow_shares": "trade_flow_shares",
     "trade_partner_changes": "trade_partner_changes",
     "supply_balance_changes": "supply_balance_changes",
+    "stocks_to_use_ratio": "stocks_to_use_ratio",
     "supply_revision_drift": "supply_revision_drift",
 }
 

@@ -347,6 +347,24 @@ def trade_flow_shares(flows: DataFrame, world_code: int = 0) -> DataFrame:
     )
 
 
+def stocks_to_use_ratio(wide: DataFrame) -> DataFrame:
+    """Ending stocks as a percentage of use per commodity, country and marketing year.
+
+    Use is industrial use plus exports, the two offtake attributes the wide
+    balance carries; a year missing either, or with no use at all, gets a
+    NULL ratio. A row-wise projection: no shuffle.
+    """
+    use = F.col("industrial_consumption_1000mt") + F.col("exports_1000mt")
+    return wide.select(
+        "commodity_code",
+        "country_code",
+        "market_year",
+        "ending_stocks_1000mt",
+        use.alias("use_1000mt"),
+        F.try_divide(F.col("ending_stocks_1000mt") * F.lit(100.0), use).alias("stocks_to_use_pct"),
+    )
+
+
 def trade_partner_changes(shares: DataFrame) -> DataFrame:
     """Year-over-year change of each named partner's export volume and share per reporter.
 

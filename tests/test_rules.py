@@ -200,3 +200,15 @@ def test_partner_changes_match_the_previous_year_by_value(spark):
     assert after_gap["share_pct"] == pytest.approx(100.0) and after_gap["export_change_tonnes"] is None
     other_reporter = got[(458, 2016, 356)]
     assert other_reporter["prev_share_pct"] is None and other_reporter["share_pct"] == pytest.approx(100.0)
+
+
+def test_stocks_to_use_is_null_without_use(spark):
+    wide = spark.createDataFrame(
+        [(1, "ID", 2020, 30.0, 100.0, 50.0), (1, "ID", 2021, 30.0, 0.0, 0.0), (1, "ID", 2022, 30.0, None, 50.0)],
+        "commodity_code int, country_code string, market_year int, ending_stocks_1000mt double, "
+        "industrial_consumption_1000mt double, exports_1000mt double",
+    )
+    got = {r["market_year"]: r for r in reports.stocks_to_use_ratio(wide).collect()}
+    assert got[2020]["use_1000mt"] == 150.0 and got[2020]["stocks_to_use_pct"] == pytest.approx(20.0)
+    assert got[2021]["stocks_to_use_pct"] is None
+    assert got[2022]["use_1000mt"] is None and got[2022]["stocks_to_use_pct"] is None
