@@ -47,6 +47,8 @@ def window_partitions(text: str) -> list[str]:
         "supply_revision_summary",
         "search_partner_codes",
         "market_signal_summary",
+        "trade_partner_changes",
+        "stocks_to_use_ratio",
     ],
 )
 def test_no_python_evaluation(spark, sf001, name):
