@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palmwise.llm.components import connected_components
+from palmwise.llm.tables import slices, store
 from palmwise.session import materialize
 
 TRIPLES = 32
@@ -57,7 +58,7 @@ def sketch_documents(docs: DataFrame, size: int = 5) -> DataFrame:
     """Per document: number of shingles, a hash of the whole set, its triples and the lowest bits of its minimum hashes."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             counts, ids, keys, bits = [], [], [], []
             for text in batch.column(1):
                 values = shingles(text.as_py(), size)
@@ -144,7 +145,7 @@ def join_regions(members: DataFrame, percent: int) -> DataFrame:
         return [(ids[i], ids[r]) for i, r in enumerate(region.root) if i != r]
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        rows = (row for batch in slices(batches) for row in zip(*(c.to_pylist() for c in batch.columns)))
         for _, own in groupby(rows, key=lambda r: r[0]):
             links = link(list(own))
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
@@ -160,12 +161,12 @@ def similar_documents(docs: DataFrame, percent: int = 80, size: int = 5, region_
     linked with nothing. Equal sets count as one. Of a region with more than ``region_rows``
     different sets, parts of that size are joined pair by pair.
     """
-    sketches = materialize(sketch_documents(docs, size))
+    sketches = store(sketch_documents(docs, size), "sketches")
     sets = sketches.where("n_shingles > 0").groupBy("set_id").agg(F.first("triples").alias("triples"), F.first("bits").alias("bits"), F.min("doc_id").alias("doc_id"))
     regions = materialize(candidate_regions(sets))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             values = [shingles(t.as_py(), size).tobytes() for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array([xxhash.xxh3_64_intdigest(v) - 2**63 for v in values], pa.int64()), pa.array(values, pa.binary())], ["set_id", "shingles"])
 
