@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from palmwise.session import materialize
+from palmwise.llm.tables import slices, store
 
 GRAM = 64
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -64,6 +64,22 @@ def cut_segments(data: bytes, length: int) -> Iterator[tuple[int, int, int, int,
             yield start, stop - start, int(anchors[start]) - 2**63, places, xxhash.xxh3_64_intdigest(data[start : stop + length - 1]) - 2**63
 
 
+def sort_suffixes(data: bytes, positions: np.ndarray, depth: int) -> np.ndarray:
+    """``positions`` in the order of the ``depth`` bytes from each: by the first eight, then equal ones by the rest."""
+    padded = np.frombuffer(data + bytes(8), np.uint8)
+    key = np.zeros(len(positions), np.uint64)
+    for k in range(8):
+        key = key << np.uint64(8) | padded[positions + k]
+    order = np.argsort(key, kind="stable")
+    positions, key = positions[order], key[order]
+    cuts = np.flatnonzero(np.diff(key)) + 1
+    first, last = np.append(0, cuts), np.append(cuts, len(key))
+    for a, b in zip(*(x[last - first > 1].tolist() for x in (first, last))):
+        # The end of the data sorts before a zero byte, which the padding hides.
+        positions[a:b] = sorted(positions[a:b].tolist(), key=lambda i: data[i : i + depth])
+    return positions
+
+
 def suffix_array(data: bytes, depth: int) -> np.ndarray:
     """Positions of ``data`` in the order of their suffixes, by the first ``depth`` bytes at least."""
     text = np.frombuffer(data, np.uint8)
@@ -73,8 +89,7 @@ def suffix_array(data: bytes, depth: int) -> np.ndarray:
     following = np.searchsorted(change, np.arange(n))
     rises = np.append(text[1:] > text[:-1], False)
     smaller = np.append(rises[change], False)[following]
-    direct = sorted(np.flatnonzero(smaller).tolist(), key=lambda i: data[i : i + depth])
-    by_first = np.array(direct, np.int64)
+    by_first = sort_suffixes(data, np.flatnonzero(smaller), depth)
     bounds = np.searchsorted(text[by_first], np.arange(257))
 
     buckets: list[list[np.ndarray]] = [[] for _ in range(256)]  # of suffixes larger than their successors
@@ -140,54 +155,68 @@ def _document_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    """(doc_key, first, n): runs of ``n`` positions whose ``length`` bytes also start elsewhere in the texts."""
+def repeated_spans(keyed: DataFrame, length: int, crowd: int) -> DataFrame:
+    """(doc_key, first, n): runs of ``n`` positions whose ``length`` bytes also start elsewhere in the texts.
+
+    ``keyed`` has doc_key and text. All its columns go into the join that fetches texts, so a later
+    join of the same rows on doc_key can read the same shuffle.
+    """
+    text_at = keyed.columns.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [(key, *s) for key, text in zip(batch.column(0).to_pylist(), batch.column(1)) for s in cut_segments((text.as_py() or "").encode(), length)]
             columns = zip(*found) if found else [()] * 6
             types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_key", "start", "starts", "anchor", "places", "digest"])
 
-    keyed = docs.select(_document_key().alias("doc_key"), "text")
-    segments = materialize(keyed.mapInArrow(cut, "doc_key long, start int, starts int, anchor long, places int, digest long"))
+    segments = store(keyed.select("doc_key", "text").mapInArrow(cut, "doc_key long, start int, starts int, anchor long, places int, digest long"), "segments")
     shared = segments.groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1").select("anchor")
-    segments = materialize(segments.join(shared, "anchor"))
+    segments = store(segments.join(shared, "anchor"), "shared-segments")
     classes = segments.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.first("places").alias("places"), F.min(F.struct("doc_key", "start", "starts")).alias("at"))
-    mixed = classes.groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1").select("anchor")
+    mixed = classes.groupBy("anchor").agg(F.sum("places").alias("places"), F.count("*").alias("kinds")).where("places > 1")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        """Whole segments by anchor; of a crowded anchor the hash of every string, which spreads them over tasks."""
+        for batch in slices(batches):
             rows = []
-            for text, parts in zip(batch.column(0), batch.column(1).to_pylist()):
+            for text, parts in zip(batch.column(text_at), batch.column(batch.num_columns - 1).to_pylist()):
                 data = text.as_py().encode()
-                rows += [(p["anchor"], p["digest"], data[p["start"] : p["start"] + p["starts"] + length - 1]) for p in parts]
-            columns = zip(*rows) if rows else [()] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int64(), pa.binary()])], ["anchor", "digest", "bytes"])
+                for p in parts:
+                    segment, own = data[p["start"] : p["start"] + p["starts"] + length - 1], (p["anchor"], p["digest"])
+                    if p["crowded"]:
+                        rows += [(xxhash.xxh3_64_intdigest(segment[i : i + length]) - 2**63, *own, i, None) for i in range(p["starts"])]
+                    else:
+                        rows.append((p["anchor"], *own, 0, segment))
+            columns = zip(*rows) if rows else [()] * 5
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["meeting", "anchor", "digest", "first", "bytes"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def solve(rows: list[tuple]) -> pa.RecordBatch:
-            found = []
-            for (anchor, digest, _), positions in zip(rows, repeated_starts([r[2] for r in rows], length) if rows else ()):
+        def solve(rows: list[tuple], strings: list[tuple]) -> pa.RecordBatch:
+            found = [(anchor, digest, first, 1) for _, anchor, digest, first, _ in strings]
+            for (_, anchor, digest, _, _), positions in zip(rows, repeated_starts([r[4] for r in rows], length) if rows else ()):
                 found += [(anchor, digest, int(first), int(n)) for first, n in zip(*runs(positions))]
             columns = zip(*found) if found else [()] * 4
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int64(), pa.int32(), pa.int32()])], ["anchor", "digest", "first", "n"])
 
-        rows, size = [], 0
-        each = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        rows, strings, size = [], [], 0
+        each = (row for batch in slices(batches) for row in zip(*(c.to_pylist() for c in batch.columns)))
         for _, own in groupby(each, key=lambda r: r[0]):
             own = list(own)
-            rows += own
-            size += sum(len(r[2]) for r in own)
+            rows += [r for r in own if r[4] is not None]
+            same = [r for r in own if r[4] is None]
+            strings += same if len(same) > 1 else []
+            size += sum(len(r[4] or b"") for r in own) + 100 * len(same)
             if size > SORTED_BYTES:
-                yield solve(rows)
-                rows, size = [], 0
-        yield solve(rows)
-
-    wanted = classes.join(mixed, "anchor").select("at.*", "anchor", "digest").groupBy("doc_key").agg(F.collect_list(F.struct("start", "starts", "anchor", "digest")).alias("parts"))
-    texts = keyed.join(wanted, "doc_key").dropDuplicates(["doc_key"]).select("text", "parts").mapInArrow(fetch, "anchor long, digest long, bytes binary")
-    partly = texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "anchor long, digest long, first int, n int")
+                yield solve(rows, strings)
+                rows, strings, size = [], [], 0
+        yield solve(rows, strings)
+
+    parts = classes.drop("places").join(mixed, "anchor").select("at.*", "anchor", "digest", (F.col("kinds") > crowd).alias("crowded"))
+    wanted = parts.groupBy("doc_key").agg(F.collect_list(F.struct("start", "starts", "anchor", "digest", "crowded")).alias("parts"))
+    texts = keyed.join(wanted, "doc_key").select(*(keyed[c] for c in keyed.columns), "parts").mapInArrow(fetch, "meeting long, anchor long, digest long, first int, bytes binary")
+    partly = texts.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(compare, "anchor long, digest long, first int, n int")
     wholly = classes.where("copies > 1").select("anchor", "digest", F.lit(0).alias("first"), F.col("at.starts").alias("n"))
     return segments.join(wholly.union(partly), ["anchor", "digest"]).select("doc_key", (F.col("start") + F.col("first")).alias("first"), "n")
 
@@ -204,25 +233,27 @@ def cut_repeats(data: bytes, spans: list[tuple[int, int]], length: int) -> tuple
     return b"".join([*kept, data[at:]]), n_runs
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, as_text: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, as_text: bool = False, crowd: int = 20_000) -> DataFrame:
     """``docs`` with the bytes covered by a string of ``length`` bytes that also starts anywhere else in the texts removed.
 
     Adds kept (binary: the remaining UTF-8 bytes), n_bytes, n_removed and n_spans (maximal removed
     runs); columns of those names in the input are replaced. Matches lie within one document, may
     overlap, and are judged on the input, so all copies go. A null text is empty. With ``as_text``
-    kept is a string, without the characters that were cut apart.
+    kept is a string, without the characters that were cut apart. An anchor with more than ``crowd``
+    different segments is too much for one suffix array; its strings are compared by their hashes.
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
-    spans = repeated_spans(docs, length).groupBy("doc_key").agg(F.collect_set(F.struct("first", "n")).alias("_spans"))
-    rows = docs.withColumn("doc_key", _document_key()).join(spans, "doc_key", "left").drop("doc_key")
+    keyed = docs.withColumn("doc_key", _document_key())
+    spans = repeated_spans(keyed, length, crowd).groupBy("doc_key").agg(F.collect_set(F.struct("first", "n")).alias("_spans"))
+    rows = keyed.join(spans, "doc_key", "left").drop("doc_key")
     schema = docs.select("*", F.lit(b"").alias("kept"), *(F.lit(0).cast("long").alias(c) for c in ("n_bytes", "n_removed", "n_spans"))).schema
     schema["kept"].dataType = T.StringType() if as_text else T.BinaryType()
     text_at = docs.columns.index("text")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = []
             for text, spans in zip(batch.column(text_at), batch.column(batch.num_columns - 1).to_pylist()):
                 data = (text.as_py() or "").encode()
