@@ -25,7 +25,7 @@ SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id lon
 class WordTokens(dict):
     """Token ids of white-space-delimited strings, encoded once per process.
 
-    Valid for tokenizers that drop white space and never join text across it.
+    Valid for tokenizers that drop white space, never join text across it, and part letters from punctuation.
     """
 
     open_files: dict[str, WordTokens] = {}
@@ -37,7 +37,12 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = self[word] = tuple(self.tokenizer.encode(word, add_special_tokens=False).ids) if word else ()
+        stem = word.rstrip(".,")
+        if stem != word and stem.isalpha():
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
+            ids = tuple(self.tokenizer.encode(word, add_special_tokens=False).ids) if word else ()
+        self[word] = ids
         return ids
 
     @classmethod
