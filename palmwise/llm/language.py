@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 4096
+BUCKETS = 2048
 UNKNOWN = "und"
 
 #: Members of language families by ISO 639-1 code; any other language is a family of its own.
@@ -47,7 +47,7 @@ def letter_ngrams(text: str) -> np.ndarray:
     counts = np.bincount(b, minlength=BUCKETS).astype(np.float64)
     pairs = b[:-1] << np.uint32(8) | b[1:]
     for grams in (pairs + np.uint32(1 << 24), pairs[:-1] << np.uint32(8) | b[2:]):
-        counts += np.bincount((grams * np.uint32(2654435761)) >> np.uint32(20), minlength=BUCKETS)
+        counts += np.bincount((grams * np.uint32(2654435761)) >> np.uint32(21), minlength=BUCKETS)
     counts[32] = 0  # single spaces
     counts = np.sqrt(counts)
     return (counts / max(np.linalg.norm(counts), 1e-9)).astype(np.float32)
@@ -110,7 +110,7 @@ class LanguageModel:
         return lang, sure * certain
 
 
-def fit_languages(labelled: DataFrame, max_rows: int = 4000, seed: int = 5) -> LanguageModel:
+def fit_languages(labelled: DataFrame, max_rows: int = 2000, seed: int = 5) -> LanguageModel:
     """Train on a sample of about ``max_rows`` rows (text, lang), the same number for each language.
 
     The sample is drawn by a hash of the text from the whole table. Rows without lang or
