@@ -25,8 +25,9 @@ def keep_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Of each group of near copies keep the document with the smallest doc_id; rows that share a doc_id are one document."""
     groups = jaccard.similar_documents(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id"))
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").dropDuplicates(["doc_id"]).select(DOCUMENT_COLUMNS)
+    key = F.xxhash64("doc_id").alias("doc_key")
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key)
+    return docs.select("*", key).join(first, "doc_key", "left_semi").dropDuplicates(["doc_key"]).select(DOCUMENT_COLUMNS)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
