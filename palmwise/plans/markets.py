@@ -32,9 +32,9 @@ class Market:
 # Default markets: each oil with a producing or consuming country's currency.
 MARKETS: tuple[Market, ...] = (
     Market("palm_oil_idr", "cpo_price", "IDRUSD=X", 4243000, "ID"),
-    Market("palm_oil_myr", "cpo_price", "MYRUSD=X", 4243000),
-    Market("soybean_oil_cny", "soyoil_price", "CNYUSD=X", 4232000),
-    Market("rapeseed_oil_inr", "rapeseed_price", "INRUSD=X", 4239100),
+    Market("palm_oil_myr", "cpo_price", "MYRUSD=X", 4243000, "MY"),
+    Market("soybean_oil_cny", "soyoil_price", "CNYUSD=X", 4232000, "CN"),
+    Market("rapeseed_oil_inr", "rapeseed_price", "INRUSD=X", 4239100, "IN"),
 )
 
 MARKET_COLUMNS = [

@@ -150,7 +150,7 @@ def quote_coverage_by_ticker(latest: DataFrame, late_days: int = 30) -> DataFram
     A fetch is late when it comes more than ``late_days`` after midnight (UTC)
     of its quote date; epoch arithmetic keeps this independent of time zones.
     """
-    late = F.unix_seconds(F.col("fetched_at")) > (F.unix_date(F.col("quote_date")).cast("long") + late_days) * 86400
+    late = F.unix_micros(F.col("fetched_at")) > (F.unix_date(F.col("quote_date")).cast("long") + late_days) * 86_400_000_000
     return latest.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("days"),
         F.min("quote_date").alias("first_date"),

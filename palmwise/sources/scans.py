@@ -86,6 +86,8 @@ def csv_scan(spark: SparkSession, folder: str, schema: T.StructType, suffix: str
         for f in schema.fields:
             text = F.col(f.name)
             typed = text if isinstance(f.dataType, T.StringType) else text.try_cast(f.dataType)
+            if isinstance(f.dataType, T.FractionalType):  # a cast also takes Java's suffixes, as in 1d
+                typed = F.when(~F.trim(text).rlike("[0-9.][dDfF]$"), typed)
             bad = text.isNotNull() & typed.isNull()
             message = F.concat(F.lit(f"cannot read {f.name} as {f.dataType.simpleString()} in "), F.col("_file"))
             cols.append(F.when(bad, F.raise_error(message).cast(f.dataType)).otherwise(typed).alias(f.name))

@@ -249,7 +249,11 @@ class TableStore:
         if current is None:
             combined = new_rows if reduce is None else reduce(new_rows)
         else:
-            stored = current.where(F.col(partition).isin(touched)).drop(partition)
+            # isin never matches NULL, so the NULL partition is matched by itself.
+            in_touched = F.col(partition).isin([t for t in touched if t is not None])
+            if None in touched:
+                in_touched = in_touched | F.col(partition).isNull()
+            stored = current.where(in_touched).drop(partition)
             if reduce is not None:
                 combined = reduce(stored.unionByName(new_rows))
             else:

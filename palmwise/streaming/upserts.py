@@ -254,7 +254,10 @@ def price_sheet_stream(
         rejected = normalize.price_sheet_rejections(mine, params)
         store.merge_partitions(quarantine, rejected, "file_part", by_file, replace_touched=True)
         # The monthly table is small: rebuilt from all workbook rows, newest edition winning.
-        all_rows = store.read_partitioned(rows).drop("file_part")
+        all_rows = store.read_partitioned(rows)
+        if all_rows is None:  # only rejected workbooks so far
+            return
+        all_rows = all_rows.drop("file_part")
         store.replace(prices, normalize.combine_editions(all_rows, "month_date", ["file", "row_no"], PRICE_COLUMNS))
 
     return run_stream(source, apply, checkpoint, f"price_sheets_{store.database}")

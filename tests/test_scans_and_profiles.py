@@ -160,3 +160,10 @@ def test_search_partner_codes_matches_plain_json_parsing(spark, data_root, scale
                         expected.add((row["list_name"], int(code) if code is not None else None, desc))
     got = {tuple(r) for r in jobs.search_partner_codes(spark, base, "sor").collect()}
     assert got == expected
+
+
+def test_csv_scan_fails_on_a_number_with_a_type_suffix(spark, scratch):
+    with open(f"{scratch}/bad.csv", "w") as f:
+        f.write("name,amount\na,1.5\nb,1d\n")
+    with pytest.raises(Exception, match="cannot read amount"):
+        scans.csv_scan(spark, scratch, T.StructType([T.StructField("name", T.StringType()), T.StructField("amount", T.DoubleType())])).collect()
