@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from palmwise.session import materialize
 
 BLOCK_ROWS = 1000
+#: A cell of more blocks than this is searched by several tasks.
+SHARD_BLOCKS = 20
+#: Hits that a task holds before it passes them on.
+HELD_HITS = 1_000_000
 
 
 def is_searchable(vector: Column) -> Column:
@@ -70,19 +74,29 @@ def nearest_rows(ids: np.ndarray, x: np.ndarray, query: int, q: np.ndarray, k: i
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return np.array(column.to_pylist(), np.float64)
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, recall: float = 0.95, sample_rows: int = 20_000, sample_queries: int = 100, seed: int = 3) -> DataFrame:
+def best_hits(hits: list[tuple], k: int) -> tuple[np.ndarray, ...]:
+    """Of (query ids, vector ids, distances), the ``k`` nearest of each query, sorted by query."""
+    queries, ids, near = (np.concatenate(x) for x in zip(*hits))
+    order = np.lexsort((ids, near, queries))
+    queries = queries[order]
+    rank = np.arange(len(order)) - np.searchsorted(queries, queries)
+    best = order[rank < k]
+    return queries[rank < k], ids[best], near[best]
+
+
+def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, recall: float = 0.95, codebook_size: int = 16, sample_rows: int = 20_000, sample_queries: int = 100, seed: int = 3) -> DataFrame:
     """The ``k`` nearest other vectors of each query row of ``vectors`` (vec_id, embedding).
 
     Returns query_id, rank (from 1), vec_id and score, the Euclidean distance in double
-    precision; ties go to the smaller vec_id. The codebooks are fitted on about ``sample_rows``
-    rows and every row is indexed. A query ranks as many rows as it takes to find the share
-    ``recall`` of the true neighbours of about ``sample_queries`` queries. Vectors that aren't searchable, or differ in length from most, take no part.
+    precision; ties go to the smaller vec_id. The codebooks, of ``codebook_size`` centroids each, are
+    fitted on about ``sample_rows`` rows and every row is indexed; more centroids suit many clustered vectors. A query ranks as many rows as it takes to find the share
+    ``recall`` of the true neighbours of about ``sample_queries`` queries. Vectors that aren't searchable, or differ in length from most, and rows without vec_id take no part.
     Of repeated vec_ids a query leaves out all that equal its own.
     """
-    valid = vectors.where(is_searchable(F.col("embedding"))).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
+    valid = vectors.where(F.col("vec_id").isNotNull() & is_searchable(F.col("embedding"))).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
     sizes = valid.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     result = "query_id long, rank int, vec_id long, score double"
     if sizes is None:
@@ -93,8 +107,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, recall: f
     drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "embedding"), 11) * F.lit(2.0**-53)
     rows = valid.where(drawn <= sample_rows / n).orderBy("vec_id").select("embedding").collect() or valid.limit(1).select("embedding").collect()
     sample = np.array([r[0] for r in rows])
-    size = max(1, round(n**0.5 / 8))
-    books = [fit_codebook(x, size, seed=seed) for x in (sample[:, :half], sample[:, half:]) if x.shape[1]]
+    books = [fit_codebook(x, codebook_size, seed=seed) for x in (sample[:, :half], sample[:, half:]) if x.shape[1]]
     books += [np.zeros((1, 0))] * (2 - len(books))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,28 +152,39 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, recall: f
                 cells = [visit_cells(one, two, counts, wanted) for one, two in split_distances(x)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells, pa.list_(pa.int64()))], ["vec_id", "embedding", "cells"])
 
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        """Rows of a cell, dealt by a hash into groups of about BLOCK_ROWS."""
-        parts = F.ceil(F.col("count") / BLOCK_ROWS)
+    def blocks(rows: DataFrame, parts: Column, name: str) -> DataFrame:
+        """Rows of a cell, dealt by a hash into ``parts`` groups of about BLOCK_ROWS."""
         dealt = rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts))
-        return dealt.groupBy("cell", "part").agg(F.collect_list(F.struct("vec_id", "embedding")).alias(name)).drop("part")
+        return dealt.groupBy("cell", "part").agg(F.collect_list(F.struct("vec_id", "embedding")).alias(name))
 
-    stored = blocks(indexed.join(held, "cell"), "stored")
-    visits = indexed.where("is_query").select("vec_id", "embedding").mapInArrow(visit, "vec_id long, embedding array<double>, cells array<long>")
+    cell_parts = F.ceil(F.col("count") / BLOCK_ROWS)
+    shards = held.select("cell", F.explode(F.sequence(F.lit(0), F.floor((cell_parts - 1) / SHARD_BLOCKS))).alias("shard"))
+    stored = blocks(indexed.join(held, "cell"), cell_parts, "stored").withColumn("shard", F.floor(F.col("part") / SHARD_BLOCKS)).drop("part")
+    visits = queries.select("vec_id", "embedding").mapInArrow(visit, "vec_id long, embedding array<double>, cells array<long>")
     visits = visits.select("vec_id", "embedding", F.explode("cells").alias("cell"))
-    asked = blocks(visits.join(visits.groupBy("cell").count(), "cell"), "asked")
+    asked = blocks(visits, F.lit(max(1, -(-n_queries // BLOCK_ROWS))), "asked").drop("part").join(shards, "cell")
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def output(hits: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in hits], ["query_id", "vec_id", "score"])
+
+        hits, held = [], 0
         for batch in batches:
-            found = []
             for asked, stored in zip(batch.column(0), batch.column(1)):
                 (query_ids, queries), (ids, x) = ((np.array(c.values.field(0)), _matrix(c.values.field(1))) for c in (asked, stored))
-                for query, q in zip(query_ids.tolist(), queries):
+                for query, q in zip(query_ids, queries):
                     rows, near = nearest_rows(ids, x, query, q, k)
-                    found += zip([query] * len(rows), ids[rows].tolist(), near.tolist())
-            columns = zip(*found) if found else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
-
-    near = asked.join(stored, "cell").select("asked", "stored").mapInArrow(rank, "query_id long, vec_id long, score double")
+                    hits.append((np.full(len(rows), query), ids[rows], near))
+                    held += len(rows)
+                if held > HELD_HITS:
+                    hits = [best_hits(hits, k)]
+                    held = len(hits[0][0])
+                    if held > HELD_HITS // 2:
+                        yield output(hits[0])
+                        hits, held = [], 0
+        if hits:
+            yield output(best_hits(hits, k))
+
+    near = asked.join(stored, ["cell", "shard"]).select("asked", "stored").mapInArrow(rank, "query_id long, vec_id long, score double")
     best = near.groupBy("query_id").agg(F.slice(F.sort_array(F.collect_list(F.struct("score", "vec_id"))), 1, k).alias("best"))
     return best.select("query_id", F.posexplode("best").alias("rank", "hit")).select("query_id", (F.col("rank") + 1).alias("rank"), "hit.vec_id", "hit.score")
