@@ -446,26 +446,22 @@ def raw_batches(spark: SparkSession, base_dir: str) -> dict:
     }
 
 
-def load_trade_flows(spark: SparkSession, base_dir: str, store: TableStore) -> DataFrame:
-    """Write the trade-flow table and the count of responses per outcome
-    (failed and rate-limited ones are skipped, and counted); returns the counts."""
+def load_trade_flows(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Write the trade-flow table, which is returned, and the count of responses per outcome
+    (failed and rate-limited ones are skipped, and counted)."""
+    store = store or _store(spark, "load_trade_flows")
     responses = _src(spark, base_dir, "trade_responses")
     store.replace("trade_flows", normalize.trade_flows(responses))
     store.replace("trade_response_outcomes", normalize.trade_response_status(responses))
-    return store.read("trade_response_outcomes")
-
-
-def load_quote_table(spark: SparkSession, base_dir: str, store: TableStore) -> DataFrame:
-    """Apply all quote fetches to the keyed quote table (partitioned by quote year);
-    reapplying the same fetches leaves it unchanged."""
-    store.merge_partitions(
-        "quotes",
-        normalize.latest_quotes(_src(spark, base_dir, "quotes_daily")),
-        "quote_year",
-        streaming.quote_year,
-        reduce=normalize.latest_quotes,
-    )
-    return streaming.stored_quotes(store)
+    return store.read("trade_flows")
+
+
+def load_quote_table(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Apply all quote fetches to the keyed quote table; reapplying the same fetches leaves it unchanged."""
+    store = store or _store(spark, "load_quote_table")
+    fetches, stored = normalize.latest_quotes(_src(spark, base_dir, "quotes_daily")), store.read("quotes")
+    store.replace("quotes", fetches if stored is None else normalize.latest_quotes(stored.unionByName(fetches)))
+    return store.read("quotes")
 
 
 def _quarantine(spark: SparkSession, base_dir: str):
@@ -535,30 +531,30 @@ def _source_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def stream_quote_upserts(spark: SparkSession, base_dir: str) -> DataFrame:
     store, ckpt = _stream_dir(spark, "stream_quote_upserts")
     streaming.quote_upserts(store, _source_stream(spark, base_dir, "quotes_daily"), ckpt)
-    return streaming.stored_quotes(store)
+    return store.read("quotes")
 
 
 def stream_monthly_quote_means(spark: SparkSession, base_dir: str) -> DataFrame:
     store, ckpt = _stream_dir(spark, "stream_monthly_quote_means")
     streaming.monthly_quote_means_stream(store, _source_stream(spark, base_dir, "quotes_daily"), ckpt)
-    return streaming.dense_monthly_means(store.read_partitioned("quote_month_means").drop("year"))
+    return streaming.dense_monthly_means(store.read("quote_month_means"))
 
 
 def stream_supply_releases(spark: SparkSession, base_dir: str) -> DataFrame:
     store, ckpt = _stream_dir(spark, "stream_supply_releases")
     streaming.supply_release_stream(store, _source_stream(spark, base_dir, "psd_rows"), ckpt)
-    return store.read_partitioned("supply_cells").drop("year_part")
+    return store.read("supply_cells")
 
 
 def stream_trade_flows(spark: SparkSession, base_dir: str) -> DataFrame:
     store, ckpt = _stream_dir(spark, "stream_trade_flows")
     streaming.trade_flow_stream(store, _source_stream(spark, base_dir, "trade_responses"), ckpt)
-    return streaming.flows_from_best(store.read_partitioned("trade_best").drop("year_part"))
+    return streaming.flows_from_best(store.read("trade_best"))
 
 
 def stream_price_sheet_editions(spark: SparkSession, base_dir: str) -> DataFrame:
     store, ckpt = _stream_dir(spark, "stream_price_sheet_editions")
-    streaming.price_sheet_stream(store, _source_stream(spark, base_dir, "sheet_cells"), ckpt)
+    streaming.price_sheet_stream(store, _source_stream(spark, base_dir, "sheet_cells"), ckpt, all_arrived=True)
     return store.read("raw_prices")
 
 

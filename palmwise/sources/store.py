@@ -204,74 +204,18 @@ class TableStore:
         self._counts[name] = (path, total)
         return WriteResult(name, int(obs.get["written"]), path, total)
 
-    # ------------------------------------------------------------ partitioned tables
+    # ------------------------------------------------------------ arriving rows
 
-    def _partitioned_path(self, name: str) -> str:
-        return f"{self.root}/{name}/partitioned"
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to those that have arrived for a table; nothing stored is touched."""
+        rows.write.mode("append").parquet(f"{self.root}/{name}/arrived")
 
-    def read_partitioned(self, name: str, schema=None) -> DataFrame | None:
-        """A table written by ``merge_partitions``, or None if it was never written."""
-        path = self._partitioned_path(name)
-        root = self._Path(path)
-        if not self._fs.exists(root) or not any("=" in st.getPath().getName() for st in self._fs.listStatus(root)):
+    def arrived(self, name: str) -> DataFrame | None:
+        """All rows that ``append`` has added, or None. A repeated append leaves its rows twice."""
+        folder = self._Path(f"{self.root}/{name}/arrived")
+        if not self._fs.exists(folder) or not any(f.getPath().getName().endswith(".parquet") for f in self._fs.listStatus(folder)):
             return None
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(path)
-
-    def merge_partitions(
-        self,
-        name: str,
-        batch: DataFrame,
-        partition: str,
-        partition_of: Callable[[DataFrame], F.Column],
-        reduce: Callable[[DataFrame], DataFrame] | None = None,
-        key: Sequence[str] | None = None,
-        replace_touched: bool = False,
-    ) -> int:
-        """Merge a batch into a table partitioned by a function of its key,
-        rewriting only the partitions the batch touches.
-
-        ``partition_of`` derives the partition value from the key columns, so
-        a key always lives in one partition. Stored and new rows of the
-        touched partitions are combined by ``reduce`` (an idempotent,
-        order-free winner rule), or, given ``key``, the batch's row wins per
-        key; with ``replace_touched`` the batch replaces its partitions whole.
-        The result is checkpointed, so the rewrite never reads the files it
-        replaces, and written with dynamic partition overwrite. Replaying a
-        batch leaves the table unchanged. Returns the partitions rewritten.
-        """
-        tagged = batch.withColumn(partition, partition_of(batch))
-        touched = [r[0] for r in tagged.select(partition).distinct().collect()]
-        if not touched:
-            return 0
-        new_rows = tagged.drop(partition)
-        current = None if replace_touched else self.read_partitioned(name, schema=tagged.schema)
-        if current is None:
-            combined = new_rows if reduce is None else reduce(new_rows)
-        else:
-            # isin never matches NULL, so the NULL partition is matched by itself.
-            in_touched = F.col(partition).isin([t for t in touched if t is not None])
-            if None in touched:
-                in_touched = in_touched | F.col(partition).isNull()
-            stored = current.where(in_touched).drop(partition)
-            if reduce is not None:
-                combined = reduce(stored.unionByName(new_rows))
-            else:
-                keys = list(key or [])
-                rest = [c for c in new_rows.columns if c not in keys]
-                both = stored.withColumn("_new", F.lit(0)).unionByName(new_rows.withColumn("_new", F.lit(1)))
-                combined = both.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col("_new")).alias("_r")).select(
-                    *keys, *[F.col(f"_r.{c}").alias(c) for c in rest]
-                )
-        # One writer per partition keeps files few; the checkpoint cuts the read of the old files.
-        merged = combined.withColumn(partition, partition_of(combined)).repartition(partition).checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition)
-            .parquet(self._partitioned_path(name))
-        )
-        return len(touched)
+        return self.spark.read.parquet(str(folder))
 
     def rows(self, name: str) -> int:
         """Row count of the current version (known from its write when this store wrote it)."""

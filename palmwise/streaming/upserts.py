@@ -1,14 +1,15 @@
 """Structured Streaming jobs that keep keyed tables up to date as data lands.
 
-Each stream reads landed Parquet files with a declared schema and applies
-every micro-batch with ``foreachBatch`` as a keyed merge into the table
-store. The merge reduces stored and new rows with the same order-free,
-idempotent rule as the batch job (a struct ``max``), so:
+Each stream reads landed Parquet files with a declared schema. Every micro-batch
+is reduced to one row per key and appended to the rows that have arrived before;
+the keyed table is the same reduction over all of them, published as a whole new
+version. The reductions are those of the batch jobs and depend neither on order
+nor on repeats, so:
 
 * rows may arrive in any order and grouping; no row is ever dropped for
   lateness (there is no watermark: a revision of any age updates its key);
-* a micro-batch replayed after a restart from the checkpoint leaves the
-  table unchanged, and the final table equals the batch computation.
+* a stop at any point loses nothing: no stored file is rewritten, and a
+  micro-batch replayed from the checkpoint only appends its rows once more.
 """
 
 from __future__ import annotations
@@ -20,13 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from palmwise.functions.scalar import month_start, nan_to_null
+from palmwise.functions.scalar import SHEET_PERIOD, month_start, nan_to_null, parse_period
 from palmwise.operators.timeseries import month_calendar
 from palmwise.params import DEFAULT, Params
-from palmwise.plans.clean import PRICE_COLUMNS
 from palmwise.sources import normalize
 from palmwise.sources.store import TableStore
 
+#: Year and month of the edition in a workbook's name, such as 2024_05.
+EDITION = r"(\d{4})[_-]?(\d{2})"
+
 
 def file_stream(
     spark: SparkSession,
@@ -46,49 +49,52 @@ def file_stream(
 
 def run_stream(
     source: DataFrame,
-    apply_batch: Callable[[DataFrame, int], None],
+    add_batch: Callable[[DataFrame], None],
+    publish: Callable[[], None],
     checkpoint: str,
     name: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start a ``foreachBatch`` stream; with ``available_now`` it drains what has landed and stops."""
-    writer = source.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(apply_batch)
+    """Start a stream that hands each micro-batch to ``add_batch`` and then calls ``publish``.
+
+    With ``available_now`` it drains what has landed, publishes once and stops;
+    otherwise it publishes after every batch.
+    """
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        add_batch(batch)
+        if not available_now:
+            publish()
+
+    writer = source.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(apply)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
         query.awaitTermination()
+        publish()
     return query
 
 
-# ---------------------------------------------------------------- quotes
-
-
-def quote_year(df: DataFrame) -> F.Column:
-    """Partition of a quote: its quote year (a late fetch rewrites one year)."""
-    return F.year("quote_date")
-
+def publish_reduced(store: TableStore, table: str, reduce: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace a table by the reduction of all rows that have arrived for it."""
+    rows = store.arrived(table)
+    if rows is not None:
+        store.replace(table, reduce(rows))
 
-def _latest_merge(store: TableStore, table: str, batch: DataFrame) -> DataFrame:
-    """Merge a batch of fetches into the keyed quote table, rewriting only the
-    quote months it touches; returns the batch's winners."""
-    winners = normalize.latest_quotes(batch)
-    store.merge_partitions(table, winners, "quote_year", quote_year, reduce=normalize.latest_quotes)
-    return winners
 
-
-def stored_quotes(store: TableStore, table: str = "quotes") -> DataFrame | None:
-    """The keyed quote table maintained by the quote streams."""
-    df = store.read_partitioned(table)
-    return None if df is None else df.drop("quote_year")
+# ---------------------------------------------------------------- quotes
 
 
-def quote_upserts(store: TableStore, source: DataFrame, checkpoint: str, table: str = "quotes") -> StreamingQuery:
+def quote_upserts(store: TableStore, source: DataFrame, checkpoint: str, table: str = "quotes", available_now: bool = True) -> StreamingQuery:
     """Keep the keyed daily quote table: the latest fetch per (quote_date, ticker)."""
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        _latest_merge(store, table, batch)
+    def add(batch: DataFrame) -> None:
+        store.append(table, normalize.latest_quotes(batch))
+
+    def publish() -> None:
+        publish_reduced(store, table, normalize.latest_quotes)
 
-    return run_stream(source, apply, checkpoint, f"quote_upserts_{store.database}")
+    return run_stream(source, add, publish, checkpoint, f"quote_upserts_{store.database}", available_now)
 
 
 def monthly_quote_means_stream(
@@ -97,28 +103,20 @@ def monthly_quote_means_stream(
     checkpoint: str,
     quotes: str = "quotes",
     months: str = "quote_month_means",
+    available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep monthly mean closes per ticker; a late or revised fetch recomputes its month.
+    """Keep the quote table and, from it, monthly mean closes per ticker; a late or revised fetch updates its month."""
 
-    Each batch merges into the quote table, then recomputes only the
-    (ticker, month) cells the batch touched, from the merged quotes.
-    """
+    def add(batch: DataFrame) -> None:
+        store.append(quotes, normalize.latest_quotes(batch))
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        touched = batch.select("ticker", month_start("quote_date").alias("month_date")).distinct()
-        _latest_merge(store, quotes, batch)
-        years = [r[0] for r in touched.select(F.year("month_date")).distinct().collect()]
-        current = store.read_partitioned(quotes).where(F.col("quote_year").isin(years))
-        fresh = (
-            current.withColumn("month_date", month_start("quote_date"))
-            .join(touched, ["ticker", "month_date"], "left_semi")
-            .groupBy("ticker", "month_date")
-            .agg(F.avg("close").alias("mean_close"), F.count("close").alias("days"))
-        )
-        # Recomputed cells replace the stored ones of their months.
-        store.merge_partitions(months, fresh, "year", lambda df: F.year("month_date"), key=["ticker", "month_date"])
+    def publish() -> None:
+        publish_reduced(store, quotes, normalize.latest_quotes)
+        if store.exists(quotes):
+            by_month = store.read(quotes).groupBy("ticker", month_start("quote_date").alias("month_date"))
+            store.replace(months, by_month.agg(F.avg("close").alias("mean_close"), F.count("close").alias("days")))
 
-    return run_stream(source, apply, checkpoint, f"quote_means_{store.database}")
+    return run_stream(source, add, publish, checkpoint, f"quote_means_{store.database}", available_now)
 
 
 def dense_monthly_means(sparse: DataFrame) -> DataFrame:
@@ -154,16 +152,16 @@ def psd_cells(psd: DataFrame) -> DataFrame:
     )
 
 
-def supply_release_stream(store: TableStore, source: DataFrame, checkpoint: str, table: str = "supply_cells") -> StreamingQuery:
-    """Keep the latest file value of every supply cell; an older line arriving later never wins.
+def supply_release_stream(store: TableStore, source: DataFrame, checkpoint: str, table: str = "supply_cells", available_now: bool = True) -> StreamingQuery:
+    """Keep the latest file value of every supply cell; an older line arriving later never wins."""
 
-    The cell table is partitioned by marketing year; a batch rewrites only its years.
-    """
+    def add(batch: DataFrame) -> None:
+        store.append(table, latest_cells(psd_cells(batch)))
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        store.merge_partitions(table, latest_cells(psd_cells(batch)), "year_part", lambda df: F.col("market_year"), reduce=latest_cells)
+    def publish() -> None:
+        publish_reduced(store, table, latest_cells)
 
-    return run_stream(source, apply, checkpoint, f"supply_cells_{store.database}")
+    return run_stream(source, add, publish, checkpoint, f"supply_cells_{store.database}", available_now)
 
 
 # ---------------------------------------------------------------- trade flows
@@ -197,31 +195,60 @@ def trade_flow_stream(
     params: Params = DEFAULT,
     table: str = "trade_best",
     statuses: str = "trade_response_status",
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Keep yearly flows per reporter and partner, and each response's status for counting."""
 
-    def apply(batch: DataFrame, epoch: int) -> None:
+    def add(batch: DataFrame) -> None:
         recs = normalize.trade_records(batch.where(F.col("status") == 200))
         recs = recs.where(F.col("cmd_code") == F.lit(params.trade_cmd_code)).select(
             "reporter_code", "partner_code", F.col("period").try_cast("int").alias("year"), "qty", "fobvalue"
         )
-        store.merge_partitions(table, best_records(recs), "year_part", lambda df: F.col("year"), reduce=best_records)
-        # Response outcomes, keyed by response, for counting failed and rate-limited calls.
-        store.merge_partitions(
-            statuses, batch.select("response_id", "status"), "id_part", lambda df: F.col("response_id") % 16, key=["response_id"]
-        )
+        store.append(table, best_records(recs))
+        store.append(statuses, batch.select("response_id", "status"))
+
+    def publish() -> None:
+        publish_reduced(store, table, best_records)
+        publish_reduced(store, statuses, lambda rows: rows.groupBy("response_id").agg(F.max("status").alias("status")))
 
-    return run_stream(source, apply, checkpoint, f"trade_flows_{store.database}")
+    return run_stream(source, add, publish, checkpoint, f"trade_flows_{store.database}", available_now)
 
 
 def trade_outcome_counts(store: TableStore, statuses: str = "trade_response_status") -> DataFrame:
     """Responses seen by the trade stream per outcome: ok, rate_limited or failed."""
-    return normalize.trade_response_status(store.read_partitioned(statuses).drop("id_part"))
+    return normalize.trade_response_status(store.read(statuses))
 
 
 # ---------------------------------------------------------------- price sheets
 
-CELL_GRID_KEY = ["file", "sheet", "row_no", "col_no"]
+
+def complete_workbooks(cells: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Workbooks (file) whose price sheet has arrived whole.
+
+    That is when every row from the first month to the last has a cell in each column,
+    the header names all columns but the first, and the months reach the one before the
+    edition that the file name carries (names without one are not held to it).
+    """
+    period = parse_period(F.max(F.when(F.col("col_no") == 0, F.col("value"))), SHEET_PERIOD)
+    rows = (
+        cells.where(F.col("sheet") == F.lit(params.price_sheet))
+        .groupBy("file", "row_no")
+        .agg(F.count_distinct("col_no").alias("filled"), F.max("col_no").alias("last_col"), period.alias("month"))
+    )
+    is_data = (F.col("row_no") > F.lit(params.units_row)) & (F.col("month").isNotNull() | (F.col("last_col") > 0))
+    sheets = rows.groupBy("file").agg(
+        F.max("last_col").alias("width"),
+        F.max(F.when(F.col("row_no") == F.lit(params.header_row), F.col("filled"))).alias("headers"),
+        F.max(F.when(is_data, F.col("row_no"))).alias("last_row"),
+        F.sum(F.when(is_data, F.col("filled"))).alias("filled"),
+        F.max("month").alias("last_month"),
+    )
+    edition = F.try_to_timestamp(F.concat(F.regexp_extract("file", EDITION, 1), F.regexp_extract("file", EDITION, 2)), F.lit("yyyyMM"))
+    return sheets.where(
+        (F.col("headers") >= F.col("width"))
+        & (F.col("filled") == (F.col("last_row") - F.lit(params.units_row)) * (F.col("width") + 1))
+        & F.coalesce(F.col("last_month") >= F.add_months(edition, -1), edition.isNull())
+    ).select("file")
 
 
 def price_sheet_stream(
@@ -230,34 +257,29 @@ def price_sheet_stream(
     checkpoint: str,
     params: Params = DEFAULT,
     cells: str = "sheet_cells",
-    rows: str = "price_sheet_rows",
     prices: str = "raw_prices",
     quarantine: str = "quarantine_price_sheets",
+    all_arrived: bool = False,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Apply workbooks to the monthly price table as their cells land.
 
-    Cells are kept keyed by position; the workbooks a batch touched are
-    re-parsed whole from their cells so far, their rows replace earlier ones,
-    and the price table is rebuilt from all workbook rows with the newest
-    edition winning per month. A workbook arriving after a newer one never
-    overrides it; rejected workbooks go to the quarantine table.
+    A workbook counts once it is complete (see ``complete_workbooks``); until then it neither
+    changes a price nor is rejected. ``all_arrived`` says that whatever has landed is whole,
+    so that workbooks with empty cells count too. The newest edition wins per month, in
+    whatever order workbooks arrive; rejected ones are listed in the quarantine table.
     """
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        files = [r[0] for r in batch.select("file").distinct().collect()]
-        def by_file(df: DataFrame) -> F.Column:
-            return F.col("file")
-        store.merge_partitions(cells, batch, "file_part", by_file, reduce=lambda df: df.dropDuplicates(CELL_GRID_KEY))
-        mine = store.read_partitioned(cells).where(F.col("file_part").isin(files)).drop("file_part")
-        fresh = normalize.price_sheet_rows(mine, params)
-        store.merge_partitions(rows, fresh, "file_part", by_file, replace_touched=True)
-        rejected = normalize.price_sheet_rejections(mine, params)
-        store.merge_partitions(quarantine, rejected, "file_part", by_file, replace_touched=True)
-        # The monthly table is small: rebuilt from all workbook rows, newest edition winning.
-        all_rows = store.read_partitioned(rows)
-        if all_rows is None:  # only rejected workbooks so far
+    def add(batch: DataFrame) -> None:
+        store.append(cells, batch)
+
+    def publish() -> None:
+        landed = store.arrived(cells)
+        if landed is None:
             return
-        all_rows = all_rows.drop("file_part")
-        store.replace(prices, normalize.combine_editions(all_rows, "month_date", ["file", "row_no"], PRICE_COLUMNS))
+        if not all_arrived:
+            landed = landed.join(complete_workbooks(landed, params), "file", "left_semi")
+        store.replace(quarantine, normalize.price_sheet_rejections(landed, params))
+        store.replace(prices, normalize.price_sheet_table(landed, params))
 
-    return run_stream(source, apply, checkpoint, f"price_sheets_{store.database}")
+    return run_stream(source, add, publish, checkpoint, f"price_sheets_{store.database}", available_now)

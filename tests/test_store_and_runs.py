@@ -159,7 +159,8 @@ def test_trade_stream_counts_outcomes(spark, sf001):
 
 def test_trade_and_quote_tables_are_written_idempotently(spark, sf001, scratch):
     store = TableStore(spark, scratch)
-    counts = {r["outcome"]: r["responses"] for r in jobs.load_trade_flows(spark, sf001, store).collect()}
+    jobs.load_trade_flows(spark, sf001, store)
+    counts = {r["outcome"]: r["responses"] for r in store.read("trade_response_outcomes").collect()}
     assert sum(counts.values()) == jobs._src(spark, sf001, "trade_responses").count()
     flows = store.read("trade_flows")
     assert flows.exceptAll(jobs.ingest_trade_flows(spark, sf001)).count() == 0

@@ -49,15 +49,8 @@ def test_quote_stream_restarts_and_matches_batch(spark, sf001, scratch, order_co
     # Restart from the checkpoint with the rest of the files.
     move_in(spark, landed, inbox, 4)
     streaming.monthly_quote_means_stream(store, streaming.file_stream(spark, inbox, SOURCES["quotes_daily"], max_files_per_trigger=1), ckpt)
-    assert same(streaming.stored_quotes(store), jobs.replay_quote_fetches(spark, sf001))
-    means = store.read_partitioned("quote_month_means").drop("year")
-    assert same(streaming.dense_monthly_means(means), jobs.monthly_quote_means(spark, sf001))
-    # A batch replayed after a lost commit changes nothing.
-    batch = spark.read.parquet(landed[0])
-    before = streaming.stored_quotes(store).count()
-    streaming._latest_merge(store, "quotes", batch)
-    after = streaming.stored_quotes(store)
-    assert after.count() == before and same(after, jobs.replay_quote_fetches(spark, sf001))
+    assert same(store.read("quotes"), jobs.replay_quote_fetches(spark, sf001))
+    assert same(streaming.dense_monthly_means(store.read("quote_month_means")), jobs.monthly_quote_means(spark, sf001))
 
 
 def test_supply_trade_and_sheet_streams_match_batch(spark, sf001, scratch):
@@ -67,8 +60,74 @@ def test_supply_trade_and_sheet_streams_match_batch(spark, sf001, scratch):
     move_in(spark, landed, f"{scratch}/psd_in", 3)
     streaming.supply_release_stream(store, streaming.file_stream(spark, f"{scratch}/psd_in", SOURCES["psd_rows"], max_files_per_trigger=1), f"{scratch}/c1")
     expected = streaming.latest_cells(streaming.psd_cells(psd))
-    assert same(store.read_partitioned("supply_cells").drop("year_part"), expected)
+    assert same(store.read("supply_cells"), expected)
 
     flows = jobs.stream_trade_flows(spark, sf001)
     assert same(flows, jobs.ingest_trade_flows(spark, sf001))
     assert same(jobs.stream_price_sheet_editions(spark, sf001), jobs.ingest_price_sheets(spark, sf001))
+
+
+STREAMS = {
+    "quotes_daily": (streaming.quote_upserts, lambda store: store.read("quotes"), jobs.replay_quote_fetches),
+    "psd_rows": (
+        streaming.supply_release_stream,
+        lambda store: store.read("supply_cells"),
+        lambda spark, folder: streaming.latest_cells(streaming.psd_cells(read_source(spark, folder, "psd_rows"))),
+    ),
+    "trade_responses": (streaming.trade_flow_stream, lambda store: streaming.flows_from_best(store.read("trade_best")), jobs.ingest_trade_flows),
+    "sheet_cells": (streaming.price_sheet_stream, lambda store: store.read("raw_prices"), jobs.ingest_price_sheets),
+}
+
+
+@pytest.mark.parametrize("table", STREAMS)
+@pytest.mark.parametrize("step", ["append", "replace"])
+def test_a_stop_during_a_write_loses_nothing(spark, sf001, scratch, monkeypatch, table, step):
+    stream, stored, expected = STREAMS[table]
+    df = read_source(spark, sf001, table)
+    landed = land_in_parts(df, f"{scratch}/landed", 3, F.xxhash64(*df.columns))
+    store, inbox = TableStore(spark, f"{scratch}/store"), f"{scratch}/inbox"
+
+    def run():
+        stream(store, streaming.file_stream(spark, inbox, SOURCES[table], max_files_per_trigger=1), f"{scratch}/ckpt")
+
+    move_in(spark, landed, inbox, 1)
+    run()
+    move_in(spark, landed, inbox, 3)
+    whole = getattr(TableStore, step)
+
+    def stopped(self, name, rows, *args):
+        whole(self, name, rows, *args)
+        raise RuntimeError("stopped after the write, before the stream has noted it")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(TableStore, step, stopped)
+        with pytest.raises(Exception, match="stopped after the write"):
+            run()
+    run()
+    assert same(stored(store), expected(spark, sf001))
+
+
+def workbook(edition, price, months=("2024M01", "2024M02"), oils=("Palm oil", "Soybean oil", "Sunflower oil", "Rapeseed oil")):
+    """Cells of a small price sheet, made up for the test."""
+    rows = [(4, ["", *oils]), (5, ["", *["($/mt)"] * 4])] + [(6 + i, [m, *[str(price)] * 4]) for i, m in enumerate(months)]
+    return [(f"sheet_{edition}.xlsx", "Monthly Prices", r, c, v) for r, values in rows for c, v in enumerate(values) if v]
+
+
+def test_workbooks_count_once_they_are_complete(spark, scratch):
+    store, inbox = TableStore(spark, f"{scratch}/store"), f"{scratch}/inbox"
+
+    def arrive(cells):
+        spark.createDataFrame(cells, SOURCES["sheet_cells"]).coalesce(1).write.mode("append").parquet(inbox)
+        streaming.price_sheet_stream(store, streaming.file_stream(spark, inbox, SOURCES["sheet_cells"]), f"{scratch}/ckpt")
+        prices = {str(r["month_date"])[:7]: r["cpo_price"] for r in store.read("raw_prices").collect()}
+        return prices, [r["file"] for r in store.read("quarantine_price_sheets").collect()]
+
+    rejected = ["sheet_2024_01.xlsx"]
+    assert arrive(workbook("2024_01", 1, oils=("Palm oil", "Soybean oil", "Sunflower oil, EU", "Rapeseed oil"))) == ({}, rejected)
+    old = workbook("2024_03", 5)
+    assert arrive(old[8:]) == ({}, rejected)  # its header is still to come
+    assert arrive(old[:8]) == ({"2024-01": 5.0, "2024-02": 5.0}, rejected)
+    new = workbook("2024_04", 7, months=("2024M01", "2024M02", "2024M03"))
+    assert arrive(new[:-5]) == ({"2024-01": 5.0, "2024-02": 5.0}, rejected)  # whole rows, but the last month is missing
+    assert arrive(new[-5:-2]) == ({"2024-01": 5.0, "2024-02": 5.0}, rejected)
+    assert arrive(new[-2:]) == ({"2024-01": 7.0, "2024-02": 7.0, "2024-03": 7.0}, rejected)
