@@ -1,9 +1,6 @@
 """Profiling operators: summaries, quantiles, correlation, coverage and catalogs.
 
-All summaries are aggregates that Spark combines map-side. Exact quantiles
-never gather a series into one task: values are first split into buckets at
-approximate quantile edges (a mergeable sketch), only the buckets holding the
-wanted ranks are ranked, and those by distinct value with counts.
+All summaries are aggregates that Spark combines map-side.
 """
 
 from __future__ import annotations
@@ -13,16 +10,6 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from palmwise.session import materialize
-
-_ALL = "_all"
-
-
-def _with_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    if keys:
-        return df, list(keys)
-    return df.withColumn(_ALL, F.lit(0)), [_ALL]
-
 
 def exact_quantiles(
     df: DataFrame,
@@ -30,8 +17,6 @@ def exact_quantiles(
     probs: Sequence[float],
     keys: Sequence[str] = (),
     names: Sequence[str] | None = None,
-    buckets: int = 64,
-    accuracy: int = 10_000,
     extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Exact quantiles per series, interpolating linearly between neighbours.
@@ -39,70 +24,16 @@ def exact_quantiles(
     Quantile p is taken at position (n - 1) x p of the ascending non-NULL
     values. Returns one row per series with ``n`` and one column per
     probability (named by ``names``, default ``q0``, ``q1``, ...). ``extra``
-    aggregates over the series' non-NULL values (column ``_v``) are computed
-    in the same first pass and returned too.
-
-    Plan: (1) one aggregate gives each series' count and ``buckets - 1``
-    approximate quantile edges (a mergeable sketch); (2) a second aggregate
-    counts values per (series, bucket); (3) from the cumulative bucket counts,
-    the buckets holding the wanted ranks are found; (4) only rows in those
-    buckets - about ``2 x len(probs) / buckets`` of the data - are
-    shuffled, collapsed to (value, count) and ranked.
+    aggregates over the series' non-NULL values (column ``_v``) are returned too.
+
+    One aggregate, combined map-side. It holds a count for each distinct value of a
+    series, which suits series of one value a day or month; for series without such
+    a bound use ``approx_quantiles``.
     """
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
-    data, keys_ = _with_keys(df, keys)
-    vals = data.where(F.col(value).isNotNull()).select(*keys_, F.col(value).cast("double").alias("_v"))
-    edge_probs = [i / buckets for i in range(1, buckets)]
-    sketch = vals.groupBy(*keys_).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", edge_probs, accuracy).alias("_edges"),
-        *extra,
-    )
-    # One row per series (count, bounded edge list, extras); read by three branches below.
-    sketch = materialize(sketch)
-    extra_names = [c for c in sketch.columns if c not in (*keys_, "_n", "_edges")]
-    bucket = F.size(F.filter(F.col("_edges"), lambda e: e < F.col("_v")))
-    # One row per series: the edge list is bounded by ``buckets``.
-    tagged = vals.join(sketch.select(*keys_, "_edges"), keys_, "inner").select(*keys_, bucket.alias("_b"), "_v")
-    per_bucket = tagged.groupBy(*keys_, "_b").agg(F.count(F.lit(1)).alias("_bc"))
-    wb = Window.partitionBy(*keys_).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    per_bucket = per_bucket.withColumn("_end", F.sum("_bc").over(wb)).withColumn("_start", F.col("_end") - F.col("_bc"))
-    layout = per_bucket.groupBy(*keys_).agg(F.collect_list(F.struct("_b", "_start", "_end")).alias("_layout"))
-    wanted = []
-    for i, p in enumerate(probs):
-        pos = (F.col("_n") - 1) * F.lit(float(p))
-        for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
-            wanted.append(F.struct(F.lit(i).alias("i"), F.lit(side).alias("side"), rank.cast("long").alias("r"), (pos - F.floor(pos)).alias("frac")))
-    targets = sketch.select(*keys_, F.explode(F.array(*wanted)).alias("t")).select(*keys_, "t.*")
-    located = (
-        targets.join(layout, keys_, "inner")
-        .select(
-            *keys_,
-            "i",
-            "side",
-            "frac",
-            "r",
-            F.filter(F.col("_layout"), lambda x: (x["_start"] <= F.col("r")) & (F.col("r") < x["_end"]))[0].alias("_slot"),
-        )
-        .select(*keys_, "i", "side", "frac", F.col("_slot._b").alias("_b"), (F.col("r") - F.col("_slot._start")).alias("_local"))
-    )
-    # At most 2 x len(probs) rows per series; read twice below.
-    located = materialize(located)
-    # At most 2 x len(probs) buckets per series: small, so the filter is map-side.
-    chosen = located.select(*keys_, "_b").distinct()
-    needed = tagged.join(chosen, [*keys_, "_b"], "left_semi").groupBy(*keys_, "_b", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    wv = Window.partitionBy(*keys_, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = needed.withColumn("_vend", F.sum("_c").over(wv)).withColumn("_vstart", F.col("_vend") - F.col("_c"))
-    picked = located.join(ranked, [*keys_, "_b"], "inner").where((F.col("_vstart") <= F.col("_local")) & (F.col("_local") < F.col("_vend")))
-    per_prob = picked.groupBy(*keys_, "i").agg(
-        F.max(F.when(F.col("side") == "lo", F.col("_v"))).alias("_lo"),
-        F.max(F.when(F.col("side") == "hi", F.col("_v"))).alias("_hi"),
-        F.max("frac").alias("_frac"),
-    )
-    interp = F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac")
-    wide = per_prob.groupBy(*keys_).agg(*[F.max(F.when(F.col("i") == i, interp)).alias(n) for i, n in enumerate(names)])
-    out = sketch.select(*keys_, "_n", *extra_names).join(wide, keys_, "left").withColumnRenamed("_n", "n")
-    return out.drop(_ALL) if not keys else out
+    values = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    found = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile("_v", list(probs)).alias("_q"), *extra)
+    return found.select("*", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]).drop("_q")
 
 
 def describe_series(df: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:

@@ -21,14 +21,19 @@ def _series_window(keys: Sequence[str], time: str):
     return Window.partitionBy(*keys).orderBy(time) if keys else Window.orderBy(time)
 
 
-def month_calendar(df: DataFrame, time: str = "month_date", keys: Sequence[str] = ()) -> DataFrame:
-    """Dense calendar: every first-of-month from each series' first month to its last."""
+def fill_months(df: DataFrame, time: str = "month_date", keys: Sequence[str] = ()) -> DataFrame:
+    """Add the months that a series lacks between its first and last, NULL in all other columns.
+
+    Takes one row per series and month. Each row also yields the months up to the
+    next row, so the input is read once and needs no join with a calendar.
+    """
     keys = list(keys)
-    bounds = df.groupBy(*keys).agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
-    return bounds.select(
-        *keys,
-        F.explode(F.sequence(F.col("_first"), F.col("_last"), F.expr("INTERVAL 1 MONTH"))).alias(time),
-    )
+    following = F.add_months(F.lead(time).over(_series_window(keys, time)), -1)
+    spans = df.where(F.col(time).isNotNull()).withColumn("_until", F.coalesce(following, F.col(time)))
+    months = spans.withColumn("_month", F.explode(F.sequence(F.col(time), F.col("_until"), F.expr("INTERVAL 1 MONTH"))))
+    own = F.col("_month") == F.col(time)
+    rest = [c for c in df.columns if c not in (*keys, time)]
+    return months.select(*keys, F.col("_month").alias(time), *[F.when(own, F.col(c)).alias(c) for c in rest])
 
 
 def resample_monthly(
@@ -65,12 +70,9 @@ def resample_monthly(
     monthly = df.groupBy(*keys, month_start(time).alias(out_time)).agg(*aggs)
     if not dense:
         return monthly
-    calendar = month_calendar(monthly, out_time, keys)
-    joined = calendar.join(monthly, [*keys, out_time], "left")
+    filled = fill_months(monthly, out_time, keys)
     counts = [out for out, (method, _) in methods.items() if method == "count"]
-    if counts:
-        joined = joined.fillna(0, subset=counts)
-    return joined
+    return filled.fillna(0, subset=counts) if counts else filled
 
 
 def resample_mean(df: DataFrame, time: str, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -178,9 +180,8 @@ def upsample_monthly(
 def missing_months(df: DataFrame, time: str = "month_date", keys: Sequence[str] = ()) -> DataFrame:
     """Calendar months between each series' first and last month without any row."""
     keys = list(keys)
-    present = df.select(*keys, month_start(time).alias(time))
-    calendar = month_calendar(present, time, keys)
-    return calendar.join(present, [*keys, time], "left_anti")
+    present = df.select(*keys, month_start(time).alias(time)).distinct().withColumn("_present", F.lit(True))
+    return fill_months(present, time, keys).where(F.col("_present").isNull()).drop("_present")
 
 
 def latest_periods(df: DataFrame, time: str, n: int, keys: Sequence[str] = (), rank: str = "recency") -> DataFrame:

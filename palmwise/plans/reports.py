@@ -3,9 +3,10 @@ price-sheet vintages, trade-flow masks and signal summaries."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from palmwise.functions.scalar import invert_rate, marketing_year_start, nan_to_null
@@ -331,13 +332,13 @@ def trade_flow_shares(flows: DataFrame, world_code: int = 0) -> DataFrame:
     """Each partner's share of a reporter's yearly export volume.
 
     The world aggregate partner is left out, so shares of a reporter and
-    year add up to 100 over its named partners. Totals are one small
-    aggregate joined back on (reporter, year).
+    year add up to 100 over its named partners. A reporter and year have at
+    most one row per partner area, so totals are a window over those rows.
     """
     named = flows.where(F.col("partner_code") != F.lit(world_code))
-    totals = named.groupBy("reporter_code", "year").agg(F.sum("export_qty_tonnes").alias("reporter_total_tonnes"))
+    total = F.sum("export_qty_tonnes").over(Window.partitionBy("reporter_code", "year"))
     share = F.try_divide(F.col("export_qty_tonnes") * F.lit(100.0), F.col("reporter_total_tonnes"))
-    return named.join(totals, ["reporter_code", "year"], "inner").select(
+    return named.withColumn("reporter_total_tonnes", total).select(
         "reporter_code",
         "year",
         "partner_code",
@@ -365,22 +366,22 @@ def stocks_to_use_ratio(wide: DataFrame) -> DataFrame:
     )
 
 
+def _year_before(keys: list[str], year: str) -> Callable[[str], Column]:
+    """Value of a column in the row of the year before, NULL if the series has no such row."""
+    w = Window.partitionBy(*keys).orderBy(year)
+    return lambda c: F.when(F.lag(year).over(w) == F.col(year) - 1, F.lag(c).over(w))
+
+
 def trade_partner_changes(shares: DataFrame) -> DataFrame:
     """Year-over-year change of each named partner's export volume and share per reporter.
 
     Takes the partner shares (one row per reporter, year and partner). The
     previous year is matched by value (year - 1), so a destination new that
     year, or one after a gap year, gets NULL changes rather than a comparison
-    with an older year. The join keys are unique, so no key can grow hot.
+    with an older year. A reporter and partner have one row a year.
     """
-    keys = ["reporter_code", "partner_code"]
-    prev = shares.select(
-        *keys,
-        (F.col("year") + 1).alias("year"),
-        F.col("export_qty_tonnes").alias("prev_export_qty_tonnes"),
-        F.col("share_pct").alias("prev_share_pct"),
-    )
-    return shares.join(prev, [*keys, "year"], "left").select(
+    before = _year_before(["reporter_code", "partner_code"], "year")
+    return shares.withColumns({f"prev_{c}": before(c) for c in ("export_qty_tonnes", "share_pct")}).select(
         "reporter_code",
         "year",
         "partner_code",
@@ -408,16 +409,11 @@ def supply_balance_changes(wide: DataFrame) -> DataFrame:
     gap year gives NULL changes instead of comparing with an older year.
     """
     keys = ["commodity_code", "country_code"]
-    prev = wide.select(
-        *keys,
-        (F.col("market_year") + 1).alias("market_year"),
-        *[F.col(c).alias(f"_prev_{c}") for c in SUPPLY_CHANGE_COLUMNS],
-    )
-    joined = wide.join(prev, [*keys, "market_year"], "left")
-    return joined.select(
+    before = _year_before(keys, "market_year")
+    return wide.select(
         *keys,
         "market_year",
-        *[(F.col(c) - F.col(f"_prev_{c}")).alias(out) for c, out in SUPPLY_CHANGE_COLUMNS.items()],
+        *[(F.col(c) - before(c)).alias(out) for c, out in SUPPLY_CHANGE_COLUMNS.items()],
     )
 
 

@@ -62,12 +62,14 @@ def daily_quote_table(quotes: DataFrame, params: Params = DEFAULT) -> DataFrame:
 
     FX closes stay in US dollars per local unit; soybean futures go from
     cents to dollars. Dates whose values are all NULL are dropped. Winner
-    selection and the pivot share one shuffle on the date.
+    selection and the pivot share one shuffle on the date. Of fetches made at
+    the same time the greatest close wins, as in ``latest_quotes``.
     """
     tickers = params.tickers
     picked = quotes.where(F.col("ticker").isin(list(tickers)) & (F.col("quote_date") >= F.lit(params.start_date)))
+    version = F.struct("fetched_at", nan_to_null("close").alias("close"))
     aggs = [
-        F.max(F.when(F.col("ticker") == F.lit(t), _quote_version())).alias(out)
+        F.max(F.when(F.col("ticker") == F.lit(t), version)).alias(out)
         for t, out in tickers.items()
     ]
     wide = picked.groupBy(F.col("quote_date").alias("date")).agg(*aggs)
@@ -122,7 +124,7 @@ def price_sheet_layout(cells: DataFrame, params: Params = DEFAULT) -> DataFrame:
     return per_file.dropna(how="any", subset=[f"_col_{o}" for o in outs])
 
 
-def price_sheet_rows(cells: DataFrame, params: Params = DEFAULT, max_broadcast_files: int = 200_000) -> DataFrame:
+def price_sheet_rows(cells: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Each accepted workbook's own monthly rows: (file, row_no, month_date, four prices).
 
     The header row names the columns; data rows are those whose first cell is
@@ -130,16 +132,13 @@ def price_sheet_rows(cells: DataFrame, params: Params = DEFAULT, max_broadcast_f
     NULL. Months before the start date and months whose four prices are all
     NULL are dropped. Workbooks lacking a required header are left out.
 
-    The workbook layout table is joined to the cells map-side when its row
-    count (one per workbook) is within ``max_broadcast_files``; beyond that
-    the join shuffles and adaptive execution splits skewed workbooks.
+    The workbook layout has one row per workbook. Adaptive execution sends it to
+    the cells if it is small, and otherwise splits the join of large workbooks.
     """
     outs = list(params.price_columns.values())
     layout = price_sheet_layout(cells, params)
-    n_files = layout.count()
-    small = F.broadcast(layout) if n_files <= max_broadcast_files else layout
     body = cells.where((F.col("sheet") == F.lit(params.price_sheet)) & (F.col("row_no") > F.lit(params.units_row)))
-    tagged = body.select("file", "row_no", "col_no", "value").join(small, "file", "inner")
+    tagged = body.select("file", "row_no", "col_no", "value").join(layout, "file", "inner")
     name = F.when(F.col("col_no") == 0, F.lit("period"))
     for out in outs:
         name = name.when(F.col("col_no") == F.col(f"_col_{out}"), F.lit(out))

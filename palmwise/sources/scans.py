@@ -56,7 +56,8 @@ def csv_scan(spark: SparkSession, folder: str, schema: T.StructType, suffix: str
     types, never inferred. A header lacking a declared column fails at once;
     a field that does not parse as its type fails the scan naming the file.
     White space inside fields is kept, quoted commas stay in the text, and
-    empty fields are NULL.
+    empty fields are NULL. Each line is one row, so large files are split
+    over several tasks.
     """
     names = [f.name for f in schema.fields]
     groups: dict[tuple[str, ...], list[str]] = {}
@@ -75,7 +76,6 @@ def csv_scan(spark: SparkSession, folder: str, schema: T.StructType, suffix: str
             spark.read.schema(text_schema)
             .option("header", True)
             .option("enforceSchema", False)
-            .option("multiLine", True)
             .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from palmwise.functions.scalar import SHEET_PERIOD, month_start, nan_to_null, parse_period
-from palmwise.operators.timeseries import month_calendar
+from palmwise.operators.timeseries import fill_months
 from palmwise.params import DEFAULT, Params
 from palmwise.sources import normalize
 from palmwise.sources.store import TableStore
@@ -121,8 +121,7 @@ def monthly_quote_means_stream(
 
 def dense_monthly_means(sparse: DataFrame) -> DataFrame:
     """Months with quotes -> every month from each ticker's first to its last month."""
-    calendar = month_calendar(sparse, "month_date", ["ticker"])
-    out = calendar.join(sparse, ["ticker", "month_date"], "left").fillna(0, subset=["days"])
+    out = fill_months(sparse, "month_date", ["ticker"]).fillna(0, subset=["days"])
     return out.select("ticker", "month_date", "mean_close", F.col("days").cast("bigint").alias("days"))
 
 

@@ -3,6 +3,8 @@
 import pytest
 
 from palmwise import jobs
+from palmwise.sources import normalize
+from palmwise.sources.scans import read_source
 
 PYTHON_NODES = ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -64,7 +66,6 @@ def test_no_python_evaluation(spark, sf001, name):
         "latest_months_per_ticker",
         "all_spreads_by_market",
         "market_signal_summary",
-        "describe_quotes_by_ticker",
     ],
 )
 def test_keyed_windows_are_partitioned(spark, sf001, name):
@@ -77,4 +78,30 @@ def test_filters_reach_the_scan(spark, sf001):
     assert "EqualTo(Commodity_Code,4243000)" in supply and "EqualTo(Country_Code,ID)" in supply
     quotes = plan_text(jobs.ingest_daily_quotes(spark, sf001))
     assert "In(ticker" in quotes and "GreaterThanOrEqual(quote_date" in quotes
-    assert "ReadSchema: struct<quote_date:date,ticker:string,open:double,high:double,low:double,close:double,volume:bigint,fetched_at:timestamp>" in quotes
+    assert "ReadSchema: struct<quote_date:date,ticker:string,close:double,fetched_at:timestamp>" in quotes
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "monthly_quote_means",
+        "monthly_quotes_mixed",
+        "missing_months_by_ticker",
+        "describe_quotes_by_ticker",
+        "transform_currency_rates",
+        "trade_flow_shares",
+        "trade_partner_changes",
+        "supply_balance_changes",
+    ],
+)
+def test_source_is_read_once(spark, sf001, name):
+    assert plan_text(getattr(jobs, name)(spark, sf001)).count("FileScan parquet") == 1
+
+
+def test_planning_price_sheets_starts_no_job(spark, sf001):
+    cells = read_source(spark, sf001, "sheet_cells")
+    spark.sparkContext.setJobGroup("planning", "price sheet plan")
+    normalize.price_sheet_table(cells)
+    started = spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+    spark.sparkContext.setJobGroup("tests", "")
+    assert not list(started)
