@@ -38,13 +38,18 @@ class WordTokens(dict):
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         stem = word.rstrip(".,")
-        if stem != word and stem.isalpha():
+        if stem != word and stem.isalpha() and self.ends_in_letter(stem):
             ids = self[stem] + self[word[len(stem) :]]
         else:
             ids = tuple(self.tokenizer.encode(word, add_special_tokens=False).ids) if word else ()
         self[word] = ids
         return ids
 
+    def ends_in_letter(self, stem: str) -> bool:
+        """Whether the normalized ``stem`` does; some letters become one with a combining mark, which joins the punctuation."""
+        normalizer = self.tokenizer.normalizer
+        return stem.isascii() or normalizer is None or normalizer.normalize_str(stem)[-1:].isalpha()
+
     @classmethod
     def of(cls, path: str) -> WordTokens:
         if path not in cls.open_files:

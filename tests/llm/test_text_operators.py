@@ -122,6 +122,13 @@ def test_packing_keeps_every_token_once(docs, empty):
     assert packing.pack(empty, path).collect() == []
 
 
+def test_words_are_tokenized_with_marks_that_join_the_punctuation():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = packing.WordTokens(path)
+    for text in ("MECLİSİ.", "\u0915\u0958.", "plain.", "one, two."):
+        assert words.encode(text) == words.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_quality_keeps_language_and_rejects_noise(spark, empty):
     rng = random.Random(2)
     common = ["the", "of", "and", "to", "in", "is"]
