@@ -37,50 +37,73 @@ SKIPPED_NAMES = frozenset(
 ENDS = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 BLOCKS_CLOSE_P = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 SCOPES = frozenset("ul ol dl table article section div body td th li dd".split())
+#: Elements that a search for one to end must look at; it passes over all others.
+LANDMARKS = SCOPES.union(*ENDS.values())
 PUNCTUATION = re.compile(r"[.,;:!?。，]")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "path", "skipped", "depth")
+    """An open or closed element; ``path`` numbers its path of tags within the page."""
 
-    def __init__(self, tag: str, parent: Node | None, skipped: bool):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
-        self.path = f"{parent.path}/{tag}" if parent else tag
+    __slots__ = ("tag", "parent", "path", "skipped", "depth", "in_article", "landmark")
+
+    def __init__(self, tag: str, parent: Node | None, skipped: bool, path: int = 0):
+        self.tag, self.parent, self.skipped, self.path = tag, parent, skipped, path
         self.depth = parent.depth + 1 if parent else 0
+        self.in_article = tag == "article" or parent is not None and parent.in_article
+        self.landmark = self if parent is None or tag in LANDMARKS else parent.landmark
 
 
 def _is_skipped(tag: str, attrs: str, parent: Node) -> bool:
-    if parent.skipped or tag in SKIPPED_TAGS or tag == "header" and "/article" not in parent.path:
+    if parent.skipped or tag in SKIPPED_TAGS or tag == "header" and not parent.in_article:
         return True
     return "=" in attrs and any(SKIPPED_NAMES.intersection(re.split(r"[\s_-]+", "".join(m.groups("")).lower())) for m in NAMES.finditer(attrs))
 
 
-def _open(node: Node, tag: str, attrs: str) -> Node:
-    ends = ENDS.get(tag, set()) | ({"p"} if tag in BLOCKS_CLOSE_P else set())
-    above = node
-    while ends and above.parent and (above.tag not in SCOPES or above.tag in ends):
-        if above.tag in ends:
-            node = above.parent
-        above = above.parent
-    return node if tag in VOID else Node(tag, node, _is_skipped(tag, attrs, node))
-
-
-def _close(node: Node, tag: str) -> Node:
-    above = node
-    while above.parent and above.tag != tag:
-        above = above.parent
-    return above.parent if above.parent else node
+class Page:
+    """Elements of a page while it is read; ``node`` is the innermost open one."""
+
+    def __init__(self):
+        self.root = self.node = Node("", None, False)
+        self.paths: dict[tuple[int, str], int] = {}
+        self.n_open: dict[str, int] = defaultdict(int)
+
+    def leave(self, outer: Node) -> None:
+        """Close all elements inside ``outer``."""
+        while self.node is not outer:
+            self.n_open[self.node.tag] -= 1
+            self.node = self.node.parent
+
+    def open(self, tag: str, attrs: str) -> None:
+        ends = ENDS.get(tag, set()) | ({"p"} if tag in BLOCKS_CLOSE_P else set())
+        above, outer = self.node.landmark, self.node
+        while ends and above.parent and (above.tag not in SCOPES or above.tag in ends):
+            if above.tag in ends:
+                outer = above.parent
+            above = above.parent.landmark
+        self.leave(outer)
+        if tag not in VOID:
+            path = self.paths.setdefault((outer.path, tag), len(self.paths) + 1)
+            self.node = Node(tag, outer, _is_skipped(tag, attrs, outer), path)
+            self.n_open[tag] += 1
+
+    def close(self, tag: str) -> None:
+        if self.n_open[tag]:
+            above = self.node
+            while above.tag != tag:
+                above = above.parent
+            self.leave(above.parent)
 
 
 def text_nodes(html: str) -> list[tuple[Node, str, bool]]:
     """(element, text, starts a block) in page order, skipped elements left out."""
-    root = node = Node("", None, False)
+    page = Page()
     found, at, fresh = [], 0, True
 
     def add(text: str) -> None:
         nonlocal fresh
-        if text and not node.skipped:
-            found.append((node, unescape(text) if "&" in text else text, fresh))
+        if text and not page.node.skipped:
+            found.append((page.node, unescape(text) if "&" in text else text, fresh))
             fresh = False
 
     for m in MARKUP.finditer(html):
@@ -89,14 +112,14 @@ def text_nodes(html: str) -> list[tuple[Node, str, bool]]:
         if tag := (m["tag"] or "").lower():
             fresh |= tag not in INLINE
             if m["close"]:
-                node = _close(node, tag)
-            elif node.depth < 200 or tag in VOID:
-                node = _open(node, tag, m["attrs"])
+                page.close(tag)
+            else:
+                page.open(tag, m["attrs"])
     add(html[at:])
-    return [x for x in found if x[0] is not root or x[1].strip()]
+    return [x for x in found if x[0] is not page.root or x[1].strip()]
 
 
-def path_scores(nodes: list[tuple[Node, str, bool]]) -> dict[str, float]:
+def path_scores(nodes: list[tuple[Node, str, bool]]) -> dict[int, float]:
     """Text and punctuation per node of each tag path, smoothed with the paths beside it in page order."""
     size, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
     for node, text, _ in nodes:
@@ -132,13 +155,16 @@ def main_text(html: str | None, threshold: float = 0.1) -> str:
     """The article of a page, with white space and breaks between blocks as single spaces; empty if there is none."""
     nodes = text_nodes(html or "")
     container = _container(nodes, threshold)
-    parts = []
+    parts, inside = [], {container: True, None: False}
     for node, text, starts_block in nodes if container else ():
-        while node.depth > container.depth:
+        way = []
+        while node not in inside:
+            way.append(node)
             node = node.parent
+        inside.update(dict.fromkeys(way, inside[node]))
         if starts_block:
             parts.append(" ")
-        if node is container:
+        if inside[node]:
             parts.append(text)
     return " ".join("".join(parts).split())
 

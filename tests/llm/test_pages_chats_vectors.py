@@ -38,6 +38,12 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert [r["n_chars"] for r in html_text.extract_text(rows).orderBy("page_id").collect()] == [64, 0, 0, 5]
 
 
+def test_deeply_nested_parts_stay_in_their_element():
+    thread = "<div>reply" * 300 + "</div>" * 300
+    page = f"<body><article><p>First part, of the article.</p><div class=comments>{thread}<p>Late comment, made up.</p></div><p>Last part, of it.</p></article></body>"
+    assert html_text.main_text(page) == "First part, of the article. Last part, of it."
+
+
 def test_archives_are_read_back_through_the_index(spark, scratch):
     body = "é" * 80
     rows = [(3, "http://www.b.example/x?q=1", body), (1, "http://a.example/", body), (2, "http://b.example/x?q=1#f", "short"), (4, None, "short"), (5, "http://a.example/", None), (1, "http://a.example/", body)]
