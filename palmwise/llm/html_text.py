@@ -1,8 +1,8 @@
 """Main text of web pages by tag-path ratios.
 
-Text nodes are grouped by their path of tags from the root. Paths whose nodes hold much
-text and punctuation carry the article; the smallest element around them is its container,
-from which headings and short paragraphs are taken too. Elements that never belong to an
+Texts are grouped by the path of tags from the root to their block. Paths whose texts are long
+and hold much punctuation are the article. The element that holds nearly all of it is the article's
+own; headings, lists and short paragraphs are taken from there too, and from nowhere else. Elements that never belong to an
 article (menus, footers, adverts, comments and the like) are left out by tag or class name.
 """
 
@@ -39,27 +39,37 @@ BLOCKS_CLOSE_P = frozenset("address article aside blockquote div dl fieldset fig
 SCOPES = frozenset("ul ol dl table article section div body td th li dd".split())
 #: Elements that a search for one to end must look at; it passes over all others.
 LANDMARKS = SCOPES.union(*ENDS.values())
+#: Headings, paragraphs and lists: blocks that belong to the element around them.
+FLOW = frozenset("h1 h2 h3 h4 h5 h6 hgroup p li ul ol dl dt dd blockquote pre figure figcaption".split())
+CELLS = frozenset("td th caption".split())
+WHOLE_PAGE = frozenset({"", "html", "body"})
 PUNCTUATION = re.compile(r"[.,;:!?。，]")
 
 
 class Node:
     """An open or closed element; ``path`` numbers its path of tags within the page."""
 
-    __slots__ = ("tag", "parent", "path", "skipped", "depth", "in_article", "landmark")
+    __slots__ = ("tag", "parent", "path", "skipped", "depth", "article", "block", "landmark")
 
     def __init__(self, tag: str, parent: Node | None, skipped: bool, path: int = 0):
         self.tag, self.parent, self.skipped, self.path = tag, parent, skipped, path
         self.depth = parent.depth + 1 if parent else 0
-        self.in_article = tag == "article" or parent is not None and parent.in_article
+        #: The article element around this one, or else the main element.
+        self.article: Node | None = self if tag == "article" or tag == "main" and not parent.article else parent and parent.article
+        self.block: Node = parent.block if parent and tag in INLINE else self
         self.landmark = self if parent is None or tag in LANDMARKS else parent.landmark
 
 
 def _is_skipped(tag: str, attrs: str, parent: Node) -> bool:
-    if parent.skipped or tag in SKIPPED_TAGS or tag == "header" and not parent.in_article:
+    if parent.skipped or tag in SKIPPED_TAGS or tag == "header" and not (parent.article and parent.article.tag == "article"):
         return True
     return "=" in attrs and any(SKIPPED_NAMES.intersection(re.split(r"[\s_-]+", "".join(m.groups("")).lower())) for m in NAMES.finditer(attrs))
 
 
+#: Element, text, and whether it starts a block.
+Text = tuple[Node, str, bool]
+
+
 class Page:
     """Elements of a page while it is read; ``node`` is the innermost open one."""
 
@@ -95,8 +105,8 @@ class Page:
             self.leave(above.parent)
 
 
-def text_nodes(html: str) -> list[tuple[Node, str, bool]]:
-    """(element, text, starts a block) in page order, skipped elements left out."""
+def text_nodes(html: str) -> list[Text]:
+    """All texts in page order, without those of skipped elements."""
     page = Page()
     found, at, fresh = [], 0, True
 
@@ -119,52 +129,68 @@ def text_nodes(html: str) -> list[tuple[Node, str, bool]]:
     return [x for x in found if x[0] is not page.root or x[1].strip()]
 
 
-def path_scores(nodes: list[tuple[Node, str, bool]]) -> dict[int, float]:
-    """Text and punctuation per node of each tag path, smoothed with the paths beside it in page order."""
+def path_scores(texts: list[Text]) -> dict[int, float]:
+    """Text and punctuation per text of each block's tag path, smoothed with the paths beside it in page order.
+
+    Smoothing lifts a path to twice its own score at most: a short text beside the article stays low.
+    """
     size, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
-    for node, text, _ in nodes:
+    for node, text, _ in texts:
         if chars := len(text.strip()):
-            size[node.path] += chars
-            marks[node.path] += len(PUNCTUATION.findall(text))
-            count[node.path] += 1
+            path = node.block.path
+            size[path] += chars
+            marks[path] += len(PUNCTUATION.findall(text))
+            count[path] += 1
     paths = list(size)
     fused = [size[p] / count[p] * (1 + marks[p] / count[p]) for p in paths]
-    return {p: (fused[max(0, i - 1)] + 2 * fused[i] + fused[min(len(paths) - 1, i + 1)]) / 4 for i, p in enumerate(paths)}
-
-
-def _container(nodes: list[tuple[Node, str, bool]], threshold: float) -> Node | None:
-    scores = path_scores(nodes)
-    if not scores:
-        return None
-    least = threshold * max(scores.values())
-    common: Node | None = None
-    for node, text, _ in nodes:
-        if text.strip() and scores[node.path] >= least:
-            common = common or node
-            while node is not common:
-                if node.depth >= common.depth:
-                    node = node.parent
-                else:
-                    common = common.parent
-    while common.parent and (common.tag in INLINE or common.tag in {"p", "h1", "h2", "h3", "li", "ul", "ol", "blockquote"}):
-        common = common.parent
-    return common
+    last = len(paths) - 1
+    return {p: min(2 * fused[i], (fused[max(0, i - 1)] + 2 * fused[i] + fused[min(last, i + 1)]) / 4) for i, p in enumerate(paths)}
+
+
+def _own_element(content: list[Text]) -> Node:
+    """The smallest element that holds four fifths of the article's text, or the article or main element around it."""
+    held: dict[Node, int] = defaultdict(int)
+    for node, text, _ in content:
+        held[node.block] += len(text.strip())
+    least = 0.8 * sum(held.values())
+    levels: dict[int, set[Node]] = defaultdict(set)
+    for node in held:
+        levels[node.depth].add(node)
+    depth = max(levels)
+    while not (found := [n for n in levels[depth] if held[n] >= least]):
+        for node in levels.pop(depth):
+            held[node.parent] += held[node]
+            levels[depth - 1].add(node.parent)
+        depth -= 1
+    own = found[0]
+    if own.tag not in WHOLE_PAGE and any(node.block is own for node, _, _ in content) and own.parent.tag not in WHOLE_PAGE:
+        own = own.parent
+    while own.parent and own.tag in FLOW:
+        own = own.parent
+    return own.article or own
 
 
 def main_text(html: str | None, threshold: float = 0.1) -> str:
     """The article of a page, with white space and breaks between blocks as single spaces; empty if there is none."""
-    nodes = text_nodes(html or "")
-    container = _container(nodes, threshold)
-    parts, inside = [], {container: True, None: False}
-    for node, text, starts_block in nodes if container else ():
-        way = []
-        while node not in inside:
-            way.append(node)
-            node = node.parent
-        inside.update(dict.fromkeys(way, inside[node]))
+    texts = text_nodes(html or "")
+    scores = path_scores(texts)
+    if not scores:
+        return ""
+    least = threshold * max(scores.values())
+    chosen = {path for path, score in scores.items() if score >= least}
+    own = _own_element([x for x in texts if x[0].block.path in chosen])
+    parts, inside = [], {own: True, None: False}
+    for node, text, starts_block in texts:
+        block, way = node.block, []
+        above = block
+        while above not in inside:
+            way.append(above)
+            above = above.parent
+        # Outside any element of its own, an article has only what stands directly in the page.
+        inside.update((x, inside[above] and (own.tag not in WHOLE_PAGE or x.tag in FLOW)) for x in way[::-1])
         if starts_block:
             parts.append(" ")
-        if inside[node]:
+        if block.path in chosen or inside[block] and (block is own or block.tag in FLOW or block.tag in CELLS):
             parts.append(text)
     return " ".join("".join(parts).split())
 
@@ -172,7 +198,7 @@ def main_text(html: str | None, threshold: float = 0.1) -> str:
 def extract_text(pages: DataFrame, threshold: float = 0.1) -> DataFrame:
     """page_id, url, text and n_chars (code points) for every row of ``pages``; a null html gives an empty text.
 
-    Paths that score at least ``threshold`` of a page's best path mark the article.
+    Paths that score at least ``threshold`` of a page's best path are the article.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,6 +38,14 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert [r["n_chars"] for r in html_text.extract_text(rows).orderBy("page_id").collect()] == [64, 0, 0, 5]
 
 
+def test_short_texts_beside_the_article_are_left_out():
+    long = "A long article, with several parts, and marks. " * 8
+    page = f"<body><div>Site slogan</div><div id=main><h1>Head</h1><p>{long}</p><p>Short</p></div><div>Copyright</div></body>"
+    assert html_text.main_text(page) == f"Head {long}Short"
+    page = f"<body><div>Site slogan</div><section><p>{long}</p></section><section><p>{long}</p></section><div>Copyright</div></body>"
+    assert html_text.main_text(page) == f"{long}{long}".strip()
+
+
 def test_deeply_nested_parts_stay_in_their_element():
     thread = "<div>reply" * 300 + "</div>" * 300
     page = f"<body><article><p>First part, of the article.</p><div class=comments>{thread}<p>Late comment, made up.</p></div><p>Last part, of it.</p></article></body>"
