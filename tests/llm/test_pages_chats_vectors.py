@@ -46,6 +46,15 @@ def test_short_texts_beside_the_article_are_left_out():
     assert html_text.main_text(page) == f"{long}{long}".strip()
 
 
+def test_layout_names_around_the_article_do_not_remove_it():
+    long = "A long article, with several parts, and marks. " * 8
+    inner = f"<h1>Head</h1><p>{long}</p><div class=comments><p>Nice, thanks, great.</p></div>"
+    for page in (f'<body class="single right-sidebar"><div>{inner}</div></body>', f'<body><div>Slogan</div><div class="content with-sidebar">{inner}</div></body>'):
+        assert html_text.main_text(page) == f"Head {long}".strip()
+    thread = f"<div class=comments><p>{long * 3}</p></div>"
+    assert html_text.main_text(f"<body><article><p>{long}</p>{thread}</article></body>") == long.strip()
+
+
 def test_deeply_nested_parts_stay_in_their_element():
     thread = "<div>reply" * 300 + "</div>" * 300
     page = f"<body><article><p>First part, of the article.</p><div class=comments>{thread}<p>Late comment, made up.</p></div><p>Last part, of it.</p></article></body>"
