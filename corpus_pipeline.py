@@ -23,11 +23,16 @@ def keep_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest doc_id; rows that share a doc_id are one document."""
-    groups = jaccard.similar_documents(docs)
-    key = F.xxhash64("doc_id").alias("doc_key")
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key)
-    return docs.select("*", key).join(first, "doc_key", "left_semi").dropDuplicates(["doc_key"]).select(DOCUMENT_COLUMNS)
+    """Of each group of near copies keep the document with the smallest doc_id, a missing one last.
+
+    Rows are told apart by doc_id and text, so different texts under one doc_id, or under none, all count.
+    """
+    keyed = docs.withColumn("doc_key", F.xxhash64("doc_id", "text"))
+    groups = jaccard.similar_documents(keyed.select(F.col("doc_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("doc_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "doc_key")
+    ids = keyed.select("doc_key", "doc_id").distinct()
+    first = groups.distinct().join(ids, "doc_key").groupBy("component_id").agg(F.min(order).alias("first")).select("first.doc_key")
+    return keyed.join(first, "doc_key", "left_semi").dropDuplicates(["doc_key"]).select(DOCUMENT_COLUMNS)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
