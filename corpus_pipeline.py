@@ -16,10 +16,10 @@ from palmwise.session import new_run_dir
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents without any language; a missing lang is filled in."""
-    found = language.identify_languages(docs, language.fit_languages(docs))
-    known = found.where(F.col("lang_pred") != language.UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(DOCUMENT_COLUMNS)
+    """Drop documents without any letter; a missing lang is filled in if the others tell how."""
+    found = language.identify_languages(docs, language.fit_languages(docs)).where(F.col("text").rlike(r"\p{L}"))
+    learned = F.when(F.col("lang_pred") != language.UNKNOWN, F.col("lang_pred"))
+    return found.withColumn("lang", F.coalesce("lang", learned)).select(DOCUMENT_COLUMNS)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

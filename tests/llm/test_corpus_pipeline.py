@@ -11,3 +11,8 @@ def test_different_texts_survive_under_one_doc_id(spark):
     docs = spark.createDataFrame([(i, t, None, None, len(t)) for i, t in rows], DOCS)
     kept = corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()
     assert {(r["doc_id"], r["text"]) for r in kept} == {(None, texts[0]), (None, texts[1]), (7, texts[2]), (5, texts[3])} and len(kept) == 4
+
+
+def test_documents_without_any_label_are_kept(spark):
+    docs = spark.createDataFrame([(1, "Some words", None, None, 10), (2, "é", None, None, 1), (3, "12 %", None, None, 4), (4, None, None, None, None)], DOCS)
+    assert sorted((r["doc_id"], r["lang"]) for r in corpus_pipeline.keep_languages(spark, docs, "").collect()) == [(1, None), (2, None)]
