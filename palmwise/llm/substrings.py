@@ -176,47 +176,54 @@ def repeated_spans(keyed: DataFrame, length: int, crowd: int) -> DataFrame:
     classes = segments.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.first("places").alias("places"), F.min(F.struct("doc_key", "start", "starts")).alias("at"))
     mixed = classes.groupBy("anchor").agg(F.sum("places").alias("places"), F.count("*").alias("kinds")).where("places > 1")
 
+    def segments_of(batch: pa.RecordBatch) -> Iterator[tuple[int, int, bytes]]:
+        for text, parts in zip(batch.column(text_at), batch.column(batch.num_columns - 1).to_pylist()):
+            data = text.as_py().encode()
+            for p in parts:
+                yield p["anchor"], p["digest"], data[p["start"] : p["start"] + p["starts"] + length - 1]
+
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Whole segments by anchor; of a crowded anchor the hash of every string, which spreads them over tasks."""
         for batch in slices(batches):
-            rows = []
-            for text, parts in zip(batch.column(text_at), batch.column(batch.num_columns - 1).to_pylist()):
-                data = text.as_py().encode()
-                for p in parts:
-                    segment, own = data[p["start"] : p["start"] + p["starts"] + length - 1], (p["anchor"], p["digest"])
-                    if p["crowded"]:
-                        rows += [(xxhash.xxh3_64_intdigest(segment[i : i + length]) - 2**63, *own, i, None) for i in range(p["starts"])]
-                    else:
-                        rows.append((p["anchor"], *own, 0, segment))
-            columns = zip(*rows) if rows else [()] * 5
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["meeting", "anchor", "digest", "first", "bytes"])
+            columns = list(zip(*segments_of(batch))) or [()] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int64(), pa.binary()])], ["anchor", "digest", "bytes"])
+
+    def hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 50):
+            rows = [(xxhash.xxh3_64_intdigest(x[i : i + length]) - 2**63, anchor, digest, i) for anchor, digest, x in segments_of(batch) for i in range(len(x) - length + 1)]
+            columns = zip(*rows) if rows else [()] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int64(), pa.int64(), pa.int32()])], ["string", "anchor", "digest", "first"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def solve(rows: list[tuple], strings: list[tuple]) -> pa.RecordBatch:
-            found = [(anchor, digest, first, 1) for _, anchor, digest, first, _ in strings]
-            for (_, anchor, digest, _, _), positions in zip(rows, repeated_starts([r[4] for r in rows], length) if rows else ()):
+        def solve(rows: list[tuple]) -> pa.RecordBatch:
+            found = []
+            for (anchor, digest, _), positions in zip(rows, repeated_starts([r[2] for r in rows], length) if rows else ()):
                 found += [(anchor, digest, int(first), int(n)) for first, n in zip(*runs(positions))]
             columns = zip(*found) if found else [()] * 4
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int64(), pa.int32(), pa.int32()])], ["anchor", "digest", "first", "n"])
 
-        rows, strings, size = [], [], 0
+        rows, size = [], 0
         each = (row for batch in slices(batches) for row in zip(*(c.to_pylist() for c in batch.columns)))
         for _, own in groupby(each, key=lambda r: r[0]):
             own = list(own)
-            rows += [r for r in own if r[4] is not None]
-            same = [r for r in own if r[4] is None]
-            strings += same if len(same) > 1 else []
-            size += sum(len(r[4] or b"") for r in own) + 100 * len(same)
+            rows += own
+            size += sum(len(r[2]) for r in own)
             if size > SORTED_BYTES:
-                yield solve(rows, strings)
-                rows, strings, size = [], [], 0
-        yield solve(rows, strings)
-
-    parts = classes.drop("places").join(mixed, "anchor").select("at.*", "anchor", "digest", (F.col("kinds") > crowd).alias("crowded"))
-    wanted = parts.groupBy("doc_key").agg(F.collect_list(F.struct("start", "starts", "anchor", "digest", "crowded")).alias("parts"))
-    texts = keyed.join(wanted, "doc_key").select(*(keyed[c] for c in keyed.columns), "parts").mapInArrow(fetch, "meeting long, anchor long, digest long, first int, bytes binary")
-    partly = texts.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(compare, "anchor long, digest long, first int, n int")
+                yield solve(rows)
+                rows, size = [], 0
+        yield solve(rows)
+
+    parts = classes.drop("places").join(mixed, "anchor").select("at.*", "anchor", "digest", "kinds")
+
+    def texts_with(chosen: DataFrame) -> DataFrame:
+        wanted = chosen.groupBy("doc_key").agg(F.collect_list(F.struct("start", "starts", "anchor", "digest")).alias("parts"))
+        return keyed.join(wanted, "doc_key").select(*(keyed[c] for c in keyed.columns), "parts")
+
+    whole = texts_with(parts.where(F.col("kinds") <= crowd)).mapInArrow(fetch, "anchor long, digest long, bytes binary")
+    partly = whole.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "anchor long, digest long, first int, n int")
+    # A string can be as common as documents are many, so Spark counts and joins the hashes; no task holds all rows of one.
+    strings = texts_with(parts.where(F.col("kinds") > crowd)).mapInArrow(hash_strings, "string long, anchor long, digest long, first int")
+    repeated = strings.groupBy("string").count().where("count > 1").select("string")
+    partly = partly.union(strings.join(repeated, "string").select("anchor", "digest", "first", F.lit(1).alias("n")))
     wholly = classes.where("copies > 1").select("anchor", "digest", F.lit(0).alias("first"), F.col("at.starts").alias("n"))
     return segments.join(wholly.union(partly), ["anchor", "digest"]).select("doc_key", (F.col("start") + F.col("first")).alias("first"), "n")
 

@@ -79,6 +79,11 @@ def test_repeats_are_removed_byte_for_byte(docs, crowd):
     assert sorted((r[0], bytes(r[1]), *r[2:]) for r in got.collect()) == sorted(expected)
 
 
+def test_strings_of_crowded_anchors_are_counted_before_the_shuffle(docs, capsys):
+    substrings.remove_repeats(docs, crowd=0).explain()
+    assert "keys=[string#" in (plan := capsys.readouterr().out) and "partial_count(1)" in plan.split("keys=[string#")[-1]
+
+
 def test_suffix_array_orders_all_suffixes():
     rng = random.Random(1)
     for letters in (b"ab", b"a\x00\xff", bytes(range(40))):
