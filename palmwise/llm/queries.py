@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palmwise.llm import html_text, jaccard, language, mixing, packing, quality, substrings, vectors, warc
+from palmwise.llm import html_text, jaccard, language, lexical, mixing, packing, passages, prefixes, quality, substrings, vectors, warc
 from palmwise.llm.tables import read_table
 from palmwise.session import new_run_dir
 
@@ -69,3 +69,34 @@ def repeated_strings_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that repeat anywhere."""
     kept = substrings.remove_repeats(read_table(spark, base_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def opening_tree(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every sequence of first turns with its members, its place in the tree and what sharing it saves."""
+    nodes, ends = prefixes.prefix_tree(turns, conversations)
+    found = nodes.join(prefixes.id_list_digests(ends), prefixes.NODE, "left")
+    none = F.sha2(F.lit("").cast("binary"), 256)
+    return found.select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("ends_sha256", none).alias("ends_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical.best_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def text_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labels of four of five documents; the rest are held out."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    docs = docs.withColumn("held_out", F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0)
+    model = passages.fit_quality(docs.where("not held_out"), read_table(spark, base_dir, "labels"))
+    scored = passages.score_quality(docs, model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
