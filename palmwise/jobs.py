@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from palmwise.operators import quality
 from palmwise.params import DEFAULT
-from palmwise.plans import clean, markets, marts, reports, runs
+from palmwise.plans import clean, markets, marts, replay, reports, runs, trade
 from palmwise.session import materialize, materialize_all, new_run_dir
 from palmwise.sources import normalize, scans
 from palmwise.sources.scans import read_source
@@ -177,6 +177,11 @@ def mart_competitiveness(spark: SparkSession, base_dir: str) -> DataFrame:
     return _marts(spark, base_dir)["mart_competitiveness"]
 
 
+def replay_monthly_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What every past monthly run would have published with the data of its time, against today's verdict."""
+    return replay.replay_runs(_sources(spark, base_dir))
+
+
 def validate_spreads(spark: SparkSession, base_dir: str) -> DataFrame:
     return runs.validate_spreads(transform_all_spreads(spark, base_dir))
 
@@ -243,6 +248,11 @@ def dual_support_months(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.dual_support_months(transform_all_spreads(spark, base_dir))
 
 
+def pogo_zone_spells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each subsidy zone lasted and which price tipped the spread into it."""
+    return reports.pogo_zone_spells(transform_all_spreads(spark, base_dir))
+
+
 def currency_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.currency_gap_table(transform_currency_rates(spark, base_dir))
 
@@ -340,6 +350,11 @@ def supply_balance_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalize.supply_balance(_src(spark, base_dir, "psd_rows"))
 
 
+def audit_supply_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether every supply balance adds up, as its figures can come from different releases."""
+    return reports.audit_supply_balance(_src(spark, base_dir, "psd_rows"))
+
+
 def supply_revision_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.supply_revision_summary(_src(spark, base_dir, "psd_rows"))
 
@@ -389,6 +404,20 @@ def trade_partner_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.trade_partner_changes(trade_flow_shares(spark, base_dir))
 
 
+def trade_refetch_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The trade requests to repeat: ranges of years asked for but never answered."""
+    return trade.refetch_plan(_src(spark, base_dir, "trade_responses"))
+
+
+def reconcile_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Palm-oil exports of the trade records against those of the supply balance."""
+    return trade.reconcile_exports(
+        _src(spark, base_dir, "trade_responses"),
+        scans.code_list_entries(_src(spark, base_dir, "code_lists")),
+        _src(spark, base_dir, "psd_rows"),
+    )
+
+
 def stocks_to_use_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ending stocks over industrial use plus exports, a tightness measure of each supply balance."""
     return reports.stocks_to_use_ratio(supply_balance_wide(spark, base_dir))
@@ -491,6 +520,21 @@ def build_marts(spark: SparkSession, base_dir: str, store: TableStore | None = N
     return runs.build_marts(store)
 
 
+def publish_marts(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Build the marts, test all published tables and report on each; a failed test raises nothing yet."""
+    if store is None:
+        store = _store(spark, "publish_marts")
+        runs.monthly_full_run(store, raw_batches(spark, base_dir), _quarantine(spark, base_dir))
+    return runs.publish_marts(store, quality_checks())
+
+
+def publish_or_fail(spark: SparkSession, base_dir: str, store: TableStore) -> DataFrame:
+    """The scheduled publish job: as ``publish_marts``, but it ends as failed if an error test failed."""
+    report = publish_marts(spark, base_dir, store)
+    runs.enforce_quality(store.read("data_tests"))
+    return report
+
+
 def csv_snapshots(spark: SparkSession, base_dir: str) -> dict:
     """The four cleaned snapshots and their column lists."""
     mixed = monthly_quotes_mixed(spark, base_dir)

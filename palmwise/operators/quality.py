@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 from typing import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from palmwise.functions.scalar import round_half_even
+
 
 @dataclass(frozen=True)
 class Check:
@@ -96,6 +99,29 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     return report.withColumn("status", status)
 
 
+@dataclass(frozen=True)
+class Identity:
+    """Two sums of columns that must be equal."""
+
+    name: str
+    expected: tuple[str, ...]
+    actual: tuple[str, ...]
+
+
+def check_identities(df: DataFrame, keys: Sequence[str], identities: Sequence[Identity], scale: int = 2) -> DataFrame:
+    """One row per row of ``df`` and identity: check_name, expected, actual and their rounded difference.
+
+    An identity is left out where one of its figures is missing. The rows are read once for all identities.
+    """
+
+    def total(columns: Sequence[str]) -> Column:
+        return reduce(lambda a, b: a + b, [F.col(c) for c in columns])
+
+    rows = [F.struct(F.lit(i.name).alias("check_name"), total(i.expected).alias("expected"), total(i.actual).alias("actual")) for i in identities]
+    checked = df.select(*keys, F.inline(F.array(*rows))).dropna(subset=["expected", "actual"])
+    return checked.withColumn("difference", round_half_even(F.col("actual") - F.col("expected"), scale))
+
+
 def check_spot_values(
     df: DataFrame,
     time: str,

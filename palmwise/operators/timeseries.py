@@ -9,7 +9,7 @@ partition holds twelve rows per year of one series.
 from __future__ import annotations
 
 import datetime as dt
-from typing import Mapping, Sequence
+from typing import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -188,3 +188,20 @@ def latest_periods(df: DataFrame, time: str, n: int, keys: Sequence[str] = (), r
     """The ``n`` latest rows of each series, numbered 1 for the latest."""
     w = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(F.col(time).desc())
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= n)
+
+
+def number_runs(
+    df: DataFrame,
+    time: str,
+    breaks: Callable[[Callable[[str], Column]], Column],
+    keys: Sequence[str] = (),
+    out: str = "run",
+) -> DataFrame:
+    """Number the unbroken sequences of rows of each series.
+
+    A new one starts where ``breaks`` holds; it is given a function that yields a
+    column's value in the row before (NULL in the first row), and NULL breaks nothing.
+    """
+    w = _series_window(keys, time)
+    marked = df.withColumn("_starts", breaks(lambda c: F.lag(c).over(w)))
+    return marked.withColumn(out, F.count_if("_starts").over(w.rowsBetween(Window.unboundedPreceding, 0))).drop("_starts")

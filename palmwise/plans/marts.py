@@ -9,6 +9,7 @@ exact.
 from __future__ import annotations
 
 from decimal import Decimal
+from typing import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,9 +60,9 @@ STAGING = {
 }
 
 
-def staging(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
-    """Cast each column to its staging type."""
-    return df.select(*[F.col(c).cast(t).alias(c) for c, t in columns])
+def staging(df: DataFrame, columns: list[tuple[str, str]], keys: Sequence[str] = ()) -> DataFrame:
+    """Cast each column to its staging type; ``keys`` come first, unchanged."""
+    return df.select(*keys, *[F.col(c).cast(t).alias(c) for c, t in columns])
 
 
 def staging_sql(source_table: str, columns: list[tuple[str, str]]) -> str:
@@ -163,25 +164,28 @@ def mart_substitution_spreads(stg_prices: DataFrame, spreads: DataFrame) -> Data
     )
 
 
-def mart_competitiveness(spreads: DataFrame, stg_supply: DataFrame, stg_fx: DataFrame, params: Params = DEFAULT) -> DataFrame:
+def mart_competitiveness(
+    spreads: DataFrame, stg_supply: DataFrame, stg_fx: DataFrame, params: Params = DEFAULT, keys: Sequence[str] = ()
+) -> DataFrame:
     """Every monthly signal in one row, with mandate, supply, decimal currencies and a verdict."""
+    on = [*keys, "month_date"]
     supply = stg_supply.select(
-        "month_date",
+        *on,
         F.col("market_year").alias("_market_year"),
         _mmt("industrial_consumption_1000mt").alias("biodiesel_allocation_mmt"),
         _mmt("exports_1000mt").alias("exports_mmt"),
         F.col("biodiesel_share_pct").alias("_share"),
     )
     fx = stg_fx.select(
-        "month_date",
+        *on,
         F.col("usd_myr").alias("_usd_myr"),
         F.col("usd_idr").alias("_usd_idr"),
         F.col("myr_indexed").alias("_myr_indexed"),
         F.col("idr_indexed").alias("_idr_indexed"),
     )
-    joined = spine_join(spreads, supply, fx)
+    joined = spine_join(spreads, supply, fx, on=on)
     return joined.select(
-        "month_date",
+        *on,
         F.col("_market_year").alias("market_year"),
         "biodiesel_allocation_mmt",
         "exports_mmt",

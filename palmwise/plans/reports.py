@@ -9,9 +9,10 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from palmwise.functions.scalar import invert_rate, marketing_year_start, nan_to_null
+from palmwise.functions.scalar import invert_rate, marketing_year_start, nan_to_null, round_half_even
 from palmwise.functions.signals import currency_gap, dual_support_flag, price_cycle
 from palmwise.operators import profile
+from palmwise.operators.quality import Identity, check_identities
 from palmwise.operators.relational import (
     common_months_join,
     flag_reliable,
@@ -23,6 +24,7 @@ from palmwise.operators.relational import (
 from palmwise.operators.timeseries import (
     latest_periods,
     missing_months,
+    number_runs,
     rebase_index,
     resample_monthly,
     rolling_zscore,
@@ -44,6 +46,40 @@ def dual_support_months(spreads: DataFrame, params: Params = DEFAULT) -> DataFra
     )
 
 
+def pogo_zone_spells(spreads: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Unbroken sequences of months in one subsidy zone, and which price tipped the spread into it.
+
+    The changes lead from the month before a spell to its first month. Months without
+    a row don't break a spell.
+    """
+    before = Window.orderBy("month_date")
+    gasoil = F.lit(params.barrels_per_tonne_float) * F.col("brent_crude_usd")
+    priced = spreads.select("month_date", "pogo_zone", "pogo_spread", "cpo_price", gasoil.alias("gasoil"))
+    changed = priced.withColumns({f"{c}_change": round_half_even(F.col(c) - F.lag(c).over(before), 4) for c in ("cpo_price", "gasoil")})
+    spells = number_runs(changed, "month_date", lambda previous: ~F.col("pogo_zone").eqNullSafe(previous("pogo_zone")))
+    first = [F.min_by(F.struct("pogo_zone", "cpo_price_change", "gasoil_change"), "month_date").alias("first")]
+    rows = spells.groupBy("run").agg(
+        F.min("month_date").alias("first_month"),
+        F.max("month_date").alias("last_month"),
+        F.count("*").alias("months"),
+        F.min("pogo_spread").alias("min_spread"),
+        F.max("pogo_spread").alias("max_spread"),
+        *first,
+    )
+    palm, gas = F.abs("first.cpo_price_change"), F.abs("first.gasoil_change")
+    return rows.select(
+        "first_month",
+        "last_month",
+        "first.pogo_zone",
+        "months",
+        "min_spread",
+        "max_spread",
+        F.col("first.cpo_price_change").alias("cpo_change"),
+        F.col("first.gasoil_change").alias("gasoil_change"),
+        F.when(palm > gas, "PALM OIL").when(palm < gas, "GAS OIL").when(palm == gas, "BOTH").alias("driver"),
+    )
+
+
 def currency_gap_table(fx: DataFrame) -> DataFrame:
     """Rupiah index minus ringgit index, and whether the rupiah weakened more."""
     gap = currency_gap("idr_indexed", "myr_indexed")
@@ -448,3 +484,38 @@ def missing_months_clean(tables: dict[str, DataFrame]) -> DataFrame:
     """Calendar months absent from each clean monthly table between its first and last month."""
     gaps = {name: missing_months(df.select("month_date"), "month_date") for name, df in tables.items()}
     return union_labelled(gaps, "table_name").select("table_name", "month_date")
+
+
+# ---------------------------------------------------------------- supply balances that must add up
+
+BALANCE_FIGURES = {
+    20: "beginning_stocks",
+    28: "production",
+    57: "imports",
+    86: "total_supply",
+    88: "exports",
+    125: "domestic_consumption",
+    176: "ending_stocks",
+    178: "total_distribution",
+}
+BALANCE_IDENTITIES = (
+    Identity("supply", ("beginning_stocks", "production", "imports"), ("total_supply",)),
+    Identity("distribution", ("exports", "domestic_consumption", "ending_stocks"), ("total_distribution",)),
+    Identity("balance", ("total_supply",), ("total_distribution",)),
+    Identity("carry_in", ("stocks_before",), ("beginning_stocks",)),
+)
+
+
+def audit_supply_balance(psd: DataFrame) -> DataFrame:
+    """Whether every commodity's and country's balance adds up in each marketing year, and carries its stocks over.
+
+    The figures of a balance are the latest lines of the bulk file, which can come from different releases.
+    """
+    lines = psd.where(F.col("Attribute_ID").isin(list(BALANCE_FIGURES)) & nan_to_null("Value").isNotNull())
+    latest = [F.max_by("Value", F.when(F.col("Attribute_ID") == a, F.col("row_no"))).alias(name) for a, name in BALANCE_FIGURES.items()]
+    keys = [F.col("Commodity_Code").alias("commodity_code"), F.col("Country_Code").alias("country_code"), F.col("Market_Year").alias("market_year")]
+    balances = lines.groupBy(*keys).agg(*latest)
+    by_year = Window.partitionBy("commodity_code", "country_code").orderBy("market_year")
+    is_next = F.lag("market_year").over(by_year) == F.col("market_year") - 1
+    carried = balances.withColumn("stocks_before", F.when(is_next, F.lag("ending_stocks").over(by_year)))
+    return check_identities(carried, ["commodity_code", "country_code", "market_year"], BALANCE_IDENTITIES)

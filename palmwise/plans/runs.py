@@ -9,12 +9,12 @@ ends with the same stored tables.
 from __future__ import annotations
 
 import logging
-from typing import Callable
+from typing import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from palmwise.operators.quality import check_null_counts, check_spot_values
+from palmwise.operators.quality import Check, check_null_counts, check_spot_values, run_checks
 from palmwise.params import DEFAULT, Params
 from palmwise.plans import clean, marts
 from palmwise.schemas import RAW_KEYS, RAW_TABLES
@@ -169,8 +169,6 @@ def enforce_quality(report: DataFrame) -> DataFrame:
 
 def test_published_tables(store: TableStore, checks) -> DataFrame:
     """Run the declared data tests over the stored clean tables and marts; errors fail the run."""
-    from palmwise.operators.quality import run_checks
-
     names = sorted({c.table for c in checks})
     tables = {n: store.read(n) for n in names}
     missing = [n for n, df in tables.items() if df is None]
@@ -183,13 +181,9 @@ def test_published_tables(store: TableStore, checks) -> DataFrame:
 
 
 def publish_staging(store: TableStore) -> dict[str, str]:
-    """Create the staging views as SQL over the stored clean tables, so they follow later changes."""
-    spark = store.spark
-    views = {}
-    for view, (source, columns) in marts.STAGING.items():
-        spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS {marts.staging_sql(store.table_name(source), columns)}")
-        views[view] = view
-    return views
+    """Publish the staging views over the stored clean tables, so they follow later changes; view names by model."""
+    store.publish_views({view: marts.staging_sql(f"{{database}}.{source}", columns) for view, (source, columns) in marts.STAGING.items()})
+    return {view: store.table_name(view) for view in marts.STAGING}
 
 
 def build_marts(store: TableStore, params: Params = DEFAULT) -> DataFrame:
@@ -198,12 +192,10 @@ def build_marts(store: TableStore, params: Params = DEFAULT) -> DataFrame:
     for name in ["commodity_prices", "currency_rates", "indonesia_supply", "all_spreads"]:
         if store.read(name) is None:
             raise RunFailed(f"clean table {name} is missing")
-    publish_staging(store)
-    stg_p = spark.table("stg_commodity_prices")
-    stg_f = spark.table("stg_currency_rates")
-    stg_s = spark.table("stg_indonesia_supply")
+    views = publish_staging(store)
+    stg_p, stg_f, stg_s = (spark.table(views[v]) for v in ("stg_commodity_prices", "stg_currency_rates", "stg_indonesia_supply"))
     spreads = spark.table(store.table_name("all_spreads"))
-    rows = [(v, "view", spark.table(v).count()) for v in marts.STAGING]
+    rows = [(model, "view", spark.table(view).count()) for model, view in views.items()]
     built = {
         "mart_policy_tracker": marts.mart_policy_tracker(stg_s, stg_p, params),
         "mart_demand_signal": marts.mart_demand_signal(stg_p, spreads, stg_f, params),
@@ -215,6 +207,27 @@ def build_marts(store: TableStore, params: Params = DEFAULT) -> DataFrame:
     return _report(spark, rows, "model string, kind string, rows bigint")
 
 
+def publish_marts(store: TableStore, checks: Sequence[Check], params: Params = DEFAULT) -> DataFrame:
+    """Build the marts, run all data tests on the stored tables and report per table and for the run.
+
+    A failed error test gives its table the status ``fail`` and the run ``failed``; a failed warning
+    only ``warn``. Nothing is raised, so that every test is reported; the single results are stored as
+    ``data_tests``, on which ``enforce_quality`` ends the job.
+    """
+    build_marts(store, params)
+    tables = sorted({c.table for c in checks})
+    store.replace("data_tests", run_checks({name: store.read(name) for name in tables}, checks))
+    failed = {s: F.count_if(F.col("status") == s) for s in ("error", "warn")}
+    tested = store.read("data_tests").groupBy("table_name").agg(
+        F.count("*").alias("tests"), failed["error"].alias("errors"), failed["warn"].alias("warnings")
+    )
+    status = F.when(F.col("errors") > 0, "fail").when(F.col("warnings") > 0, "warn").otherwise("pass")
+    run_status = F.when(F.max("errors").over(Window.partitionBy()) > 0, "failed").otherwise("ok")
+    sizes = _report(store.spark, [(name, store.rows(name)) for name in tables], "table_name string, rows bigint")
+    joined = sizes.join(tested, "table_name")
+    return joined.select("table_name", "rows", "tests", "errors", "warnings", status.alias("status"), run_status.alias("run_status"))
+
+
 def export_csv(df: DataFrame, path: str, columns: list[str]) -> tuple[int, str]:
     """Write chosen columns as header CSV (dates as yyyy-MM-dd); return data lines and header."""
     from pyspark.sql import Observation

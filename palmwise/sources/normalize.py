@@ -57,13 +57,14 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
-def daily_quote_table(quotes: DataFrame, params: Params = DEFAULT) -> DataFrame:
+def daily_quote_table(quotes: DataFrame, params: Params = DEFAULT, keys: tuple[str, ...] = ()) -> DataFrame:
     """Raw daily table: the latest close of each core ticker per date, one column per ticker.
 
     FX closes stay in US dollars per local unit; soybean futures go from
     cents to dollars. Dates whose values are all NULL are dropped. Winner
     selection and the pivot share one shuffle on the date. Of fetches made at
-    the same time the greatest close wins, as in ``latest_quotes``.
+    the same time the greatest close wins, as in ``latest_quotes``. ``keys`` name
+    columns that part the quotes into tables of their own.
     """
     tickers = params.tickers
     picked = quotes.where(F.col("ticker").isin(list(tickers)) & (F.col("quote_date") >= F.lit(params.start_date)))
@@ -72,13 +73,13 @@ def daily_quote_table(quotes: DataFrame, params: Params = DEFAULT) -> DataFrame:
         F.max(F.when(F.col("ticker") == F.lit(t), version)).alias(out)
         for t, out in tickers.items()
     ]
-    wide = picked.groupBy(F.col("quote_date").alias("date")).agg(*aggs)
+    wide = picked.groupBy(*keys, F.col("quote_date").alias("date")).agg(*aggs)
     values = {}
     for t, out in tickers.items():
         close = F.col(f"{out}.close")
         values[out] = close / F.lit(100.0) if t == "ZS=F" else close
     cols = list(tickers.values())
-    result = wide.select("date", *[values[c].alias(c) for c in cols])
+    result = wide.select(*keys, "date", *[values[c].alias(c) for c in cols])
     return drop_missing(result, cols, how="all")
 
 
@@ -204,7 +205,8 @@ def supply_balance(
 
     Lines with NULL Value are dropped before picking the line with the
     largest ``row_no``; descriptions are ignored. Optional filters on
-    commodity, country and first year are pushed to the scan.
+    commodity, country and first year are pushed to the scan. ``keys`` other than
+    the two codes are columns of ``psd``.
     """
     attrs = params.supply_attributes
     codes: dict[str, object] = {"Attribute_ID": list(attrs)}
@@ -220,12 +222,12 @@ def supply_balance(
         for a, out in attrs.items()
     ]
     group = {"commodity_code": F.col("Commodity_Code"), "country_code": F.col("Country_Code")}
-    wide = kept.groupBy(*[group[k].alias(k) for k in keys], F.col("Market_Year").alias("market_year")).agg(*aggs)
+    wide = kept.groupBy(*[group.get(k, F.col(k)).alias(k) for k in keys], F.col("Market_Year").alias("market_year")).agg(*aggs)
     share = share_pct("industrial_consumption_1000mt", "production_1000mt")
     return wide.withColumn("biodiesel_share_pct", share)
 
 
-def supply_table(psd: DataFrame, params: Params = DEFAULT) -> DataFrame:
+def supply_table(psd: DataFrame, params: Params = DEFAULT, keys: tuple[str, ...] = ()) -> DataFrame:
     """Raw annual supply table of one commodity and country from the first marketing year."""
     return supply_balance(
         psd,
@@ -233,7 +235,7 @@ def supply_table(psd: DataFrame, params: Params = DEFAULT) -> DataFrame:
         commodity=params.supply_commodity,
         country=params.supply_country,
         first_year=params.first_market_year,
-        keys=(),
+        keys=keys,
     )
 
 

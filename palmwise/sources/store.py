@@ -5,20 +5,23 @@ version folder; only after it is complete and valid does a ``_COMMITTED``
 marker make it current, so a failed or rejected write leaves the previous
 version in place. The current version is also registered as a catalog table
 (``<database>.<name>``) whose location moves on every commit, so SQL views
-defined over it follow later changes. One writer per table is assumed.
+defined over it follow later changes. Views are kept in the store too: a later
+session gets all tables and views back with ``attach``. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import dataclass
-from typing import Callable, Iterable, Sequence
+from typing import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 COMMIT_MARKER = "_COMMITTED"
 REJECT_TAG = "[rejected batch] "
+VIEWS = "published_views"
 
 
 class RejectedBatch(ValueError):
@@ -39,7 +42,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.database = database or f"store_{uuid.uuid4().hex[:10]}"
+        self.database = database or f"store_{hashlib.sha256(self.root.encode()).hexdigest()[:10]}"
         self._counts: dict[str, tuple[str, int]] = {}
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
@@ -91,13 +94,6 @@ class TableStore:
             self._register(name, path)
         return self.spark.read.parquet(path)
 
-    def scan(self, name: str, columns: Sequence[str] | None = None) -> DataFrame | None:
-        """Chosen columns of a stored table's current version (all when not given)."""
-        df = self.read(name)
-        if df is None or columns is None:
-            return df
-        return df.select(*columns)
-
     def tables(self) -> list[str]:
         root = self._Path(self.root)
         if not self._fs.exists(root):
@@ -105,6 +101,30 @@ class TableStore:
         names = [s.getPath().getName() for s in self._fs.listStatus(root) if s.isDirectory()]
         return sorted(n for n in names if not n.startswith("_") and self.exists(n))
 
+    # ------------------------------------------------------------ views
+
+    def publish_views(self, definitions: Mapping[str, str]) -> None:
+        """Create views from SQL text in which ``{database}`` stands for the store's database.
+
+        The text is stored as well, so the views outlive the session whatever catalog it uses.
+        """
+        rows = self.spark.createDataFrame(sorted(definitions.items()), "view_name string, definition string")
+        known = self.read(VIEWS)
+        if known is None or rows.subtract(known).take(1):
+            self.upsert(VIEWS, rows, ["view_name"])
+        for name, definition in definitions.items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.table_name(name)} AS {definition.format(database=self.database)}")
+
+    def attach(self) -> list[str]:
+        """Make all tables and views of the store known to this session; returns their names in SQL."""
+        names = self.tables()
+        for name in names:
+            self._register(name, self.current_path(name))
+        views = dict(self.read(VIEWS).collect()) if VIEWS in names else {}
+        for name, definition in views.items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.table_name(name)} AS {definition.format(database=self.database)}")
+        return [self.table_name(n) for n in (*names, *views)]
+
     # ------------------------------------------------------------ writes
 
     def _write_version(
@@ -244,7 +264,7 @@ def load_tables(store: TableStore, batches: Iterable[tuple[str, Callable[[], Dat
         try:
             return (name, store.upsert(name, make(), key).rows, "")
         except Exception as exc:
-            return (name, 0, f"{type(exc).__name__}: {exc}"[:500])
+            return (name, 0, f"{type(exc).__name__}: {exc}")
 
     # Tables are independent: their jobs run concurrently on the cluster.
     items = list(batches)
