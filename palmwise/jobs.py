@@ -327,6 +327,11 @@ def describe_quotes_by_ticker(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.describe_quotes_by_ticker(replay_quote_fetches(spark, base_dir))
 
 
+def fetch_delay_by_ticker(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact median and tails of the delay between a quote's day and its fetches, to choose how long to refetch."""
+    return reports.fetch_delay_by_ticker(_src(spark, base_dir, "quotes_daily"))
+
+
 def approx_quote_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.approx_quote_quartiles(replay_quote_fetches(spark, base_dir))
 
@@ -608,6 +613,14 @@ def ingest_price_index_files(spark: SparkSession, folder: str) -> DataFrame:
     return normalize.price_index_table(scans.text_lines(spark, folder))
 
 
+INDEX_COLUMNS = ["food_price_index", "meat", "dairy", "cereals", "oils"]
+
+
+def scan_price_index_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Month and five indices of every line of landed price-index CSV files, taken by position."""
+    return scans.csv_preamble_scan(spark, folder, INDEX_COLUMNS)
+
+
 def land_supply_archives(spark: SparkSession, archive_dir: str, store: TableStore, member: str = "psd_oilseeds.csv") -> DataFrame:
     """Parse every supply archive in ``archive_dir`` once into the stored table
     ``supply_rows_landed``; archives without a usable member go to

@@ -28,7 +28,7 @@ def exact_quantiles(
 
     One aggregate, combined map-side. It holds a count for each distinct value of a
     series, which suits series of one value a day or month; for series without such
-    a bound use ``approx_quantiles``.
+    a bound use ``select_quantiles``.
     """
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     values = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
@@ -36,6 +36,56 @@ def exact_quantiles(
     return found.select("*", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]).drop("_q")
 
 
+def select_quantiles(
+    df: DataFrame,
+    value: str,
+    probs: Sequence[float],
+    keys: Sequence[str],
+    names: Sequence[str],
+    accuracy: int = 100_000,
+) -> DataFrame:
+    """The quantiles of ``exact_quantiles`` for series of any length, by selection.
+
+    A sketch of bounded size gives each quantile a narrow range of values that must hold it. The values
+    below the range are counted over the cluster; only those inside, about a 5,000th of a series, are
+    sorted, equal ones as one row. Returns the keys, ``n`` and one column per probability.
+    """
+    margin = 10 / accuracy
+    values = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    around = [min(max(p + side * margin, 0.0), 1.0) for p in probs for side in (-1, 1)]
+    same_series = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    sketch = values.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(
+        F.count("*").alias("n"), F.percentile_approx("_v", around, accuracy).alias("_range")
+    )
+    ranged = values.join(sketch, same_series)
+
+    # Per quantile: the position it needs, the values below its range and the neighbours of the range.
+    ranges = [F.struct(F.lit(i).alias("i"), F.col("_range")[2 * i].alias("low"), F.col("_range")[2 * i + 1].alias("high")) for i in range(len(probs))]
+    tagged = ranged.select(*keys, "n", "_v", F.explode(F.array(*ranges)).alias("q"))
+    low, high = F.col("_v") < F.col("q.low"), F.col("_v") > F.col("q.high")
+    place = F.when(low, -1).when(high, 1).otherwise(0)
+    inside = F.when(place == 0, F.col("_v"))
+    counted = tagged.groupBy(*keys, "n", F.col("q.i").alias("i"), place.alias("place"), inside.alias("_inside")).agg(
+        F.count("*").alias("times"), F.max("_v").alias("largest"), F.min("_v").alias("smallest")
+    )
+    in_order = Window.partitionBy(*keys, "i").orderBy("place", "_inside")
+    placed = counted.withColumn("last", F.sum("times").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - 1)
+
+    position = (F.col("n") - 1) * F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("i") + 1)
+    start = F.col("last") - F.col("times") + 1
+
+    def at(rank: Column) -> Column:
+        """The value at a rank: of the values outside the range only the nearest one is known."""
+        here = F.when(F.col("place") == 0, rank.between(start, F.col("last"))).when(F.col("place") < 0, rank == F.col("last")).otherwise(rank == start)
+        return F.max(F.when(here, F.when(F.col("place") < 0, F.col("largest")).otherwise(F.col("smallest"))))
+
+    floor, ceiling = at(F.floor(position)), at(F.ceil(position))
+    found = placed.groupBy(*keys, "n", "i").agg(floor.alias("a"), ceiling.alias("b"), F.max(position - F.floor(position)).alias("share"))
+    exact = F.when(F.col("a").isNull() | F.col("b").isNull(), F.raise_error(F.lit("a quantile lies outside its range: raise accuracy")).cast("double"))
+    exact = exact.otherwise(F.col("a") + (F.col("b") - F.col("a")) * F.col("share"))
+    return found.groupBy(*keys, "n").agg(*[F.max(F.when(F.col("i") == i, exact)).alias(name) for i, name in enumerate(names)])
+
+
 def describe_series(df: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, min, exact interpolated quartiles and max per series.
 

@@ -68,6 +68,7 @@ QUERY_BLOCKS: dict[str, str] = {
     "supply_balance_changes": "supply_balance_changes",
     "stocks_to_use_ratio": "stocks_to_use_ratio",
     "supply_revision_drift": "supply_revision_drift",
+    "fetch_delay_by_ticker": "fetch_delay_by_ticker",
     "pogo_zone_spells": "pogo_zone_spells",
     "audit_supply_balance": "audit_supply_balance",
     "trade_refetch_plan": "trade_refetch_plan",

@@ -204,6 +204,13 @@ def describe_quotes_by_ticker(latest: DataFrame) -> DataFrame:
     return profile.describe_series(latest, "close", ["ticker"]).where(F.col("n") >= 1)
 
 
+def fetch_delay_by_ticker(quotes: DataFrame) -> DataFrame:
+    """How many hours after its day each ticker's quotes are fetched, over all fetches ever made."""
+    hours = (F.unix_seconds("fetched_at") - F.unix_date("quote_date") * 86_400) / 3600
+    delays = quotes.select("ticker", hours.alias("hours"))
+    return profile.select_quantiles(delays, "hours", [0.5, 0.95, 0.99], ["ticker"], ["median_hours", "p95_hours", "p99_hours"]).withColumnRenamed("n", "fetches")
+
+
 def approx_quote_quartiles(latest: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of each ticker's closes with exact count, min and max."""
     return profile.approx_quantiles(latest, "close", ["ticker"], [0.25, 0.5, 0.75], ["q25", "median", "q75"], accuracy)

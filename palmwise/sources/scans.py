@@ -9,10 +9,12 @@ import zipfile
 from typing import Iterator, Sequence
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from palmwise.functions.scalar import INDEX_PERIOD, coerce_numeric, parse_period
 from palmwise.schemas import CODE_LIST_BODY, SOURCES
 
 
@@ -27,9 +29,9 @@ def read_source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def _list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
     found = []
-    for status in fs.listStatus(path):
+    for status in system.listStatus(path):
         name = status.getPath().getName()
         if status.isFile() and name.endswith(suffix) and not name.startswith(("_", ".")):
             found.append(status.getPath().toString())
@@ -39,8 +41,8 @@ def _list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
 def _first_line(spark: SparkSession, file: str) -> str:
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(file)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path), "UTF-8"))
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(system.open(path), "UTF-8"))
     try:
         return reader.readLine() or ""
     finally:
@@ -120,12 +122,16 @@ def text_lines(spark: SparkSession, folder: str, file_glob: str = "*.csv") -> Da
 
 
 def csv_preamble_scan(spark: SparkSession, folder: str, names: Sequence[str], skip: int = 4, file_glob: str = "*.csv") -> DataFrame:
-    """Text files whose first ``skip`` lines are a preamble and header; the first
-    ``len(names)`` comma-separated fields of every later line, as strings,
-    with the file and line number kept for ordered application."""
+    """Text files whose first ``skip`` lines are a preamble and header: (file, month_date, ``names`` as doubles).
+
+    Fields are taken by position, whatever the header says: the first is the month (2015-01 or 2015-1), the
+    others are plain decimal numbers. Other text and missing fields give NULL, further fields are ignored, and
+    lines that don't begin with a month are left out.
+    """
     fields = F.split(F.col("line"), ",", -1)
     lines = text_lines(spark, folder, file_glob).where(F.col("line_no") >= skip)
-    return lines.select("file", "line_no", *[F.get(fields, i).alias(n) for i, n in enumerate(names)])
+    values = [coerce_numeric(F.get(fields, i)).alias(name) for i, name in enumerate(names, 1)]
+    return lines.select("file", parse_period(F.get(fields, 0), INDEX_PERIOD).alias("month_date"), *values).where("month_date is not null")
 
 
 # ---------------------------------------------------------------- zip archives
@@ -140,6 +146,22 @@ def _member_choice(names: list[str], member: str) -> str | None:
     return None
 
 
+def archive_paths(spark: SparkSession, path: str) -> DataFrame:
+    """The zip archives under ``path``; their content is not read."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path).select("path")
+
+
+def open_by_position(path: str) -> io.BufferedReader:
+    """A landed file as Spark names it, open for reading any part of it on a worker."""
+    scheme, _, name = path.partition(":")
+    if scheme == "file":
+        source = fs.LocalFileSystem().open_input_file("/" + name.lstrip("/"))
+    else:
+        system, name = fs.FileSystem.from_uri(path)
+        source = system.open_input_file(name)
+    return io.BufferedReader(source, 1 << 20)
+
+
 def zipped_csv_scan(
     spark: SparkSession,
     path: str,
@@ -152,8 +174,9 @@ def zipped_csv_scan(
     Per archive the member is ``member`` if present, else the first member
     whose name ends in ``.csv``, else none (no rows). Each output row carries
     ``archive`` and ``line``, the 1-based data line inside the member, which
-    keeps the file order. Archives are decoded in parallel, one per task, and
-    streamed in chunks; the result should be landed as a table once.
+    keeps the file order. Archives are decoded in parallel. Of each only the
+    directory and the chosen member are read, in chunks, so an archive may be
+    larger than a worker's memory; the result should be landed as a table once.
     """
     out_schema = T.StructType(
         [T.StructField("archive", T.StringType()), T.StructField("line", T.LongType()), *schema.fields]
@@ -170,9 +193,9 @@ def zipped_csv_scan(
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for archive_path, content in zip(pdf["path"], pdf["content"]):
+            for archive_path in pdf["path"]:
                 archive = archive_path.rsplit("/", 1)[-1]
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                with zipfile.ZipFile(open_by_position(archive_path)) as zf:
                     chosen = _member_choice(zf.namelist(), member)
                     if chosen is None:
                         continue
@@ -195,8 +218,7 @@ def zipped_csv_scan(
                             first += len(chunk)
                             yield chunk
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path).select("path", "content")
-    return files.mapInPandas(decode, out_schema)
+    return archive_paths(spark, path).mapInPandas(decode, out_schema)
 
 
 def archive_members(spark: SparkSession, path: str, member: str) -> DataFrame:
@@ -212,14 +234,13 @@ def archive_members(spark: SparkSession, path: str, member: str) -> DataFrame:
     def list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
-            for archive_path, content in zip(pdf["path"], pdf["content"]):
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+            for archive_path in pdf["path"]:
+                with zipfile.ZipFile(open_by_position(archive_path)) as zf:
                     names = zf.namelist()
                 rows.append((archive_path.rsplit("/", 1)[-1], names, _member_choice(names, member)))
             yield pd.DataFrame(rows, columns=["archive", "members", "used_member"])
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path).select("path", "content")
-    return files.mapInPandas(list_members, schema)
+    return archive_paths(spark, path).mapInPandas(list_members, schema)
 
 
 # ---------------------------------------------------------------- cell grids

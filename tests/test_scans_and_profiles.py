@@ -79,6 +79,40 @@ def test_exact_quantiles_match_numpy_with_a_hot_series(spark):
         assert [got[key]["a"], got[key]["b"], got[key]["c"]] == pytest.approx(list(expected), rel=1e-12)
 
 
+def test_archives_beyond_memory_are_read_by_position(spark, scratch):
+    path = os.path.join(scratch, "large.zip")
+    with open(path, "wb") as f:
+        f.truncate(3 * 2**30)  # a hole, which takes no disk
+    with zipfile.ZipFile(path, "a") as zf:
+        zf.writestr("data.csv", "name,value\nfirst,1\n")
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("value", T.DoubleType())])
+    assert [tuple(r) for r in scans.zipped_csv_scan(spark, scratch, "data.csv", schema).collect()] == [("large.zip", 1, "first", 1.0)]
+
+
+def test_preamble_files_are_read_by_position(spark, scratch):
+    for name, header in (("a.csv", "Date,Food,Meat,,"), ("b.csv", "anything")):
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write(f"title\n2014=100\n\n{header}\n2015-01,1.5,n.a.,,,,\n2015-2,2,-3\n2015-13,1,1\n\nNote: 2015-03,1\n")
+    got = scans.csv_preamble_scan(spark, scratch, ["food", "meat", "dairy"]).orderBy("file", "month_date").collect()
+    months = [("2015-01-01", 1.5, None, None), ("2015-02-01", 2.0, -3.0, None)]
+    assert [(r["file"], str(r["month_date"]), *r[2:]) for r in got] == [(f, *m) for f in ("a.csv", "b.csv") for m in months]
+
+
+@pytest.mark.parametrize("accuracy", [100_000, 200])
+def test_selected_quantiles_match_numpy_on_a_series_without_repeats(spark, accuracy):
+    rng = np.random.default_rng(8)
+    hot = rng.permutation(60_000) ** 1.5  # all different
+    rows = [("hot", float(v)) for v in hot] + [("tiny", 5.0), ("pair", 1.0), ("pair", 3.0), (None, 4.0), ("none", None)]
+    rows += [("flat", 2.0)] * 3000 + [("few", float(v)) for v in range(7)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(5)
+    probs = [0.0, 0.25, 0.5, 0.99, 1.0]
+    got = {r["k"]: tuple(r)[1:] for r in profile.select_quantiles(df, "v", probs, ["k"], list("abcde"), accuracy).collect()}
+    assert set(got) == {"hot", "tiny", "pair", None, "flat", "few"}
+    for key, (n, *quantiles) in got.items():
+        values = np.array([v for k, v in rows if k == key])
+        assert n == len(values) and quantiles == pytest.approx(list(np.quantile(values, probs)), rel=1e-12)
+
+
 def test_approx_quartiles_within_rank_bound(spark, sf001):
     approx = {r["ticker"]: r for r in jobs.approx_quote_quartiles(spark, sf001).collect()}
     closes = {}
