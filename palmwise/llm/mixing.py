@@ -65,14 +65,15 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, temper
     """
     docs = docs.drop("copy", "rate")
     parts = F.greatest(F.ceil(F.col("rate") / MAX_MEAN), F.lit(1)).cast("int")
-    rates = source_rates(docs, weights, temper, epochs).withColumnRenamed("source", "_source")
-    rates = rates.withColumn("_parts", parts).withColumn("_steps", _poisson_steps(F.col("rate") / F.col("_parts")))
+    rates = source_rates(docs, weights, temper, epochs).withColumn("parts", parts).withColumn("steps", _poisson_steps(F.col("rate") / F.col("parts")))
+    # The documents travel as one column, so that theirs can't clash with those of the draw.
+    rows = docs.select(F.struct("*").alias("doc"))
     drawn = F.aggregate(
-        F.sequence(F.lit(1), F.col("_parts")),
+        F.sequence(F.lit(1), F.col("parts")),
         F.lit(0),
-        lambda n, part: n + F.size(F.filter("_steps", lambda s: s <= _uniform(F.lit(seed), F.col("doc_id"), part))),
+        lambda n, part: n + F.size(F.filter("steps", lambda s: s <= _uniform(F.lit(seed), F.col("doc.doc_id"), part))),
     )
-    joined = lookup_join(docs, rates, docs["source"].eqNullSafe(rates["_source"])).withColumn("_copies", drawn)
-    copies = joined.where("_copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    order = F.xxhash64(F.lit(seed + 1), "doc_id", "copy")
-    return copies.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").select(*docs.columns, "copy", "rate")
+    joined = lookup_join(rows, rates, F.col("doc.source").eqNullSafe(F.col("source"))).withColumn("copies", drawn)
+    copies = joined.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    order = F.xxhash64(F.lit(seed + 1), "doc.doc_id", "copy")
+    return copies.withColumn("place", order).repartition("place").sortWithinPartitions("place").select("doc.*", "copy", "rate")

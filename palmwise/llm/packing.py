@@ -1,9 +1,10 @@
 """Packing tokenized documents into sequences by harmonic classes.
 
-A document's tokens are cut into pieces of capacity/1, capacity/2, capacity/4, ...
-A piece of capacity/k belongs to class k, whose sequences hold exactly k pieces, so
-full sequences have no padding. Every worker fills its own sequences; the few pieces
-left at its end share sequences whose lengths are powers of two.
+What a document has beyond whole sequences, which for most is all of it, belongs to class k if k of its
+size fit one sequence but k + 1 don't. A sequence of class k takes k documents, which leaves a gap of less
+than one more. Gaps are filled with documents that fit them and, where none does, by cutting one, first those
+that are cut anyway because they are longer than a sequence. Every worker fills its own sequences; what
+is left at its end shares sequences whose lengths are powers of two, so there is no padding.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 SPACES = re.compile("[ \t\r\n]+")
-MAX_CACHED = 1_500_000
+#: Full sequences that wait for a document to fit their gap; with more, documents are cut to fill them.
+WAITING = 32
 SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -56,53 +58,91 @@ class WordTokens(dict):
             cls.open_files[path] = cls(path)
         return cls.open_files[path]
 
-    def encode(self, text: str) -> list[int]:
-        if len(self) > MAX_CACHED:
+    def encode(self, text: str, cached: int) -> list[int]:
+        """Ids of ``text``; of words seen before, about ``cached`` are remembered (some 300 bytes each)."""
+        if len(self) > cached:
             self.clear()
         return list(chain.from_iterable(map(self.__getitem__, SPACES.split(text))))
 
 
-def piece_lengths(tokens: int, capacity: int) -> list[int]:
-    """``tokens`` as whole capacities, then descending halves of it: 5000 is 2048, 2048, 512, 256, 128, 8."""
-    rest = tokens % capacity
-    return [capacity] * (tokens // capacity) + [1 << b for b in range(rest.bit_length() - 1, -1, -1) if rest >> b & 1]
+Piece = tuple[int, int, int, int, bytes]  # doc_id, start, length, doc_tokens, ids
+
+
+def cut(piece: Piece, length: int) -> tuple[Piece, Piece]:
+    """The first ``length`` tokens of a piece and the rest."""
+    doc, start, size, tokens, ids = piece
+    return (doc, start, length, tokens, ids[: 4 * length]), (doc, start + length, size - length, tokens, ids[4 * length :])
 
 
 class Bins:
-    """One worker's open sequences, one for each class."""
+    """One worker's open sequences: those of each class, and full ones with the room they have left."""
 
     def __init__(self, capacity: int, first_id: int):
         self.capacity, self.next_id = capacity, first_id
-        self.open: dict[int, list[tuple]] = {}
+        self.open: dict[int, list[Piece]] = {}
+        self.gaps: list[tuple[int, list[Piece]]] = []
         self.closed: list[tuple] = []
 
-    def close(self, pieces: list[tuple]) -> None:
+    def close(self, pieces: list[Piece]) -> None:
         offset = 0
         for doc, start, length, tokens, ids in pieces:
             self.closed.append((doc, start, length, tokens, self.next_id, offset, ids))
             offset += length
         self.next_id += 1
 
-    def add(self, piece: tuple) -> None:
-        length = piece[2]
-        pieces = self.open.setdefault(length, [])
-        pieces.append(piece)
-        if len(pieces) * length == self.capacity:
-            self.close(self.open.pop(length))
+    def fill_gap(self, piece: Piece) -> Piece:
+        """Put a piece where it leaves the least room, or else its beginning into the largest gap; returns the rest."""
+        sizes = [room for room, _ in self.gaps]
+        fitting = [room for room in sizes if room >= piece[2]]
+        room, pieces = self.gaps.pop(sizes.index(min(fitting) if fitting else max(sizes)))
+        first, rest = cut(piece, min(room, piece[2]))
+        pieces.append(first)
+        if room > first[2]:
+            self.gaps.append((room - first[2], pieces))
+        else:
+            self.close(pieces)
+        return rest
+
+    def add(self, piece: Piece) -> None:
+        is_cut = piece[2] > self.capacity
+        while piece[2] >= self.capacity:
+            full, piece = cut(piece, self.capacity)
+            self.close([full])
+        while piece[2] and self.gaps and (is_cut or len(self.gaps) > WAITING):
+            piece = self.fill_gap(piece)
+        if piece[2]:
+            k = self.capacity // piece[2]
+            pieces = self.open.setdefault(k, [])
+            pieces.append(piece)
+            if len(pieces) == k:
+                del self.open[k]
+                room = self.capacity - sum(p[2] for p in pieces)
+                if room:
+                    self.gaps.append((room, pieces))
+                else:
+                    self.close(pieces)
 
     def finish(self) -> None:
         """Close what is left: longest first, each sequence as long as the largest power of two that the rest fills."""
-        rest = [p for length in sorted(self.open, reverse=True) for p in self.open[length]]
+        rest = [p for pieces in self.open.values() for p in pieces]
+        while rest and self.gaps:
+            if (piece := self.fill_gap(rest.pop()))[2]:
+                rest.append(piece)
+        rest = sorted((p for p in chain(rest, *(pieces for _, pieces in self.gaps))), key=lambda p: p[2])
         left = sum(p[2] for p in rest)
-        while rest:
-            size = min(self.capacity, 1 << (left.bit_length() - 1))
-            taken, n = 0, 0
-            while taken < size:
-                taken += rest[n][2]
-                n += 1
-            self.close(rest[:n])
-            rest, left = rest[n:], left - taken
-        self.open = {}
+        while left:
+            size = room = min(self.capacity, 1 << (left.bit_length() - 1))
+            pieces = []
+            while room:
+                piece = rest.pop()
+                first, piece = cut(piece, min(room, piece[2]))
+                pieces.append(first)
+                room -= first[2]
+                if piece[2]:
+                    rest.append(piece)
+            self.close(pieces)
+            left -= size
+        self.open, self.gaps = {}, []
 
     def take(self) -> pa.RecordBatch:
         doc, start, length, tokens, sequence, offset, ids = zip(*self.closed) if self.closed else ((),) * 7
@@ -113,13 +153,14 @@ class Bins:
         )
 
 
-def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 1) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 1, cached_words: int = 1_500_000) -> DataFrame:
     """Pieces of all ``docs`` with their place in sequences of at most ``capacity`` tokens.
 
     ``capacity`` is a power of two. Each document (null text: empty) is tokenized whole
     and closed by ``end_id``. Returns per piece: doc_id, start (tokens of the document
     before it), length, doc_tokens, sequence_id, offset (in its sequence) and ids
-    (unsigned 32-bit, little-endian). Repeated rows are packed as documents of their own.
+    (unsigned 32-bit, little-endian). Repeated rows are packed as documents of their own. No
+    documents give no pieces. ``cached_words`` bounds what a worker remembers, which changes only its speed.
     """
     if capacity & (capacity - 1):
         raise ValueError("capacity must be a power of two")
@@ -129,11 +170,8 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int
         bins = Bins(capacity, TaskContext.get().partitionId() << 40)
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*words.encode(text.as_py() or ""), end_id], "<u4")
-                start, data = 0, ids.tobytes()
-                for length in piece_lengths(len(ids), capacity):
-                    bins.add((doc, start, length, len(ids), data[4 * start : 4 * (start + length)]))
-                    start += length
+                ids = np.array([*words.encode(text.as_py() or "", cached_words), end_id], "<u4")
+                bins.add((doc, 0, len(ids), len(ids), ids.tobytes()))
                 if len(bins.closed) > 20_000:
                     yield bins.take()
             yield bins.take()

@@ -30,7 +30,9 @@ CAPTURES = (
     "payload_digest string, archive string, position long, length long"
 )
 FIELDS = [part.split()[0] for part in CAPTURES.split(", ")]
-DIRECTORY = "shard int, block int, first_key string, last_key string, index_file string, position long, length long"
+DIRECTORY = "shard int, block int, first_key string, last_key string, index_file string, position long, length long, archive_bytes long"
+#: Archived bytes that one task reads back, if there are enough tasks for all cores.
+TASK_BYTES = 64 << 20
 
 
 def url_key(url: str | None) -> str:
@@ -149,7 +151,7 @@ def write_index(captures: DataFrame, folder: str, block_lines: int = 1000) -> Da
             packer = zlib.compressobj(6, zlib.DEFLATED, 31)
             data = packer.compress("".join(json.dumps(row, ensure_ascii=False) + "\n" for row in lines).encode()) + packer.flush()
             out.write(data)
-            blocks.append((task.partitionId(), len(blocks), lines[0][0], lines[-1][0], name, position, len(data)))
+            blocks.append((task.partitionId(), len(blocks), lines[0][0], lines[-1][0], name, position, len(data), sum(row[-1] for row in lines)))
             position += len(data)
         if out is not None:
             out.close()
@@ -207,6 +209,7 @@ def read_captures(directory: DataFrame) -> DataFrame:
     """Every archived record, reached through the index: one row per capture.
 
     Payload size and digest of a response are taken from the payload read, those of a revisit from its header.
+    The blocks of the index are dealt over tasks by the archived bytes that they lead to.
     """
     schema = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
@@ -222,5 +225,7 @@ def read_captures(directory: DataFrame) -> DataFrame:
                     rows.append((r["page_id"], r["url"], r["payload_bytes"], r["payload_digest"], r["record_type"], r["refers_to"]))
                 yield _batch(rows, schema)
 
-    blocks = directory.select("index_file", "position", "length")
-    return blocks.repartition("index_file", "position").mapInArrow(read, schema)
+    n_blocks, size = directory.agg(F.count("*"), F.coalesce(F.sum("archive_bytes"), F.lit(0))).first()
+    tasks = max(-(-size // TASK_BYTES), directory.sparkSession.sparkContext.defaultParallelism)
+    # A given number of partitions is kept, whereas adaptive execution merges those of so few small rows.
+    return directory.select("index_file", "position", "length").repartition(max(1, min(n_blocks, tasks))).mapInArrow(read, schema)

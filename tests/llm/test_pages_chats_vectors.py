@@ -67,6 +67,9 @@ def test_archives_are_read_back_through_the_index(spark, scratch):
     spark.createDataFrame(rows, PAGES).coalesce(1).write.parquet(f"{scratch}/pages")
     captures = warc.write_archives(spark.read.parquet(f"{scratch}/pages"), f"{scratch}/archives")
     directory = warc.write_index(captures, f"{scratch}/index", block_lines=2)
+    tasks = warc.read_captures(directory).select(F.spark_partition_id()).distinct().count()
+    assert 1 < tasks <= directory.count() == 3
+    assert warc.read_captures(directory.limit(0)).collect() == []
     got = sorted(warc.read_captures(directory).drop("url").collect(), key=lambda r: (r["page_id"], r["record_type"]))
     digest = hashlib.sha256(body.encode()).hexdigest()
     assert [(r["page_id"], r["payload_bytes"], r["record_type"], r["refers_to"]) for r in got] == [

@@ -99,6 +99,9 @@ def test_mixing_reaches_target_shares(spark, empty):
     assert abs(found["big"][0] - 3000) < 250 and abs(found["small"][0] - 3000) < 250
     assert abs(found["small"][1] - 600 * (1 - np.exp(-5))) < 15  # documents drawn at least once at a mean of five
     assert mixing.mix_sources(empty).collect() == []
+    names = ["doc", "place", "copies", "steps", "parts", "_steps", "_source"]
+    clashing = spark.createDataFrame(rows[:50], DOCS).select("*", *[F.lit(n).alias(n) for n in names])
+    assert {tuple(r) for r in mixing.mix_sources(clashing).select(names).collect()} == {tuple(names)}
 
 
 def test_large_means_are_drawn_in_parts(spark):
@@ -127,11 +130,25 @@ def test_packing_keeps_every_token_once(docs, empty):
     assert packing.pack(empty, path).collect() == []
 
 
+def test_documents_that_fit_a_sequence_mostly_stay_whole():
+    rng = random.Random(6)
+    bins, sizes = packing.Bins(2048, 0), [int(rng.lognormvariate(6, 1)) + 1 for _ in range(3000)]
+    for doc, n in enumerate(sizes):
+        bins.add((doc, 0, n, n, bytes(4 * n)))
+    bins.finish()
+    pieces = Counter(row[0] for row in bins.closed)
+    assert np.mean([pieces[doc] == 1 for doc, n in enumerate(sizes) if n <= 2048]) > 0.9
+    filled = Counter()
+    for row in bins.closed:
+        filled[row[4]] += row[2]
+    assert sum(filled.values()) == sum(sizes) and sum(n != 2048 for n in filled.values()) <= 11
+
+
 def test_words_are_tokenized_with_marks_that_join_the_punctuation():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     words = packing.WordTokens(path)
     for text in ("MECLİSİ.", "\u0915\u0958.", "plain.", "one, two."):
-        assert words.encode(text) == words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert words.encode(text, 1000) == words.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_quality_keeps_language_and_rejects_noise(spark, empty):
