@@ -49,8 +49,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of up to 2048 tokens."""
-    return packing.pack(docs, tokenizer_path())
+    """Tokenize the documents and pack them into sequences of up to 2048 tokens.
+
+    Workers also hold what the other stages need, so they remember fewer words than when packing alone.
+    """
+    return packing.pack(docs, tokenizer_path(), cached_words=100_000)
 
 
 STAGES = [
