@@ -1,61 +0,0 @@
-"""Column -> Column functions: parsing, conversion, rounding and market signals."""
-
-from palmwise.functions.scalar import (
-    INDEX_PERIOD,
-    SHEET_PERIOD,
-    coerce_numeric,
-    convert_units,
-    invert_rate,
-    map_codes,
-    marketing_year_of,
-    marketing_year_start,
-    month_start,
-    nan_to_null,
-    parse_period,
-    round_half_even,
-    round_half_up,
-    share_pct,
-    to_decimal,
-)
-from palmwise.functions.signals import (
-    avg_substitute_spread,
-    currency_gap,
-    dual_support_flag,
-    label_regime,
-    overall_signal,
-    pogo_spread,
-    pogo_spread_double,
-    pogo_zone,
-    price_cycle,
-    substitution_risk,
-    substitution_spread,
-)
-
-__all__ = [
-    "INDEX_PERIOD",
-    "SHEET_PERIOD",
-    "avg_substitute_spread",
-    "coerce_numeric",
-    "convert_units",
-    "currency_gap",
-    "dual_support_flag",
-    "invert_rate",
-    "label_regime",
-    "map_codes",
-    "marketing_year_of",
-    "marketing_year_start",
-    "month_start",
-    "nan_to_null",
-    "overall_signal",
-    "parse_period",
-    "pogo_spread",
-    "pogo_spread_double",
-    "pogo_zone",
-    "price_cycle",
-    "round_half_even",
-    "round_half_up",
-    "share_pct",
-    "substitution_risk",
-    "substitution_spread",
-    "to_decimal",
-]

@@ -31,22 +31,6 @@ class Check:
         return "warn" if self.test == "accepted_values" else "error"
 
 
-def check_unique(df: DataFrame, key: str) -> DataFrame:
-    """Non-NULL key values occurring more than once, with their counts."""
-    return df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1)
-
-
-def check_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """NULL count per required column."""
-    one = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    return one.unpivot([], list(columns), "column_name", "nulls")
-
-
-def check_accepted_values(df: DataFrame, col: str, values: Sequence[str]) -> DataFrame:
-    """Non-NULL labels outside the accepted list, with their counts."""
-    return df.where(F.col(col).isNotNull() & ~F.col(col).isin(list(values))).groupBy(col).count()
-
-
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check: table_name, test, column_name, severity, failures, status.
 

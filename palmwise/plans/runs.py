@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from palmwise.operators.quality import Check, check_null_counts, check_spot_values, run_checks
+from palmwise.operators.relational import sort_series
 from palmwise.params import DEFAULT, Params
 from palmwise.plans import clean, marts
 from palmwise.schemas import RAW_KEYS, RAW_TABLES
@@ -229,11 +230,11 @@ def publish_marts(store: TableStore, checks: Sequence[Check], params: Params = D
 
 
 def export_csv(df: DataFrame, path: str, columns: list[str]) -> tuple[int, str]:
-    """Write chosen columns as header CSV (dates as yyyy-MM-dd); return data lines and header."""
+    """Write chosen columns as header CSV (dates as yyyy-MM-dd), ordered by the first; return data lines and header."""
     from pyspark.sql import Observation
 
     obs = Observation(f"csv_{abs(hash(path)) % 10**8}")
-    out = df.select(*columns).observe(obs, F.count(F.lit(1)).alias("rows"))
+    out = sort_series(df.select(*columns), columns[:1]).observe(obs, F.count(F.lit(1)).alias("rows"))
     out.write.mode("errorifexists").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
     return int(obs.get["rows"]), ",".join(columns)
 

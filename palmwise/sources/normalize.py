@@ -14,6 +14,7 @@ from palmwise.functions.scalar import (
     INDEX_PERIOD,
     SHEET_PERIOD,
     coerce_numeric,
+    convert_units,
     map_codes,
     nan_to_null,
     parse_period,
@@ -77,7 +78,7 @@ def daily_quote_table(quotes: DataFrame, params: Params = DEFAULT, keys: tuple[s
     values = {}
     for t, out in tickers.items():
         close = F.col(f"{out}.close")
-        values[out] = close / F.lit(100.0) if t == "ZS=F" else close
+        values[out] = convert_units(close, divide=100.0) if t == "ZS=F" else close
     cols = list(tickers.values())
     result = wide.select(*keys, "date", *[values[c].alias(c) for c in cols])
     return drop_missing(result, cols, how="all")
@@ -290,7 +291,7 @@ def trade_flows(responses: DataFrame, params: Params = DEFAULT) -> DataFrame:
     )
     best = F.max(F.struct("qty", "fobvalue")).alias("b")
     flows = recs.groupBy("reporter_code", "partner_code", "year").agg(best)
-    tonnes = F.col("b.qty") / F.lit(1000.0)
+    tonnes = convert_units("b.qty", divide=1000.0)
     return flows.select(
         "reporter_code",
         "partner_code",

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from palmwise.functions.scalar import SHEET_PERIOD, month_start, nan_to_null, parse_period
+from palmwise.operators.relational import select_rename
 from palmwise.operators.timeseries import fill_months
 from palmwise.params import DEFAULT, Params
 from palmwise.sources import normalize
@@ -141,14 +142,8 @@ def latest_cells(lines: DataFrame) -> DataFrame:
 
 
 def psd_cells(psd: DataFrame) -> DataFrame:
-    return psd.select(
-        F.col("Commodity_Code").alias("commodity_code"),
-        F.col("Country_Code").alias("country_code"),
-        F.col("Market_Year").alias("market_year"),
-        F.col("Attribute_ID").alias("attribute_id"),
-        nan_to_null("Value").alias("value"),
-        "row_no",
-    )
+    names = {"Commodity_Code": "commodity_code", "Country_Code": "country_code", "Market_Year": "market_year", "Attribute_ID": "attribute_id", "Value": "value", "row_no": "row_no"}
+    return select_rename(psd.withColumn("Value", nan_to_null("Value")), names)
 
 
 def supply_release_stream(store: TableStore, source: DataFrame, checkpoint: str, table: str = "supply_cells", available_now: bool = True) -> StreamingQuery:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from palmwise.functions import scalar, signals
-from palmwise.operators import relational, timeseries
+from palmwise.operators import profile, relational, timeseries
 from palmwise.params import MANDATES
 from palmwise.plans import clean, reports
 
@@ -212,3 +212,27 @@ def test_stocks_to_use_is_null_without_use(spark):
     assert got[2020]["use_1000mt"] == 150.0 and got[2020]["stocks_to_use_pct"] == pytest.approx(20.0)
     assert got[2021]["stocks_to_use_pct"] is None
     assert got[2022]["use_1000mt"] is None and got[2022]["stocks_to_use_pct"] is None
+
+
+def test_select_rename_names_missing_columns(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
+    assert relational.select_rename(df, {"b": "x", "a": "y"}).collect()[0].asDict() == {"x": 2, "y": 1}
+    with pytest.raises(ValueError, match="d"):
+        relational.select_rename(df, {"a": "x", "d": "y"})
+    assert relational.select_rename(df, {"a": "x", "d": "y"}, required=["a"]).columns == ["x"]
+
+
+def test_series_are_sorted_with_missing_values_last(spark):
+    df = spark.createDataFrame([(None,), (3,), (1,)], "t int")
+    assert [r["t"] for r in relational.sort_series(df, ["t"]).collect()] == [1, 3, None]
+
+
+def test_coverage_counts_missing_values_and_spans_all_rows(spark):
+    rows = [(dt.date(2020, 2, 1), None, 4.0), (dt.date(2020, 1, 1), 2.5, None), (dt.date(2021, 3, 1), None, -1.0)]
+    df = spark.createDataFrame(rows, "m date, a double, b double")
+    first, last = dt.date(2020, 1, 1), dt.date(2021, 3, 1)
+    assert [tuple(r) for r in profile.coverage_profile(df, "t", F.col("m"), ["a", "b"]).collect()] == [
+        ("t", "a", 3, 2, 2.5, 2.5, first, last),
+        ("t", "b", 3, 1, -1.0, 4.0, first, last),
+    ]
+    assert profile.coverage_profile(df.limit(0), "t", F.col("m"), ["a"]).first()["rows"] == 0
