@@ -78,19 +78,58 @@ def sketch_documents(docs: DataFrame, size: int = 5) -> DataFrame:
 
 
 def candidate_regions(sets: DataFrame) -> DataFrame:
-    """(set_id, region) of sets that may have a partner; partners are in one region."""
+    """(set_id, region) of sets that may have a partner; partners are in one region.
+
+    All sets with one triple are compared with their pivot. Two sets near it are joined by it;
+    a set far from it is compared with every other set of that triple.
+    """
     rows = sets.select("set_id", F.explode("triples").alias("triple"))
-    pivots = rows.groupBy("triple").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last")).where("pivot < last")
-    edges = rows.join(pivots, "triple").where("set_id != pivot").select("set_id", "pivot").distinct()
+    pivots = rows.groupBy("triple").agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("last"), F.count("*").alias("members")).where("pivot < last")
+    met = rows.join(pivots, "triple").where("set_id != pivot")
+    edges = met.select("set_id", "pivot").distinct()
     bits = sets.select("set_id", "bits")
     for side in ("set_id", "pivot"):
         edges = edges.join(bits.select(F.col("set_id").alias(side), F.col("bits").alias(f"{side}_bits")), side)
     different = sum(F.bit_count(F.col("set_id_bits")[i].bitwiseXOR(F.col("pivot_bits")[i])) for i in (0, 1))
-    near = edges.where(different <= MAX_DIFFERENT_BITS).select(F.col("set_id").alias("a"), F.col("pivot").alias("b"))
-    found = connected_components(near)
+    edges = materialize(edges.select("set_id", "pivot", (different <= MAX_DIFFERENT_BITS).alias("near")))
+    # A triple of two sets holds no pair but the one just compared.
+    far = materialize(met.where("members > 2").join(edges.where("not near"), ["set_id", "pivot"]).select("triple", "set_id", "members"))
+    others = rows.join(far.select("triple", "members").distinct(), "triple")
+    links = edges.where("near").select(F.col("set_id").alias("a"), F.col("pivot").alias("b")).union(links_past_pivots(far, others, bits))
+    found = connected_components(links)
     return found.select(F.col("node").alias("set_id"), F.col("root").alias("region")).union(found.select("root", "root").distinct())
 
 
+def links_past_pivots(far: DataFrame, others: DataFrame, bits: DataFrame, block: int = 4096) -> DataFrame:
+    """Links (a, b) that connect each set of ``far`` with all of ``others`` that share its triple and may be near.
+
+    Both have triple, set_id and members, the number of sets with that triple. Those of a
+    frequent triple are compared block by block, so a task holds two blocks at a time.
+    """
+    blocks = F.ceil(F.col("members") / block)
+    own, every = F.pmod(F.xxhash64("set_id"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    one = far.select("triple", "set_id", F.lit(True).alias("far"), own.alias("i"), every.alias("j"))
+    other = others.select("triple", "set_id", F.lit(False).alias("far"), every.alias("i"), own.alias("j"))
+    cells = one.union(other).groupBy("triple", "i", "j", "set_id").agg(F.max("far").alias("far")).join(bits, "set_id")
+    cells = cells.select(F.xxhash64("triple", "i", "j").alias("cell"), "set_id", "far", F.col("bits")[0].alias("low"), F.col("bits")[1].alias("high"))
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for _, cell in groupby(rows, key=lambda r: r[0]):
+            _, ids, is_far, low, high = (np.array(c) for c in zip(*cell))
+            root = np.arange(len(ids))
+            for x in np.flatnonzero(is_far):
+                near = np.bitwise_count((low ^ low[x]).view(np.uint64)) + np.bitwise_count((high ^ high[x]).view(np.uint64)) <= MAX_DIFFERENT_BITS
+                linked = np.unique(root[near])
+                if len(linked) > 1:
+                    root[np.isin(root, linked)] = linked[0]
+            moved = root != np.arange(len(ids))
+            if moved.any():
+                yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[root[moved]])], ["a", "b"])
+
+    return cells.repartition("cell").sortWithinPartitions("cell", "set_id").mapInArrow(link, "a long, b long")
+
+
 class Region:
     """Sets of one region, joined by pivots; ``root`` tells which are linked, directly or through others."""
 

@@ -80,27 +80,36 @@ class Reference:
         return divergence(chars, self.chars), divergence(seen, self.words)
 
 
-def language_references(docs: DataFrame, common_words: int = 100, least_share: float = 0.001) -> dict[str, Reference]:
+def language_references(docs: DataFrame, common_words: int = 100, held_words: int = 200_000) -> dict[str, Reference]:
     """References counted over every document of ``docs`` that has a language.
 
-    The ``common_words`` most frequent words of a language are its common words. A task
-    leaves out words below a twentieth of ``least_share`` of what it has read in that
-    language, so a count is right to within that share. Rows without lang or text don't count.
+    The ``common_words`` most frequent words of a language are its common words, of equally
+    frequent ones the first in order. Every word counts; a task passes its counts on whenever
+    it holds ``held_words`` different words. Rows without lang or text don't count.
     """
 
+    def word_rows(words: dict[str, Counter]) -> pa.RecordBatch:
+        rows = [(lang, "word", w.decode(errors="replace"), n) for lang, counts in words.items() for w, n in counts.items()]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["lang", "kind", "item", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chars: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(CLASSES, np.int64))
         words: dict[str, Counter] = defaultdict(Counter)
+        totals: Counter = Counter()
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data = text.as_py().encode()
                 chars[lang] += char_counts(data)
-                words[lang].update(data.lower().split())
+                found = data.lower().split()
+                words[lang].update(found)
+                totals[lang] += len(found)
+                if sum(map(len, words.values())) >= held_words:
+                    yield word_rows(words)
+                    words.clear()
         rows = [(lang, "char", str(k), int(n)) for lang, c in chars.items() for k, n in enumerate(c)]
-        for lang, counts in words.items():
-            total = sum(counts.values())
-            rows.append((lang, "all", "", total))
-            rows += [(lang, "word", w.decode(errors="replace"), n) for w, n in counts.items() if n >= total * least_share / 20]
+        rows += [(lang, "all", "", n) for lang, n in totals.items()]
+        if any(words.values()):
+            yield word_rows(words)
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["lang", "kind", "item", "n"])
 

@@ -62,6 +62,17 @@ def test_similar_documents_link_exactly_the_near_ones(docs, empty):
     assert jaccard.similar_documents(empty).collect() == []
 
 
+@pytest.mark.parametrize("block", [2, 4096])
+def test_near_sets_meet_even_if_their_pivot_is_far_from_both(spark, block):
+    far, near = [0, 0], [-1, 2**40 - 1]
+    rows = [(1, [7], far), (2, [7], near), (3, [7], near), (4, [8], far), (5, [8], near)]
+    sets = spark.createDataFrame(rows, "set_id long, triples array<long>, bits array<long>")
+    assert {r["set_id"]: r["region"] for r in jaccard.candidate_regions(sets).collect()} == {2: 2, 3: 2}
+    triples = sets.select("set_id", F.col("triples")[0].alias("triple"), F.lit(3).alias("members"))
+    links = jaccard.links_past_pivots(triples.where("set_id in (2, 3)"), triples, sets.select("set_id", "bits"), block)
+    assert {tuple(sorted(r)) for r in links.collect()} == {(2, 3)}
+
+
 @pytest.mark.parametrize("crowd", [20_000, 0])
 def test_repeats_are_removed_byte_for_byte(docs, crowd):
     length, rows = 400, docs.select("doc_id", "text").collect()
@@ -165,6 +176,15 @@ def test_quality_keeps_language_and_rejects_noise(spark, empty):
     assert quality.language_references(empty) == {} and quality.quality_rules(empty, {}).collect() == []
 
 
+def test_reference_words_do_not_depend_on_the_partitions(spark):
+    # Rare in every document, yet the most frequent word of the table.
+    texts = [(" ".join(f"{half}{i}" for i in range(999)) + " rare", "en") for half in "ab"]
+    docs = spark.createDataFrame(texts * 2, "text string, lang string")
+    found = [quality.language_references(docs.repartition(n), common_words=3, held_words=held)["en"] for n, held in ((1, 10**6), (4, 10**6), (4, 50))]
+    assert [list(r.position) for r in found] == [[b"rare", b"a0", b"a1"]] * 3
+    assert [r.words.tolist() for r in found] == [[4, 2, 2, 3992]] * 3
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark, data_root, empty):
     table = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     model = language.fit_languages(table.where("doc_id % 4 != 2"))
