@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from palmwise.operators import quality
 from palmwise.params import DEFAULT
-from palmwise.plans import clean, markets, marts, replay, reports, runs, trade
+from palmwise.plans import clean, markets, marts, outcomes, replay, reports, runs, trade
 from palmwise.session import materialize, materialize_all, new_run_dir
 from palmwise.sources import normalize, scans
 from palmwise.sources.scans import read_source
@@ -177,6 +177,11 @@ def mart_competitiveness(spark: SparkSession, base_dir: str) -> DataFrame:
     return _marts(spark, base_dir)["mart_competitiveness"]
 
 
+def mandate_subsidy_bill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each biodiesel mandate costs in subsidies per marketing year."""
+    return outcomes.mandate_subsidy_bill(mart_policy_tracker(spark, base_dir))
+
+
 def replay_monthly_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """What every past monthly run would have published with the data of its time, against today's verdict."""
     return replay.replay_runs(_sources(spark, base_dir))
@@ -311,6 +316,16 @@ def price_cycle_by_ticker(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.price_cycle_by_ticker(monthly_quote_last(spark, base_dir))
 
 
+def price_cycle_track_record(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the price-cycle labels are worth: price changes in the months after each label."""
+    return outcomes.price_cycle_track_record(price_cycle_by_ticker(spark, base_dir))
+
+
+def palm_price_by_currency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What palm oil earns producers and costs buyers in every quoted currency."""
+    return outcomes.palm_price_by_currency(ingest_price_sheets(spark, base_dir), monthly_quotes_mixed(spark, base_dir))
+
+
 def latest_months_per_ticker(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.latest_months_per_ticker(monthly_quote_last(spark, base_dir))
 
@@ -360,6 +375,11 @@ def audit_supply_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.audit_supply_balance(_src(spark, base_dir, "psd_rows"))
 
 
+def complete_supply_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every supply balance with its gaps filled by the figures that its own sums imply."""
+    return outcomes.complete_supply_balance(_src(spark, base_dir, "psd_rows"))
+
+
 def supply_revision_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.supply_revision_summary(_src(spark, base_dir, "psd_rows"))
 

@@ -71,6 +71,9 @@ QUERY_BLOCKS: dict[str, str] = {
     "fetch_delay_by_ticker": "fetch_delay_by_ticker",
     "pogo_zone_spells": "pogo_zone_spells",
     "audit_supply_balance": "audit_supply_balance",
+    "mandate_subsidy_bill": "mandate_subsidy_bill",
+    "palm_price_by_currency": "palm_price_by_currency",
+    "price_cycle_track_record": "price_cycle_track_record",
     "trade_refetch_plan": "trade_refetch_plan",
     "reconcile_exports": "reconcile_exports",
 }
