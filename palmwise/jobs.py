@@ -592,7 +592,8 @@ def _stream_dir(spark: SparkSession, label: str) -> tuple[TableStore, str]:
 
 
 def _source_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return streaming.file_stream(spark, base_dir, SOURCES_FOR_STREAMS[name], file_glob=f"{name}.parquet")
+    # As a pattern, unlike as a plain path, it may name a single file as well as a folder of files.
+    return streaming.file_stream(spark, f"{base_dir.rstrip('/')}/{{{name}}}.parquet", SOURCES_FOR_STREAMS[name])
 
 
 def stream_quote_upserts(spark: SparkSession, base_dir: str) -> DataFrame:

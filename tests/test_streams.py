@@ -1,6 +1,7 @@
 """Streams land in several files, stop and restart, and end equal to the batch jobs."""
 
 import os
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import Window
@@ -131,3 +132,25 @@ def test_workbooks_count_once_they_are_complete(spark, scratch):
     assert arrive(new[:-5]) == ({"2024-01": 5.0, "2024-02": 5.0}, rejected)  # whole rows, but the last month is missing
     assert arrive(new[-5:-2]) == ({"2024-01": 5.0, "2024-02": 5.0}, rejected)
     assert arrive(new[-2:]) == ({"2024-01": 7.0, "2024-02": 7.0, "2024-03": 7.0}, rejected)
+
+
+DAY = datetime(2024, 5, 31)
+ROWS = {
+    "quotes_daily": [(DAY.date(), ticker, 1.0, 1.0, 1.0, close, 5, DAY + timedelta(days=late)) for ticker in "AB" for late, close in ((1, 2.0), (40, 3.0))],
+}
+TABLE_STREAMS = {
+    "stream_monthly_quote_means": ("quotes_daily", jobs.monthly_quote_means),
+}
+
+
+@pytest.mark.parametrize("name", TABLE_STREAMS)
+@pytest.mark.parametrize("as_folder", [True, False])
+def test_streams_read_tables_stored_as_folder_or_file(spark, scratch, name, as_folder):
+    table, expected = TABLE_STREAMS[name]
+    rows = spark.createDataFrame(ROWS[table], SOURCES[table])
+    if as_folder:
+        rows.repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    else:
+        rows.toPandas().to_parquet(f"{scratch}/{table}.parquet", coerce_timestamps="us")
+    found = getattr(jobs, name)(spark, scratch)
+    assert found.count() > 0 and same(found, expected(spark, scratch))
