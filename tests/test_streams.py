@@ -137,9 +137,11 @@ def test_workbooks_count_once_they_are_complete(spark, scratch):
 DAY = datetime(2024, 5, 31)
 ROWS = {
     "quotes_daily": [(DAY.date(), ticker, 1.0, 1.0, 1.0, close, 5, DAY + timedelta(days=late)) for ticker in "AB" for late, close in ((1, 2.0), (40, 3.0))],
+    "sheet_cells": workbook("2024_03", 5),
 }
 TABLE_STREAMS = {
     "stream_monthly_quote_means": ("quotes_daily", jobs.monthly_quote_means),
+    "stream_price_sheet_editions": ("sheet_cells", jobs.ingest_price_sheets),
 }
 
 
