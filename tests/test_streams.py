@@ -142,6 +142,7 @@ ROWS = {
 TABLE_STREAMS = {
     "stream_monthly_quote_means": ("quotes_daily", jobs.monthly_quote_means),
     "stream_price_sheet_editions": ("sheet_cells", jobs.ingest_price_sheets),
+    "stream_quote_upserts": ("quotes_daily", jobs.replay_quote_fetches),
 }
 
 
