@@ -135,16 +135,22 @@ def test_workbooks_count_once_they_are_complete(spark, scratch):
 
 
 DAY = datetime(2024, 5, 31)
+# Small tables, made up for the test.
 ROWS = {
     "quotes_daily": [(DAY.date(), ticker, 1.0, 1.0, 1.0, close, 5, DAY + timedelta(days=late)) for ticker in "AB" for late, close in ((1, 2.0), (40, 3.0))],
     "sheet_cells": workbook("2024_03", 5),
     "psd_rows": [(n, 1, "Oil, Palm", "ID", "Indonesia", 2020, 2020, 1, attribute, "Exports", 8, "(1000 MT)", n * 1.5) for n, attribute in enumerate((88, 88, 57))],
+    "trade_responses": [
+        (n, 458, 699, "151110", 2020, 2020, DAY, 200, '{"data": [{"period": "2020", "reporterCode": 458, "partnerCode": 699, "cmdCode": "151110", "qty": %d, "fobvalue": 7}]}' % qty)
+        for n, qty in enumerate((6e8, 5e8))
+    ],
 }
 TABLE_STREAMS = {
     "stream_monthly_quote_means": ("quotes_daily", jobs.monthly_quote_means),
     "stream_price_sheet_editions": ("sheet_cells", jobs.ingest_price_sheets),
     "stream_quote_upserts": ("quotes_daily", jobs.replay_quote_fetches),
     "stream_supply_releases": ("psd_rows", STREAMS["psd_rows"][2]),
+    "stream_trade_flows": ("trade_responses", jobs.ingest_trade_flows),
 }
 
 
