@@ -151,15 +151,18 @@ def archive_paths(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path).select("path")
 
 
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """Where a path as Spark names it leads to on a worker: a file system and the path there."""
+    scheme, colon, name = path.partition(":")
+    if not colon or scheme == "file":
+        return fs.LocalFileSystem(), "/" + (name if colon else path).lstrip("/")
+    return fs.FileSystem.from_uri(path)
+
+
 def open_by_position(path: str) -> io.BufferedReader:
     """A landed file as Spark names it, open for reading any part of it on a worker."""
-    scheme, _, name = path.partition(":")
-    if scheme == "file":
-        source = fs.LocalFileSystem().open_input_file("/" + name.lstrip("/"))
-    else:
-        system, name = fs.FileSystem.from_uri(path)
-        source = system.open_input_file(name)
-    return io.BufferedReader(source, 1 << 20)
+    system, name = file_system(path)
+    return io.BufferedReader(system.open_input_file(name), 1 << 20)
 
 
 def zipped_csv_scan(
