@@ -14,6 +14,9 @@ from palmwise.llm.queries import tokenizer_path
 from palmwise.llm.tables import DOCUMENT_COLUMNS, read_table
 from palmwise.session import new_run_dir
 
+#: A passage of 50 words is seldom shorter.
+PASSAGE_BYTES = 250
+
 
 def keep_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents without any letter; a missing lang is filled in if the others tell how."""
@@ -36,8 +39,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Cut out passages of 400 bytes or more that repeat; documents of which nothing is left go."""
-    kept = substrings.remove_repeats(docs, as_text=True).where("n_removed = 0 or trim(kept) != ''")
+    """Cut out passages of PASSAGE_BYTES or more that repeat; documents of which nothing is left go."""
+    kept = substrings.remove_repeats(docs, PASSAGE_BYTES, as_text=True).where("n_removed = 0 or trim(kept) != ''")
     changed = F.col("n_removed") > 0
     text = F.when(changed, F.col("kept")).otherwise(F.col("text"))
     return kept.withColumn("n_chars", F.when(changed, F.char_length("kept").cast("long")).otherwise(F.col("n_chars"))).withColumn("text", text).select(DOCUMENT_COLUMNS)

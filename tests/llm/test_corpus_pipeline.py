@@ -35,3 +35,12 @@ def test_all_stages_run_on_odd_documents(spark, scratch):
     assert pieces.count() > 0 and pieces.where("length > 2048").count() == 0
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, spark.read.parquet(f"{scratch}/documents.parquet").limit(0), scratch).collect() == []
+
+
+def test_passages_of_some_fifty_words_are_cut(spark):
+    """The texts are made up: two share 55 words of five letters, one shares nothing."""
+    rng = random.Random(4)
+    passage, *own = [" ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(n)) for n in (55, 80, 90, 100)]
+    docs = spark.createDataFrame([(1, f"{own[0]} {passage}", None, None, 0), (2, f"{passage} {own[1]}", None, None, 0), (3, own[2], None, None, 0)], DOCS)
+    kept = {r["doc_id"]: r["text"].strip() for r in corpus_pipeline.remove_repeated_passages(spark, docs, "").collect()}
+    assert kept == {1: own[0], 2: own[1], 3: own[2]}
