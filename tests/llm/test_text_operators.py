@@ -73,7 +73,7 @@ def test_near_sets_meet_even_if_their_pivot_is_far_from_both(spark, block):
     assert {tuple(sorted(r)) for r in links.collect()} == {(2, 3)}
 
 
-@pytest.mark.parametrize("crowd", [20_000, 0])
+@pytest.mark.parametrize("crowd", [substrings.CROWD_BYTES, 20_000, 0])
 def test_repeats_are_removed_byte_for_byte(docs, crowd):
     length, rows = 400, docs.select("doc_id", "text").collect()
     data = [(text or "").encode() for _, text in rows]
@@ -95,6 +95,23 @@ def test_strings_of_crowded_anchors_are_counted_before_the_shuffle(docs, capsys)
     assert "keys=[string#" in (plan := capsys.readouterr().out) and "partial_count(1)" in plan.split("keys=[string#")[-1]
 
 
+def test_suffix_arrays_stay_small_however_many_texts_share_a_passage(spark, monkeypatch):
+    """The texts are random letters made up for the test, around one common passage."""
+    rng, crowd, found = random.Random(2), 5_000, substrings.repeated_starts
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    passage = letters(420)
+    most = substrings.SORTED_BYTES + crowd
+
+    def bounded(segments, length):
+        assert sum(map(len, segments)) <= most
+        return found(segments, length)
+
+    monkeypatch.setattr(substrings, "repeated_starts", bounded)
+    docs = spark.createDataFrame([(i, letters(400) + passage + letters(400)) for i in range(1000)], "doc_id long, text string")
+    removed = [r["n_removed"] for r in substrings.remove_repeats(docs, crowd=crowd).select("n_removed").collect()]
+    assert len(removed) == 1000 and all(420 <= n < 440 for n in removed)
+
+
 def test_suffix_array_orders_all_suffixes():
     rng = random.Random(1)
     for letters in (b"ab", b"a\x00\xff", bytes(range(40))):
